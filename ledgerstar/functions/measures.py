@@ -11,26 +11,33 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions.rounding import r2, ratio, truncated_div
 
-# Days between order and shipping; NULL when there is no shipping date.
-DAYS_TO_SHIP = F.datediff(F.col("shipping_date"), F.col("order_date"))
-
-# Aggregate columns every sales breakdown needs, computed in a single pass.
-BASE_AGGREGATES: dict[str, Column] = {
-    "total_customers_ordered": F.count_distinct("customer_key"),
-    "total_orders": F.count_distinct("order_id"),
-    "total_quantity": F.sum("quantity"),
-    "total_gross_sales": F.sum("gross_sales"),
-    "total_net_sales": F.sum("net_sales"),
-    "total_profit": F.sum("profit"),
-    "_discounted_gross": F.sum(F.col("gross_sales") * F.col("discount")),
-    "_ship_days": F.sum(DAYS_TO_SHIP),
-    "_ship_lines": F.count(DAYS_TO_SHIP),
-}
-REACH_AGGREGATES: dict[str, Column] = {"total_products_ordered": F.count_distinct("product_key")}
+
+def days_to_ship() -> Column:
+    """Days between order and shipping; NULL when there is no shipping date."""
+    return F.datediff(F.col("shipping_date"), F.col("order_date"))
+
+
+def base_aggregates() -> dict[str, Column]:
+    """Aggregate columns every sales breakdown needs, computed in a single pass."""
+    return {
+        "total_customers_ordered": F.count_distinct("customer_key"),
+        "total_orders": F.count_distinct("order_id"),
+        "total_quantity": F.sum("quantity"),
+        "total_gross_sales": F.sum("gross_sales"),
+        "total_net_sales": F.sum("net_sales"),
+        "total_profit": F.sum("profit"),
+        "_discounted_gross": F.sum(F.col("gross_sales") * F.col("discount")),
+        "_ship_days": F.sum(days_to_ship()),
+        "_ship_lines": F.count(days_to_ship()),
+    }
+
+
+def reach_aggregates() -> dict[str, Column]:
+    return {"total_products_ordered": F.count_distinct("product_key")}
 
 
 def core_measures() -> dict[str, Column]:
-    """The ten core measures, finished from ``BASE_AGGREGATES`` columns."""
+    """The ten core measures, finished from :func:`base_aggregates` columns."""
     return {
         "total_customers_ordered": F.col("total_customers_ordered"),
         "total_orders": F.col("total_orders"),

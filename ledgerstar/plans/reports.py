@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.measures import BASE_AGGREGATES, DAYS_TO_SHIP, REACH_AGGREGATES, basket_measures, core_measures
+from ledgerstar.functions.measures import base_aggregates, basket_measures, core_measures, days_to_ship, reach_aggregates
 from ledgerstar.functions.rounding import r2, ratio, truncated_div
 from ledgerstar.plans.star import Star
 
@@ -102,9 +102,9 @@ def sales_breakdown(
         key, dim_of = DIMENSIONS[side]
         attrs = sorted({e for _, e in grain if isinstance(e, str)})
         fact = fact.join(dim_of(star).select(key, *attrs), key, "left")
-    aggs = dict(BASE_AGGREGATES)
+    aggs = base_aggregates()
     if extra == "reach":
-        aggs.update(REACH_AGGREGATES)
+        aggs.update(reach_aggregates())
     if approximate:
         # HyperLogLog++ sketches merge in constant space per group; 1% standard error.
         for name, col in (("total_customers_ordered", "customer_key"), ("total_orders", "order_id"), ("total_products_ordered", "product_key")):
@@ -122,30 +122,40 @@ def sales_breakdown(
     return grouped.select(*cols).orderBy(*order)
 
 
-YEAR = F.year("order_date")
-MONTH_NAME = F.date_format("order_date", "MMMM")
-GROSS_DESC = F.col("total_gross_sales").desc_nulls_last()
-PROFIT_DESC = F.col("total_profit").desc_nulls_last()
+def _year() -> Column:
+    return F.year("order_date")
+
+
+def _month_name() -> Column:
+    return F.date_format("order_date", "MMMM")
+
+
+def _gross_desc() -> Column:
+    return F.col("total_gross_sales").desc_nulls_last()
+
+
+def _profit_desc() -> Column:
+    return F.col("total_profit").desc_nulls_last()
 
 
 def sales_by_country(star: Star) -> DataFrame:
-    return sales_breakdown(star, "customers", [("country", "country")], "reach", [GROSS_DESC, F.col("country")])
+    return sales_breakdown(star, "customers", [("country", "country")], "reach", [_gross_desc(), F.col("country")])
 
 
 def approx_sales_by_country(star: Star) -> DataFrame:
     """``sales_by_country`` with sketch-based distinct counts (within a few percent),
     for very large fact tables where exact distinct counts dominate the cost."""
-    return sales_breakdown(star, "customers", [("country", "country")], "reach", [GROSS_DESC, F.col("country")], approximate=True)
+    return sales_breakdown(star, "customers", [("country", "country")], "reach", [_gross_desc(), F.col("country")], approximate=True)
 
 
 def sales_by_city(star: Star) -> DataFrame:
     return sales_breakdown(
-        star, "customers", [("country", "country"), ("city", "city")], "reach", [F.col("country"), GROSS_DESC, F.col("city")]
+        star, "customers", [("country", "country"), ("city", "city")], "reach", [F.col("country"), _gross_desc(), F.col("city")]
     )
 
 
 def sales_by_category(star: Star) -> DataFrame:
-    return sales_breakdown(star, "products", [("category", "category")], "basket", [PROFIT_DESC, F.col("category")])
+    return sales_breakdown(star, "products", [("category", "category")], "basket", [_profit_desc(), F.col("category")])
 
 
 def sales_by_subcategory(star: Star) -> DataFrame:
@@ -154,47 +164,47 @@ def sales_by_subcategory(star: Star) -> DataFrame:
         "products",
         [("category", "category"), ("sub_category", "sub_category")],
         "basket",
-        [F.col("category"), PROFIT_DESC, F.col("sub_category")],
+        [F.col("category"), _profit_desc(), F.col("sub_category")],
     )
 
 
 def sales_by_product(star: Star) -> DataFrame:
     grain = [("category", "category"), ("sub_category", "sub_category"), ("product_name", "product_name")]
     return sales_breakdown(
-        star, "products", grain, "basket", [F.col("category"), F.col("sub_category"), PROFIT_DESC, F.col("product_name")]
+        star, "products", grain, "basket", [F.col("category"), F.col("sub_category"), _profit_desc(), F.col("product_name")]
     )
 
 
 def sales_by_year(star: Star) -> DataFrame:
-    return sales_breakdown(star, None, [("order_date_year", YEAR)], "reach", [GROSS_DESC, F.col("order_date_year")])
+    return sales_breakdown(star, None, [("order_date_year", _year())], "reach", [_gross_desc(), F.col("order_date_year")])
 
 
 def sales_by_month(star: Star) -> DataFrame:
     return sales_breakdown(
         star,
         None,
-        [("order_date_year", YEAR), ("month_name", MONTH_NAME)],
+        [("order_date_year", _year()), ("month_name", _month_name())],
         "reach",
-        [F.col("order_date_year").desc(), GROSS_DESC, F.col("month_name")],
+        [F.col("order_date_year").desc(), _gross_desc(), F.col("month_name")],
     )
 
 
 def sales_by_category_year(star: Star) -> DataFrame:
     return sales_breakdown(
-        star, "products", [("category", "category"), ("order_date_year", YEAR)], None, [F.col("category"), PROFIT_DESC, F.col("order_date_year")]
+        star, "products", [("category", "category"), ("order_date_year", _year())], None, [F.col("category"), _profit_desc(), F.col("order_date_year")]
     )
 
 
 def sales_by_subcategory_year(star: Star) -> DataFrame:
-    grain = [("category", "category"), ("sub_category", "sub_category"), ("order_date_year", YEAR)]
+    grain = [("category", "category"), ("sub_category", "sub_category"), ("order_date_year", _year())]
     return sales_breakdown(
-        star, "products", grain, None, [F.col("category"), F.col("sub_category"), PROFIT_DESC, F.col("order_date_year")]
+        star, "products", grain, None, [F.col("category"), F.col("sub_category"), _profit_desc(), F.col("order_date_year")]
     )
 
 
 def sales_by_product_year(star: Star) -> DataFrame:
-    grain = [("category", "category"), ("sub_category", "sub_category"), ("product_name", "product_name"), ("order_date_year", YEAR)]
-    order = [F.col("category"), F.col("sub_category"), F.col("product_name"), PROFIT_DESC, F.col("order_date_year")]
+    grain = [("category", "category"), ("sub_category", "sub_category"), ("product_name", "product_name"), ("order_date_year", _year())]
+    order = [F.col("category"), F.col("sub_category"), F.col("product_name"), _profit_desc(), F.col("order_date_year")]
     return sales_breakdown(star, "products", grain, None, order)
 
 
@@ -237,10 +247,10 @@ def kpi_values(star: Star) -> DataFrame:
         F.sum(F.col("gross_sales") * F.col("discount")).alias("gd"),
         F.max("discount").alias("max_disc"),
         F.min("discount").alias("min_disc"),
-        F.sum(DAYS_TO_SHIP).alias("days"),
-        F.count(DAYS_TO_SHIP).alias("day_lines"),
-        F.max(DAYS_TO_SHIP).alias("max_days"),
-        F.min(DAYS_TO_SHIP).alias("min_days"),
+        F.sum(days_to_ship()).alias("days"),
+        F.count(days_to_ship()).alias("day_lines"),
+        F.max(days_to_ship()).alias("max_days"),
+        F.min(days_to_ship()).alias("min_days"),
         F.count_distinct("customer_key").alias("cust_ordered"),
         F.count_distinct("product_key").alias("prod_ordered"),
     )
