@@ -14,7 +14,6 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerstar import __version__
 from ledgerstar.operators import cleanse
@@ -208,4 +207,6 @@ def deliveries(spark: SparkSession, tables_dir: str) -> list[int]:
     return deliveries_of(read_raw_tables(spark, tables_dir))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "annotations", "hashlib")]
+__all__ = [
+    n for n, v in list(globals().items()) if callable(v) and not n.startswith("_") and getattr(v, "__module__", None) == __name__
+]
