@@ -26,12 +26,20 @@ def count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
 
 
-def _surplus(*cols: str) -> Column:
+def _surplus(*cols: str, within: Column | None = None) -> Column:
     """Surplus copies: rows minus distinct values (a single column ignores NULLs; a
-    pair compares NULL parts as equal)."""
-    if len(cols) == 1:
-        return (F.count(cols[0]) - F.count_distinct(cols[0])).cast("long")
-    return (F.count(F.lit(1)) - F.count_distinct(F.struct(*cols))).cast("long")
+    pair compares NULL parts as equal). ``within`` limits the rows counted."""
+    keep = F.lit(True) if within is None else within
+    value = F.col(cols[0]) if len(cols) == 1 else F.struct(*cols)
+    scoped = F.when(keep, value)
+    return (F.count(scoped) - F.count_distinct(scoped)).cast("long")
+
+
+def _scoped(within: Column | None):
+    """count_if restricted to the rows where ``within`` holds (all rows when None)."""
+    if within is None:
+        return count_if
+    return lambda cond: count_if(within & cond)
 
 
 def _not_in(col: str, allowed: Sequence[str]) -> Column:
@@ -44,24 +52,26 @@ VALID_COUNTRIES = ["UNITED STATES", "GERMANY", "ITALY", "FRANCE"]
 VALID_CATEGORIES = ["OFFICE SUPPLIES", "FURNITURE", "TECHNOLOGY"]
 
 
-def customer_checks() -> list[Check]:
+def customer_checks(within: Column | None = None) -> list[Check]:
+    n = _scoped(within)
     return [
-        Check("PK_NULL", count_if(F.col("customer_id").isNull()), True),
-        Check("PK_DUPLICATE", _surplus("customer_id"), True),
-        Check("INVALID_COUNTRY", count_if(_not_in("country", VALID_COUNTRIES)), False),
-        Check("INVALID_SCORE", count_if(F.col("score").isNull() | (F.col("score") < 0)), False),
+        Check("PK_NULL", n(F.col("customer_id").isNull()), True),
+        Check("PK_DUPLICATE", _surplus("customer_id", within=within), True),
+        Check("INVALID_COUNTRY", n(_not_in("country", VALID_COUNTRIES)), False),
+        Check("INVALID_SCORE", n(F.col("score").isNull() | (F.col("score") < 0)), False),
     ]
 
 
-def product_checks() -> list[Check]:
+def product_checks(within: Column | None = None) -> list[Check]:
+    n = _scoped(within)
     return [
-        Check("PK_NULL", count_if(F.col("product_id").isNull()), True),
-        Check("PK_DUPLICATE", _surplus("product_id"), True),
-        Check("INVALID_CATEGORY", count_if(_not_in("category", VALID_CATEGORIES)), False),
+        Check("PK_NULL", n(F.col("product_id").isNull()), True),
+        Check("PK_DUPLICATE", _surplus("product_id", within=within), True),
+        Check("INVALID_CATEGORY", n(_not_in("category", VALID_CATEGORIES)), False),
     ]
 
 
-def order_checks() -> list[Check]:
+def order_checks(within: Column | None = None) -> list[Check]:
     """Checks of repaired order lines. Ratios are tested by cross-multiplying, which
     is exact; a zero divisor or a NULL operand does not fail the comparison."""
     g, q, p = F.col("gross_sales"), F.col("quantity"), F.col("unit_price")
@@ -69,25 +79,30 @@ def order_checks() -> list[Check]:
     gross_bad = g.isNull() | (g <= 0) | F.coalesce(g != q * p, F.lit(False))
     qty_bad = q.isNull() | (q <= 0) | F.coalesce((p != 0) & (q * p != g), F.lit(False))
     price_bad = p.isNull() | (p <= 0) | F.coalesce((q != 0) & (p * q != g), F.lit(False))
+    n = _scoped(within)
     return [
-        Check("UNQ_ORDER_ID_PRODUCT_ID", _surplus("order_id", "product_id"), True),
-        Check("ORDER_ID_NULL", count_if(F.col("order_id").isNull()), True),
-        Check("CUSTOMER_ID_NULL", count_if(F.col("customer_id").isNull()), True),
-        Check("PRODUCT_ID_NULL", count_if(F.col("product_id").isNull()), True),
-        Check("INVALID_GROSS_SALES", count_if(gross_bad), False),
-        Check("INVALID_QUANTITY", count_if(qty_bad), False),
-        Check("INVALID_UNIT_PRICE", count_if(price_bad), False),
-        Check("INVALID_PROFIT", count_if(F.coalesce(profit >= net, F.lit(False))), False),
+        Check("UNQ_ORDER_ID_PRODUCT_ID", _surplus("order_id", "product_id", within=within), True),
+        Check("ORDER_ID_NULL", n(F.col("order_id").isNull()), True),
+        Check("CUSTOMER_ID_NULL", n(F.col("customer_id").isNull()), True),
+        Check("PRODUCT_ID_NULL", n(F.col("product_id").isNull()), True),
+        Check("INVALID_GROSS_SALES", n(gross_bad), False),
+        Check("INVALID_QUANTITY", n(qty_bad), False),
+        Check("INVALID_UNIT_PRICE", n(price_bad), False),
+        Check("INVALID_PROFIT", n(F.coalesce(profit >= net, F.lit(False))), False),
     ]
 
 
 SUITES = {"customers": customer_checks, "products": product_checks, "orders": order_checks}
 
 
-def dq_counts(delta: DataFrame, checks: Sequence[Check], extra: dict[str, Column] | None = None) -> dict:
+def dq_counts(
+    delta: DataFrame, checks: Sequence[Check], extra: dict[str, Column] | None = None, within: Column | None = None
+) -> dict:
     """Run every check (and any ``extra`` aggregates) in one aggregation; returns the
-    single result row as a dict with ``rows_checked`` and one entry per check."""
-    aggs = [F.count(F.lit(1)).alias("rows_checked")]
+    single result row as a dict with ``rows_checked`` (rows where ``within`` holds, all
+    rows when None) and one entry per check."""
+    checked = F.count(F.lit(1)) if within is None else count_if(within)
+    aggs = [checked.alias("rows_checked")]
     aggs += [c.failed.alias(c.name) for c in checks]
     aggs += [expr.alias(name) for name, expr in (extra or {}).items()]
     row = delta.agg(*aggs).collect()[0].asDict()

@@ -135,6 +135,28 @@ def table_violations(df: DataFrame, table: str, kinds: Sequence[str] = ("NOT_NUL
     return wide.select(stack.alias("r")).select("r.*")
 
 
+def violation_counts(
+    df: DataFrame, table: str, skip: Sequence[str] = (), extra: dict[str, Column] | None = None
+) -> tuple[dict, list[tuple[str, str, int]]]:
+    """Rows of ``df`` and its single-table constraint violations, in one aggregate.
+
+    Returns ({"rows": n, **extra}, [(column, constraint type, count) with count > 0]).
+    Constraints on ``skip`` columns are left out (their values are assigned later and
+    hold by construction)."""
+    rules = [
+        (i, col, ctype, p)
+        for i, (t, col, ctype, p) in enumerate(CONSTRAINTS)
+        if t == table and ctype in ("NOT_NULL", "MAX_LENGTH", "UNIQUE") and col not in skip
+    ]
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs += [expr.alias(name) for name, expr in (extra or {}).items()]
+    aggs += [_violation_count(col, ctype, p).cast("long").alias(f"v{i}") for i, col, ctype, p in rules]
+    row = df.agg(*aggs).collect()[0].asDict()
+    stats = {k: (row[k] or 0) for k in ["rows", *(extra or {})]}
+    broken = [(col, ctype, row[f"v{i}"]) for i, col, ctype, _p in rules if row[f"v{i}"]]
+    return stats, broken
+
+
 def foreign_key_violations(fact: DataFrame, dims: dict[str, DataFrame]) -> list[DataFrame]:
     """Non-NULL fact keys with no dimension row, one single-row DataFrame per key."""
     out = []

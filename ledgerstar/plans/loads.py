@@ -1,9 +1,11 @@
 """The nine table loads of one delivery: bronze, silver and gold.
 
-Each load reads committed tables of the warehouse, stages its delta (a written
-table, so counts, checks and the merge reuse it without recomputing joins), decides,
-and writes its result to an unpublished location. The runner publishes the location
-by committing the step record.
+Each load reads committed tables of the warehouse, counts and checks its delta in a
+single aggregate, decides, and writes its result to an unpublished location; the
+runner publishes the location by committing the step record. Row counts of the
+tables come from the load log, not from scans. Where a delta is read several times
+(dimension changes) it is staged: written once and read back, which also cuts the
+lineage.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from ledgerstar.functions.hashing import row_fingerprint
 from ledgerstar.operators.cleanse import clean_customers, clean_products, parse_orders, repair_order_amounts
 from ledgerstar.operators.keys import number_in_order
 from ledgerstar.operators.quality import SUITES, count_if, dq_counts, dq_gate, dq_report_rows
-from ledgerstar.operators.star import DIM_ATTRIBUTES, dimension_changes, resolve_fact_keys, table_violations
+from ledgerstar.operators.star import DIM_ATTRIBUTES, dimension_changes, resolve_fact_keys, violation_counts
 from ledgerstar.plans.store import Warehouse
 from ledgerstar.schemas import RAW_COLUMNS, SILVER_ORDERS, GOLD_SCHEMAS
 
@@ -65,6 +67,7 @@ class Outcome:
     table_path: str | None = None
     write_mode: str | None = None
     message: str | None = None
+    table_rows: int | None = None
 
 
 def load_bronze(kind: str):
@@ -75,7 +78,9 @@ def load_bronze(kind: str):
         location = ctx.wh.new_location(f"bronze.{kind}")
         ctx.wh.write(rows, location)
         written = ctx.wh.spark.read.parquet(location).count()
-        return Outcome("SUCCESSFUL", rows_updated=0, rows_inserted=written, table_path=location, write_mode="replace")
+        return Outcome(
+            "SUCCESSFUL", rows_updated=0, rows_inserted=written, table_path=location, write_mode="replace", table_rows=written
+        )
 
     return run
 
@@ -95,33 +100,47 @@ def load_silver_upsert(kind: str):
         wh = ctx.wh
         hashed, upper = HASHED[kind]
         source = cleaner(wh.read(f"bronze.{kind}")).withColumn("dwh_row_hash", row_fingerprint(hashed, upper))
-        src = source.agg(
-            F.count(F.lit(1)).alias("n"), (F.count(id_col) - F.count_distinct(id_col)).alias("repeats")
-        ).collect()[0]
         silver = wh.read(f"silver.{kind}")
         current = silver.select(id_col, F.col("dwh_row_hash").alias("_h"), F.col("dwh_create_date").alias("_created"))
-        delta = source.join(current, id_col, "left").where(F.col("_h").isNull() | (F.col("_h") != F.col("dwh_row_hash")))
-        staged = wh.stage(delta.drop("_h"), f"silver_{kind}_delta")
-        checks = SUITES[kind]()
-        counts = dq_counts(staged, checks, {"_updates": count_if(F.col("_created").isNotNull())})
-        to_load = counts["rows_checked"]
+        # Every source row, flagged when its (id, fingerprint) matches no silver row.
+        flagged = source.join(current, id_col, "left").withColumn(
+            "_delta", F.col("_h").isNull() | (F.col("_h") != F.col("dwh_row_hash"))
+        )
+        in_delta = F.col("_delta")
+        checks = SUITES[kind](in_delta)
+        # One aggregate: source size, ids repeated anywhere in the delivery, and the
+        # checks of the delta.
+        counts = dq_counts(
+            flagged,
+            checks,
+            {
+                "_source": F.count(F.lit(1)),
+                "_repeats": F.count(id_col) - F.count_distinct(id_col),
+                "_updates": count_if(in_delta & F.col("_created").isNotNull()),
+            },
+            within=in_delta,
+        )
+        n, to_load = counts["_source"], counts["rows_checked"]
         if to_load == 0:
-            return Outcome("NO_OPERATION", src["n"], 0, 0, 0)
+            return Outcome("NO_OPERATION", n, 0, 0, 0)
         report = dq_report_rows(counts, checks, kind)
         ctx.log_quality(report)
         failed = dq_gate(report)
-        if src["repeats"]:
-            failed.append(f"{src['repeats']} repeated {id_col} in the delivery")
+        if counts["_repeats"]:
+            failed.append(f"{counts['_repeats']} repeated {id_col} in the delivery")
         if failed:
-            return Outcome("FAILED", src["n"], to_load, 0, 0, message="rejected by critical checks: " + ", ".join(failed))
-        incoming = staged.select(
+            return Outcome("FAILED", n, to_load, 0, 0, message="rejected by critical checks: " + ", ".join(failed))
+        delta = flagged.where(in_delta)
+        incoming = delta.select(
             *attrs, "dwh_row_hash", F.coalesce(F.col("_created"), ctx.run_time_lit()).alias("dwh_create_date")
         )
-        merged = silver.join(staged.select(id_col), id_col, "left_anti").unionByName(incoming)
+        merged = silver.join(delta.select(id_col), id_col, "left_anti").unionByName(incoming)
         location = wh.new_location(f"silver.{kind}")
         wh.write(merged, location)
         updates = counts["_updates"]
-        return Outcome("SUCCESSFUL", src["n"], to_load, updates, to_load - updates, location, "replace")
+        inserts = to_load - updates
+        rows = wh.table_rows(f"silver.{kind}") + inserts
+        return Outcome("SUCCESSFUL", n, to_load, updates, inserts, location, "replace", table_rows=rows)
 
     return run
 
@@ -132,29 +151,23 @@ def silver_order_lines(bronze_orders: DataFrame) -> DataFrame:
     return repair_order_amounts(parse_orders(bronze_orders)).withColumn("dwh_row_hash", row_fingerprint(hashed, upper))
 
 
-def stage_order_delta(ctx: StepContext, lines: DataFrame) -> tuple[int, DataFrame]:
-    """Count the delivery (parsing every value, so one bad value fails the load) and
-    stage its lines whose (order_id, product_id, fingerprint) is not yet in silver."""
-    parsed_cols = ["order_date", "shipping_date", "gross_sales", "discount", "profit", "unit_price", "net_sales"]
-    n = lines.agg(F.count(F.lit(1)).alias("n"), *[F.count(c).alias(c) for c in parsed_cols]).collect()[0]["n"]
-    keys = ["order_id", "product_id", "dwh_row_hash"]
-    loaded = ctx.wh.read("silver.orders").select(*keys)
-    delta = lines.join(loaded, keys, "left_anti")
-    return n, ctx.wh.stage(delta, "silver_orders_delta")
-
+def load_order_lines(ctx: StepContext, lines: DataFrame) -> Outcome:
+    """Append the lines of one delivery whose (order_id, product_id, fingerprint) is not
+    yet in silver, behind the order checks.
 
-def load_silver_orders(ctx: StepContext) -> Outcome:
-    """Append new order lines to silver. Lines are never updated: a new quantity adds
-    a second row, and a change to prices, dates or amounts alone is not loaded."""
+    One aggregate counts the delivery (evaluating every parsed value, so one bad value
+    fails the load) and checks its new lines; only then are the new lines written, as
+    a new segment of the table."""
     wh = ctx.wh
-    n, staged = stage_order_delta(ctx, silver_order_lines(wh.read("bronze.orders")))
-    return append_order_delta(ctx, n, staged)
-
-
-def append_order_delta(ctx: StepContext, n: int, staged: DataFrame) -> Outcome:
-    checks = SUITES["orders"]()
-    counts = dq_counts(staged, checks)
-    to_load = counts["rows_checked"]
+    keys = ["order_id", "product_id", "dwh_row_hash"]
+    loaded = wh.read("silver.orders").select(*keys, F.lit(True).alias("_seen"))
+    flagged = lines.join(loaded, keys, "left").withColumn("_delta", F.col("_seen").isNull())
+    in_delta = F.col("_delta")
+    parsed_cols = ["order_date", "shipping_date", "gross_sales", "discount", "profit", "unit_price", "net_sales"]
+    checks = SUITES["orders"](in_delta)
+    extra = {"_source": F.count(F.lit(1)), **{f"_parsed_{c}": F.count(c) for c in parsed_cols}}
+    counts = dq_counts(flagged, checks, extra, within=in_delta)
+    n, to_load = counts["_source"], counts["rows_checked"]
     if to_load == 0:
         return Outcome("NO_OPERATION", n, 0, 0, 0)
     report = dq_report_rows(counts, checks, "orders")
@@ -162,12 +175,19 @@ def append_order_delta(ctx: StepContext, n: int, staged: DataFrame) -> Outcome:
     failed = dq_gate(report)
     if failed:
         return Outcome("FAILED", n, to_load, 0, 0, message="rejected by critical checks: " + ", ".join(failed))
-    rows = staged.select(
+    rows = flagged.where(in_delta).select(
         *[ctx.run_time_lit().alias(c) if c == "dwh_create_date" else F.col(c) for c in SILVER_ORDERS.fieldNames()]
     )
-    location = ctx.wh.new_location("silver.orders")
-    ctx.wh.write(rows, location)
-    return Outcome("SUCCESSFUL", n, to_load, 0, to_load, location, "append")
+    location = wh.new_location("silver.orders")
+    wh.write(rows, location)
+    total = wh.table_rows("silver.orders") + to_load
+    return Outcome("SUCCESSFUL", n, to_load, 0, to_load, location, "append", table_rows=total)
+
+
+def load_silver_orders(ctx: StepContext) -> Outcome:
+    """Append new order lines to silver. Lines are never updated: a new quantity adds
+    a second row, and a change to prices, dates or amounts alone is not loaded."""
+    return load_order_lines(ctx, silver_order_lines(ctx.wh.read("bronze.orders")))
 
 
 def load_dimension(dim_name: str):
@@ -183,31 +203,36 @@ def load_dimension(dim_name: str):
         wh = ctx.wh
         silver = wh.read(silver_table)
         dim = wh.read(f"gold.{dim_name}")
-        n_source = silver.count()
+        n_source = wh.table_rows(silver_table)
         staged = wh.stage(dimension_changes(silver, dim, dim_name), f"{dim_name}_changes")
-        stats = staged.agg(F.count(F.lit(1)).alias("n"), F.count("_existing_key").alias("updates")).collect()[0]
-        n, updates = stats["n"], stats["updates"]
+        # Changed members carry their key; new ones get keys above the maximum. The
+        # audit of the changed rows (keys are unique by construction) runs in the same
+        # aggregate as the counts.
+        audited = staged.withColumn(key_col, F.coalesce(F.col("_existing_key"), F.lit(0)))
+        stats, broken = violation_counts(audited, dim_name, skip=(key_col,), extra={"updates": F.count("_existing_key")})
+        n, updates = stats["rows"], stats["updates"]
         if n == 0:
             return Outcome("NO_OPERATION", n_source, 0, 0, 0)
+        if broken:
+            text = ", ".join(f"{t}({c})={v}" for c, t, v in broken)
+            return Outcome("FAILED", n_source, n, 0, 0, message="refused by constraint audit: " + text)
         inserts = n - updates
         keyed = staged.withColumn(key_col, F.col("_existing_key"))
         if inserts:
-            top = dim.agg(F.max(key_col)).collect()[0][0]
-            base = 100 if top is None else int(top)
+            # Keys run consecutively from 101 and members are never deleted, so the
+            # current maximum is 100 plus the dimension's row count.
+            base = 100 + wh.table_rows(f"gold.{dim_name}")
             newcomers = staged.where(F.col("_existing_key").isNull()).select(id_col)
             ordinals = number_in_order(newcomers, id_col, inserts, lambda df, name: wh.stage(df, f"{dim_name}_{name}"))
             keyed = staged.join(ordinals, id_col, "left").withColumn(
                 key_col, F.coalesce(F.col("_existing_key"), F.lit(base) + F.col("_ordinal"))
             )
-        changed = wh.stage(keyed.select(*columns), f"{dim_name}_keyed")
-        broken = table_violations(changed, dim_name).where(F.col("rows_violating") > 0).collect()
-        if broken:
-            text = ", ".join(f"{r['constraint_type']}({r['column_name']})={r['rows_violating']}" for r in broken)
-            return Outcome("FAILED", n_source, n, 0, 0, message="refused by constraint audit: " + text)
-        merged = dim.join(changed.select(id_col), id_col, "left_anti").unionByName(changed)
+        changed = keyed.select(*columns)
+        merged = dim.join(staged.select(id_col), id_col, "left_anti").unionByName(changed)
         location = wh.new_location(f"gold.{dim_name}")
         wh.write(merged, location)
-        return Outcome("SUCCESSFUL", n_source, n, updates, inserts, location, "replace")
+        rows = wh.table_rows(f"gold.{dim_name}") + inserts
+        return Outcome("SUCCESSFUL", n_source, n, updates, inserts, location, "replace", table_rows=rows)
 
     return run
 
@@ -230,21 +255,13 @@ def pending_order_segments(wh: Warehouse) -> list[str]:
     ]
 
 
-def silver_order_rows(wh: Warehouse) -> int:
-    """Rows of the silver orders table, from the load log (no scan)."""
-    return sum(
-        r["rows_loaded"] or 0
-        for r in wh.committed_steps()
-        if r["ingest_layer"] == "silver" and r["ingest_table"] == "orders" and r["write_mode"] == "append"
-    )
-
-
 def load_fact_orders(ctx: StepContext) -> Outcome:
     """Append silver order lines under surrogate keys, once per (order_id, product_key).
     A kept line with a NULL (other than the shipping date), or two kept lines sharing
-    a pair, refuses the load."""
+    a pair, refuses the load. The kept lines are written once, to an unpublished
+    segment that the step record publishes."""
     wh = ctx.wh
-    n_source = silver_order_rows(wh)
+    n_source = wh.table_rows("silver.orders")
     segments = pending_order_segments(wh)
     if not segments:
         return Outcome("NO_OPERATION", n_source, 0, 0, 0)
@@ -253,14 +270,14 @@ def load_fact_orders(ctx: StepContext) -> Outcome:
     )
     pair = ["order_id", "product_key"]
     existing = wh.read("gold.fact_orders").select(*pair)
-    staged = wh.stage(resolved.join(existing, pair, "left_anti"), "fact_orders_delta")
-    n = staged.count()
+    location = wh.new_location("gold.fact_orders")
+    wh.write(resolved.join(existing, pair, "left_anti"), location)
+    stats, broken = violation_counts(wh.read("gold.fact_orders", [location]), "fact_orders")
+    n = stats["rows"]
     if n == 0:
         return Outcome("NO_OPERATION", n_source, 0, 0, 0)
-    broken = table_violations(staged, "fact_orders").where(F.col("rows_violating") > 0).collect()
     if broken:
-        text = ", ".join(f"{r['constraint_type']}({r['column_name']})={r['rows_violating']}" for r in broken)
+        text = ", ".join(f"{t}({c})={v}" for c, t, v in broken)
         return Outcome("FAILED", n_source, n, 0, 0, message="refused by constraint audit: " + text)
-    location = wh.new_location("gold.fact_orders")
-    wh.write(staged, location)
-    return Outcome("SUCCESSFUL", n_source, n, 0, n, location, "append")
+    rows = wh.table_rows("gold.fact_orders") + n
+    return Outcome("SUCCESSFUL", n_source, n, 0, n, location, "append", table_rows=rows)

@@ -125,6 +125,7 @@ def _record(wh: Warehouse, base: dict, outcome: loads.Outcome, started) -> dict:
         step_status=status,
         table_path=outcome.table_path if status == "SUCCESSFUL" else None,
         write_mode=outcome.write_mode if status == "SUCCESSFUL" else None,
+        table_rows=outcome.table_rows if status == "SUCCESSFUL" else None,
     )
     if status == "SKIPPED":
         counts = dict.fromkeys(["rows_in_source", "rows_to_load", "rows_updated", "rows_inserted", "rows_loaded", "rows_diff"])

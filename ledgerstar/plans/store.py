@@ -134,6 +134,14 @@ class Warehouse:
                     paths.append(rec["table_path"])
         return paths
 
+    def table_rows(self, table: str) -> int:
+        """Row count of ``table`` after its last committed write, from the log (no scan)."""
+        rows = 0
+        for rec in self.committed_steps():
+            if rec["table_path"] and f"{rec['ingest_layer']}.{rec['ingest_table']}" == table:
+                rows = rec["table_rows"] or 0
+        return rows
+
     def read(self, table: str, locations: list[str] | None = None) -> DataFrame:
         """Committed content of ``table`` (an empty DataFrame before its first load)."""
         schema = TABLE_SCHEMAS[table]

@@ -139,6 +139,7 @@ STEP_LOG = _schema(
     ("rows_diff", LongType()),
     ("table_path", StringType()),
     ("write_mode", StringType()),
+    ("table_rows", LongType()),
 )
 JOB_LOG = _schema(
     ("job_run_id", LongType()),

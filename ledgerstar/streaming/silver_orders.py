@@ -35,8 +35,7 @@ def apply_delivery(wh: Warehouse, rows: DataFrame, delivery: int, job_run_id: in
     ctx = loads.StepContext(wh, delivery, {}, started, step_run_id, job_run_id)
     lines = loads.silver_order_lines(rows.select(*raw_schema("orders").fieldNames()).drop("delivery"))
     try:
-        n, staged = loads.stage_order_delta(ctx, lines)
-        outcome = loads.append_order_delta(ctx, n, staged)
+        outcome = loads.load_order_lines(ctx, lines)
     except Exception as exc:
         from ledgerstar.plans.refresh import is_interruption
 
