@@ -39,16 +39,15 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, feed: str, wh: Warehouse)
     written = {r["file_name"]: r["n"] for r in loaded.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     files = status.collect()  # one row per file: metadata, not data
     ended = now()
-    seq = wh.next_seq()
     steps, errors = [], []
-    for i, f in enumerate(sorted(files, key=lambda r: r["file_name"])):
+    for f in sorted(files, key=lambda r: r["file_name"]):
         ok = f["well_formed"]
         step_run_id = f"ingest-{feed}-{uuid.uuid4().hex[:12]}"
         n = written.get(f["file_name"], 0) if ok else 0
         steps.append(
             dict(
                 step_run_id=step_run_id,
-                seq=seq + i,
+                seq=wh.next_seq(),
                 run_key=f"ingest-{feed}",
                 step_name=f"ingest_{feed}_file",
                 load_type="FULL",

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,6 +151,62 @@ def _record(wh: Warehouse, base: dict, outcome: loads.Outcome, started) -> dict:
     return rec
 
 
+def _waves() -> list[list[Step]]:
+    """Steps grouped so that each group only reads tables written by earlier groups:
+    the steps of one group are independent and run concurrently."""
+    level: dict[str, int] = {}
+    waves: list[list[Step]] = []
+    for step in STEPS:
+        w = 1 + max((level[t] for t in step.reads if t in level), default=-1)
+        level[step.writes] = w
+        while len(waves) <= w:
+            waves.append([])
+        waves[w].append(step)
+    return waves
+
+
+def _run_step(wh: Warehouse, raw, step: Step, run_key: str, delivery: int, job: dict, skip: bool) -> dict:
+    step_run_id = f"{run_key}-{delivery}-{step.name}-{uuid.uuid4().hex[:12]}"
+    base = dict(
+        step_run_id=step_run_id,
+        run_key=run_key,
+        job_run_id=job["job_run_id"],
+        delivery=delivery,
+        step_name=step.name,
+        load_type=step.load_type,
+        ingest_layer=step.layer,
+        ingest_table=step.table,
+        source_path=",".join(step.reads) or f"raw.{step.table}",
+    )
+    started = now()
+    if skip:
+        return _record(wh, base, loads.Outcome("SKIPPED"), started)
+    ctx = loads.StepContext(wh, delivery, raw, started, step_run_id, job["job_run_id"])
+    try:
+        outcome = step.run(ctx)
+    except Exception as exc:  # a data error fails this step only
+        if is_interruption(exc):
+            raise
+        outcome = loads.Outcome("FAILED", message=str(exc)[:4000])
+        outcome.error_class = type(exc).__name__
+    if outcome.status == "FAILED":
+        wh.append_log(
+            "step_error",
+            [
+                {
+                    "step_run_id": step_run_id,
+                    "job_run_id": job["job_run_id"],
+                    "error_timestamp": now(),
+                    "step_status": "FAILED",
+                    "err_procedure": step.name,
+                    "err_class": getattr(outcome, "error_class", "LoadRejected"),
+                    "err_message": outcome.message,
+                }
+            ],
+        )
+    return _record(wh, base, outcome, started)
+
+
 def run_deliveries(
     wh: Warehouse,
     raw: dict[str, DataFrame],
@@ -159,6 +216,8 @@ def run_deliveries(
 ) -> bool:
     """Run (or resume) the nine loads of each delivery in order under ``run_key``.
 
+    The loads of a delivery run in dependency waves (bronze, silver, dimensions, fact);
+    the loads within a wave are independent Spark jobs submitted concurrently.
     ``max_steps`` bounds the number of steps executed by this call; the run then stops
     and a later call resumes it. Returns True when every delivery has finished."""
     executed = 0
@@ -169,57 +228,23 @@ def run_deliveries(
         done = {
             r["step_name"]: r for r in wh.committed_steps() if r["run_key"] == run_key and r["delivery"] == delivery
         }
-        not_updated: set[str] = set()
-        for step in STEPS:
-            if step.name in done:
-                if done[step.name]["step_status"] in ("FAILED", "SKIPPED"):
-                    not_updated.add(step.writes)
-                continue
-            if max_steps is not None and executed >= max_steps:
+        not_updated: set[str] = {s.writes for s in STEPS if s.name in done and done[s.name]["step_status"] in ("FAILED", "SKIPPED")}
+        for wave in _waves():
+            todo = [s for s in wave if s.name not in done]
+            if max_steps is not None:
+                todo = todo[: max(0, max_steps - executed)]
+            executed += len(todo)
+            with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+                futures = [
+                    pool.submit(_run_step, wh, raw, s, run_key, delivery, job, any(t in not_updated for t in s.reads))
+                    for s in todo
+                ]
+                records = [f.result() for f in futures]
+            for rec in records:
+                if rec["step_status"] in ("FAILED", "SKIPPED"):
+                    not_updated.add(f"{rec['ingest_layer']}.{rec['ingest_table']}")
+            if len(todo) < len([s for s in wave if s.name not in done]):
                 return False
-            executed += 1
-            step_run_id = f"{run_key}-{delivery}-{step.name}-{uuid.uuid4().hex[:12]}"
-            base = dict(
-                step_run_id=step_run_id,
-                run_key=run_key,
-                job_run_id=job["job_run_id"],
-                delivery=delivery,
-                step_name=step.name,
-                load_type=step.load_type,
-                ingest_layer=step.layer,
-                ingest_table=step.table,
-                source_path=",".join(step.reads) or f"raw.{step.table}",
-            )
-            started = now()
-            if any(t in not_updated for t in step.reads):
-                _record(wh, base, loads.Outcome("SKIPPED"), started)
-                not_updated.add(step.writes)
-                continue
-            ctx = loads.StepContext(wh, delivery, raw, started, step_run_id, job["job_run_id"])
-            try:
-                outcome = step.run(ctx)
-            except Exception as exc:  # a data error fails this step only
-                if is_interruption(exc):
-                    raise
-                outcome = loads.Outcome("FAILED", message=str(exc)[:4000])
-                outcome.error_class = type(exc).__name__
-            if outcome.status == "FAILED":
-                wh.append_log(
-                    "step_error",
-                    [
-                        {
-                            "step_run_id": step_run_id,
-                            "job_run_id": job["job_run_id"],
-                            "error_timestamp": now(),
-                            "step_status": "FAILED",
-                            "err_procedure": step.name,
-                            "err_class": getattr(outcome, "error_class", "LoadRejected"),
-                            "err_message": outcome.message,
-                        }
-                    ],
-                )
-                not_updated.add(step.writes)
-            _record(wh, base, outcome, started)
         statuses = [
             r["step_status"] for r in wh.committed_steps() if r["run_key"] == run_key and r["delivery"] == delivery
         ]

@@ -10,16 +10,18 @@ a write) leaves the warehouse exactly as the last committed step left it.
 * ``append`` tables (silver orders, the fact) are the union of their committed
   segments, so an append never rewrites earlier data.
 
-The logs themselves are small Parquet tables (one file per record batch). They hold
-metadata only, never data rows, so reading them to the driver is bounded by the
-number of steps run.
+The logs themselves are small Parquet tables, one folder per record batch (so
+concurrent appends never share a commit directory). They hold metadata only, never
+data rows, so reading them to the driver is bounded by the number of steps run.
 
-A warehouse has one writer at a time.
+A warehouse has one writing process at a time; within it, independent loads may run
+concurrently from several threads (log appends and sequence numbers are locked).
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -71,14 +73,20 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._logs: dict[str, list[dict]] = {}
+        self._lock = threading.RLock()
+        self._next_seq: int | None = None
 
     # ------------------------------------------------------------------ logs
     def log(self, name: str) -> list[dict]:
         """All records of log ``name`` (cached after the first read; this process is the
         only writer)."""
+        with self._lock:
+            return self._load_log(name)
+
+    def _load_log(self, name: str) -> list[dict]:
         if name not in self._logs:
             try:
-                rows = self.spark.read.schema(LOG_SCHEMAS[name]).parquet(self._path("_logs", name)).collect()
+                rows = self._log_reader(name).collect()
                 self._logs[name] = [r.asDict() for r in rows]
             except AnalysisException:
                 self._logs[name] = []
@@ -89,10 +97,17 @@ class Warehouse:
     def log_frame(self, name: str) -> DataFrame:
         """Log ``name`` as a DataFrame read from storage (empty when nothing was logged)."""
         try:
-            return self.spark.read.schema(LOG_SCHEMAS[name]).parquet(self._path("_logs", name))
+            return self._log_reader(name)
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMAS[name])
 
+    def _log_reader(self, name: str) -> DataFrame:
+        return (
+            self.spark.read.schema(LOG_SCHEMAS[name])
+            .option("recursiveFileLookup", "true")
+            .parquet(self._path("_logs", name))
+        )
+
     def append_log(self, name: str, rows: list[dict]) -> None:
         """Append records durably; they are visible once the write commits."""
         if not rows:
@@ -101,15 +116,26 @@ class Warehouse:
         cached = self.log(name)  # load the cache before the write adds to storage
         full = [{f.name: r.get(f.name) for f in schema.fields} for r in rows]
         df = self.spark.createDataFrame(full, schema)
-        df.coalesce(1).write.mode("append").parquet(self._path("_logs", name))
-        cached.extend(full)
+        batch = self._path("_logs", name, f"batch-{uuid.uuid4().hex}")
+        df.coalesce(1).write.mode("errorifexists").parquet(batch)
+        with self._lock:
+            cached.extend(full)
 
     def committed_steps(self) -> list[dict]:
-        return [r for r in self.log("step_run") if r["step_status"] in TERMINAL]
+        """Committed step records in sequence order."""
+        with self._lock:
+            steps = [r for r in self.log("step_run") if r["step_status"] in TERMINAL]
+        return sorted(steps, key=lambda r: r["seq"])
 
     def next_seq(self) -> int:
-        steps = self.log("step_run")
-        return (steps[-1]["seq"] + 1) if steps else 1
+        """Reserve the next step sequence number."""
+        with self._lock:
+            if self._next_seq is None:
+                steps = self.log("step_run")
+                self._next_seq = max((r["seq"] for r in steps), default=0) + 1
+            seq = self._next_seq
+            self._next_seq += 1
+            return seq
 
     # ---------------------------------------------------------------- tables
     def _path(self, *parts: str) -> str:
