@@ -22,13 +22,10 @@ def parse_dmy_date(col: str, label: str | None = None) -> Column:
     date fails the job."""
     raw = F.col(col)
     text = F.translate(F.trim(raw), "-.", "//")
-    parsed = F.try_to_date(text, "d/M/yyyy")
+    # Each value is parsed once; only a value that did not parse reaches raise_error.
+    parsed = F.when(text.rlike(_DMY_SHAPE), F.try_to_date(text, "d/M/yyyy"))
     bad = F.raise_error(F.concat(F.lit(f"unparseable date in {label or col}: '"), raw, F.lit("'")))
-    return (
-        F.when(raw.isNull(), F.lit(None).cast("date"))
-        .when(text.rlike(_DMY_SHAPE) & parsed.isNotNull(), parsed)
-        .otherwise(bad.cast("date"))
-    )
+    return F.when(raw.isNotNull(), F.coalesce(parsed, bad.cast("date")))
 
 
 def parse_amount(col: str, dtype: DecimalType, label: str | None = None) -> Column:
@@ -36,9 +33,6 @@ def parse_amount(col: str, dtype: DecimalType, label: str | None = None) -> Colu
     from zero. NULL stays NULL; any other text (``1.234,50``, ``1e5``) fails the job."""
     raw = F.col(col)
     text = F.translate(F.trim(raw), ",", ".")
+    parsed = F.when(text.rlike(_PLAIN_DECIMAL), text.cast(dtype))
     bad = F.raise_error(F.concat(F.lit(f"unparseable amount in {label or col}: '"), raw, F.lit("'")))
-    return (
-        F.when(raw.isNull(), F.lit(None).cast(dtype))
-        .when(text.rlike(_PLAIN_DECIMAL), text.cast(dtype))
-        .otherwise(bad.cast(dtype))
-    )
+    return F.when(raw.isNotNull(), F.coalesce(parsed, bad.cast(dtype)))

@@ -106,10 +106,11 @@ def sales_breakdown(
     if extra == "reach":
         aggs.update(reach_aggregates())
     if approximate:
-        # HyperLogLog++ sketches merge in constant space per group; 1% standard error.
+        # HLL sketches (2^14 buckets, about 0.8% relative standard error) merge in
+        # constant space per group instead of shuffling every distinct value.
         for name, col in (("total_customers_ordered", "customer_key"), ("total_orders", "order_id"), ("total_products_ordered", "product_key")):
             if name in aggs:
-                aggs[name] = F.approx_count_distinct(col, rsd=0.01)
+                aggs[name] = F.hll_sketch_estimate(F.hll_sketch_agg(col, 14))
     keys = [(F.col(e) if isinstance(e, str) else e).alias(n) for n, e in grain]
     grouped = fact.groupBy(*keys).agg(*[c.alias(n) for n, c in aggs.items()])
     finish = core_measures()
