@@ -11,8 +11,10 @@ lineage.
 from __future__ import annotations
 
 import datetime as _dt
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +59,17 @@ class StepContext:
         self.wh.append_log("data_quality", rows)
 
 
+@contextmanager
+def persisted(df: DataFrame):
+    """``df`` kept (memory, spilling to disk) for the passes of one step, then released.
+    A lost executor only costs a recomputation from the lineage."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 @dataclass
 class Outcome:
     status: str
@@ -106,6 +119,11 @@ def load_silver_upsert(kind: str):
         flagged = source.join(current, id_col, "left").withColumn(
             "_delta", F.col("_h").isNull() | (F.col("_h") != F.col("dwh_row_hash"))
         )
+        with persisted(flagged) as flagged:
+            return merge(ctx, silver, flagged)
+
+    def merge(ctx: StepContext, silver: DataFrame, flagged: DataFrame) -> Outcome:
+        wh = ctx.wh
         in_delta = F.col("_delta")
         checks = SUITES[kind](in_delta)
         # One aggregate: source size, ids repeated anywhere in the delivery, and the
@@ -157,11 +175,18 @@ def load_order_lines(ctx: StepContext, lines: DataFrame) -> Outcome:
 
     One aggregate counts the delivery (evaluating every parsed value, so one bad value
     fails the load) and checks its new lines; only then are the new lines written, as
-    a new segment of the table."""
+    a new segment of the table. The parsed, flagged lines are persisted for the two
+    passes, so each line is parsed and joined once."""
     wh = ctx.wh
     keys = ["order_id", "product_id", "dwh_row_hash"]
     loaded = wh.read("silver.orders").select(*keys, F.lit(True).alias("_seen"))
     flagged = lines.join(loaded, keys, "left").withColumn("_delta", F.col("_seen").isNull())
+    with persisted(flagged) as flagged:
+        return _append_new_lines(ctx, flagged)
+
+
+def _append_new_lines(ctx: StepContext, flagged: DataFrame) -> Outcome:
+    wh = ctx.wh
     in_delta = F.col("_delta")
     parsed_cols = ["order_date", "shipping_date", "gross_sales", "discount", "profit", "unit_price", "net_sales"]
     checks = SUITES["orders"](in_delta)
