@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
-
 from ledgerstar.plans import jobs
+from ledgerstar.session import builder
 
 
 def _job_names() -> list[str]:
@@ -33,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "list":
         print("\n".join(_job_names()))
         return
-    spark = SparkSession.builder.appName("ledgerstar").getOrCreate()
+    spark = builder().getOrCreate()
     if args.command == "refresh":
         from ledgerstar.plans.star import build_warehouse
 
