@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions.hashing import row_fingerprint
 from ledgerstar.operators.cleanse import clean_customers, clean_products, parse_orders, repair_order_amounts
+from ledgerstar.operators.incremental import created_or_kept, flag_changes_by_key, flag_unmatched, upsert_by_key
 from ledgerstar.operators.keys import number_in_order
 from ledgerstar.operators.quality import SUITES, count_if, dq_counts, dq_gate, dq_report_rows
 from ledgerstar.operators.star import DIM_ATTRIBUTES, dimension_changes, resolve_fact_keys, violation_counts
@@ -114,11 +115,8 @@ def load_silver_upsert(kind: str):
         hashed, upper = HASHED[kind]
         source = cleaner(wh.read(f"bronze.{kind}")).withColumn("dwh_row_hash", row_fingerprint(hashed, upper))
         silver = wh.read(f"silver.{kind}")
-        current = silver.select(id_col, F.col("dwh_row_hash").alias("_h"), F.col("dwh_create_date").alias("_created"))
         # Every source row, flagged when its (id, fingerprint) matches no silver row.
-        flagged = source.join(current, id_col, "left").withColumn(
-            "_delta", F.col("_h").isNull() | (F.col("_h") != F.col("dwh_row_hash"))
-        )
+        flagged = flag_changes_by_key(source, silver, id_col, carry=["dwh_create_date"])
         with persisted(flagged) as flagged:
             return merge(ctx, silver, flagged)
 
@@ -134,7 +132,7 @@ def load_silver_upsert(kind: str):
             {
                 "_source": F.count(F.lit(1)),
                 "_repeats": F.count(id_col) - F.count_distinct(id_col),
-                "_updates": count_if(in_delta & F.col("_created").isNotNull()),
+                "_updates": count_if(in_delta & F.col("_target_dwh_create_date").isNotNull()),
             },
             within=in_delta,
         )
@@ -148,11 +146,12 @@ def load_silver_upsert(kind: str):
             failed.append(f"{counts['_repeats']} repeated {id_col} in the delivery")
         if failed:
             return Outcome("FAILED", n, to_load, 0, 0, message="rejected by critical checks: " + ", ".join(failed))
-        delta = flagged.where(in_delta)
-        incoming = delta.select(
-            *attrs, "dwh_row_hash", F.coalesce(F.col("_created"), ctx.run_time_lit()).alias("dwh_create_date")
+        incoming = flagged.where(in_delta).select(
+            *attrs,
+            "dwh_row_hash",
+            created_or_kept(F.col("_target_dwh_create_date"), ctx.run_time_lit()).alias("dwh_create_date"),
         )
-        merged = silver.join(delta.select(id_col), id_col, "left_anti").unionByName(incoming)
+        merged = upsert_by_key(silver, incoming, id_col)
         location = wh.new_location(f"silver.{kind}")
         wh.write(merged, location)
         updates = counts["_updates"]
@@ -179,8 +178,7 @@ def load_order_lines(ctx: StepContext, lines: DataFrame) -> Outcome:
     passes, so each line is parsed and joined once."""
     wh = ctx.wh
     keys = ["order_id", "product_id", "dwh_row_hash"]
-    loaded = wh.read("silver.orders").select(*keys, F.lit(True).alias("_seen"))
-    flagged = lines.join(loaded, keys, "left").withColumn("_delta", F.col("_seen").isNull())
+    flagged = flag_unmatched(lines, wh.read("silver.orders"), keys)
     with persisted(flagged) as flagged:
         return _append_new_lines(ctx, flagged)
 
@@ -253,7 +251,7 @@ def load_dimension(dim_name: str):
                 key_col, F.coalesce(F.col("_existing_key"), F.lit(base) + F.col("_ordinal"))
             )
         changed = keyed.select(*columns)
-        merged = dim.join(staged.select(id_col), id_col, "left_anti").unionByName(changed)
+        merged = upsert_by_key(dim, changed, id_col)
         location = wh.new_location(f"gold.{dim_name}")
         wh.write(merged, location)
         rows = wh.table_rows(f"gold.{dim_name}") + inserts
