@@ -42,3 +42,23 @@ def upsert_by_key(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame
 def created_or_kept(created: Column, run_time: Column) -> Column:
     """The first load time of a row: kept from the target when the row existed."""
     return F.coalesce(created, run_time)
+
+
+# Largest key set broadcast to restrict a big table (about 100 MB of keys).
+BROADCAST_KEY_ROWS = 4_000_000
+
+
+def restrict_to_keys(
+    big: DataFrame, small: DataFrame, keys: Sequence[str], small_rows: int, limit: int = BROADCAST_KEY_ROWS
+) -> DataFrame:
+    """Rows of ``big`` whose ``keys`` occur in ``small``, when ``small`` is known to be
+    small.
+
+    ``small_rows`` is an exact row count taken from the load log (no scan), so the
+    broadcast has a proven size bound: the big table is then scanned once and probed,
+    never shuffled. Above the bound ``big`` is returned unchanged and the join that
+    follows shuffles both sides. Joins of ``small`` against the result give the same
+    rows as against ``big``, since no other key can match."""
+    if small_rows > limit:
+        return big
+    return big.join(F.broadcast(small.select(*keys).where(F.col(keys[0]).isNotNull())), list(keys), "left_semi")

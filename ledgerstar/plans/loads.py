@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions.hashing import row_fingerprint
 from ledgerstar.operators.cleanse import clean_customers, clean_products, parse_orders, repair_order_amounts
-from ledgerstar.operators.incremental import created_or_kept, flag_changes_by_key, flag_unmatched, upsert_by_key
+from ledgerstar.operators.incremental import (
+    created_or_kept,
+    flag_changes_by_key,
+    flag_unmatched,
+    restrict_to_keys,
+    upsert_by_key,
+)
 from ledgerstar.operators.keys import number_in_order
 from ledgerstar.operators.quality import SUITES, count_if, dq_counts, dq_gate, dq_report_rows
 from ledgerstar.operators.star import DIM_ATTRIBUTES, dimension_changes, resolve_fact_keys, violation_counts
@@ -46,6 +52,7 @@ class StepContext:
     step_run_id: str
     job_run_id: int
     dq_rows: list[dict] = field(default_factory=list)
+    delivered: int | None = None  # rows of the delivery when not read from bronze
 
     def run_time_lit(self) -> Column:
         return F.lit(self.run_time.isoformat(sep=" ")).cast("timestamp_ntz")
@@ -115,8 +122,10 @@ def load_silver_upsert(kind: str):
         hashed, upper = HASHED[kind]
         source = cleaner(wh.read(f"bronze.{kind}")).withColumn("dwh_row_hash", row_fingerprint(hashed, upper))
         silver = wh.read(f"silver.{kind}")
+        delivered = wh.table_rows(f"bronze.{kind}")
         # Every source row, flagged when its (id, fingerprint) matches no silver row.
-        flagged = flag_changes_by_key(source, silver, id_col, carry=["dwh_create_date"])
+        matching = restrict_to_keys(silver, source, [id_col], delivered)
+        flagged = flag_changes_by_key(source, matching, id_col, carry=["dwh_create_date"])
         with persisted(flagged) as flagged:
             return merge(ctx, silver, flagged)
 
@@ -178,7 +187,9 @@ def load_order_lines(ctx: StepContext, lines: DataFrame) -> Outcome:
     passes, so each line is parsed and joined once."""
     wh = ctx.wh
     keys = ["order_id", "product_id", "dwh_row_hash"]
-    flagged = flag_unmatched(lines, wh.read("silver.orders"), keys)
+    delivered = wh.table_rows("bronze.orders") if ctx.delivered is None else ctx.delivered
+    loaded = restrict_to_keys(wh.read("silver.orders").select(*keys), lines, keys, delivered)
+    flagged = flag_unmatched(lines, loaded, keys)
     with persisted(flagged) as flagged:
         return _append_new_lines(ctx, flagged)
 
@@ -260,7 +271,7 @@ def load_dimension(dim_name: str):
     return run
 
 
-def pending_order_segments(wh: Warehouse) -> list[str]:
+def pending_order_segments(wh: Warehouse) -> list[tuple[str, int]]:
     """Silver order segments that may hold lines not yet in the fact table.
 
     A fact load that succeeded (or found nothing to do) leaves every silver line of
@@ -272,7 +283,7 @@ def pending_order_segments(wh: Warehouse) -> list[str]:
         default=0,
     )
     return [
-        r["table_path"]
+        (r["table_path"], r["rows_loaded"] or 0)
         for r in steps
         if r["ingest_layer"] == "silver" and r["ingest_table"] == "orders" and r["table_path"] and r["seq"] > last
     ]
@@ -288,11 +299,15 @@ def load_fact_orders(ctx: StepContext) -> Outcome:
     segments = pending_order_segments(wh)
     if not segments:
         return Outcome("NO_OPERATION", n_source, 0, 0, 0)
-    resolved = resolve_fact_keys(
-        wh.read("silver.orders", segments), wh.read("gold.dim_customers"), wh.read("gold.dim_products")
-    )
+    pending = sum(n for _, n in segments)
+    candidates = wh.read("silver.orders", [p for p, _ in segments])
+    # Dimensions and facts are cut to the candidates' keys first when the candidates
+    # are few (their count comes from the log), so neither is shuffled.
+    customers = restrict_to_keys(wh.read("gold.dim_customers"), candidates, ["customer_id"], pending)
+    products = restrict_to_keys(wh.read("gold.dim_products"), candidates, ["product_id"], pending)
+    resolved = resolve_fact_keys(candidates, customers, products)
     pair = ["order_id", "product_key"]
-    existing = wh.read("gold.fact_orders").select(*pair)
+    existing = restrict_to_keys(wh.read("gold.fact_orders").select(*pair), resolved, pair, pending)
     location = wh.new_location("gold.fact_orders")
     wh.write(resolved.join(existing, pair, "left_anti"), location)
     stats, broken = violation_counts(wh.read("gold.fact_orders", [location]), "fact_orders")

@@ -32,8 +32,9 @@ def apply_delivery(wh: Warehouse, rows: DataFrame, delivery: int, job_run_id: in
         return done[0]
     started = now()
     step_run_id = f"{RUN_KEY}-{delivery}-{uuid.uuid4().hex[:12]}"
-    ctx = loads.StepContext(wh, delivery, {}, started, step_run_id, job_run_id)
-    lines = loads.silver_order_lines(rows.select(*raw_schema("orders").fieldNames()).drop("delivery"))
+    rows = rows.select(*raw_schema("orders").fieldNames()).drop("delivery")
+    ctx = loads.StepContext(wh, delivery, {}, started, step_run_id, job_run_id, delivered=rows.count())
+    lines = loads.silver_order_lines(rows)
     try:
         outcome = loads.load_order_lines(ctx, lines)
     except Exception as exc:
