@@ -554,10 +554,41 @@ def category_rank_matrix(star: Star) -> DataFrame:
     return m.select("category", *[r for _, r in ranks])
 
 
+# Largest number of top rows broadcast when counting their profit ranks.
+BROADCAST_TOP_ROWS = 1_000_000
+
+
 def _rank_gap_dense(star: Star, grain: list[str], within: list[str], keep: int) -> DataFrame:
+    """Rows ranked ``keep`` or better by sales within their group, with their dense
+    profit rank over the whole group.
+
+    The sales rank is a filtered window (Spark limits each partition before the final
+    window). The profit rank of a kept row is 1 + the number of distinct profits in
+    its group above its own (a NULL profit comes after every value): the kept rows,
+    broadcast when their counted number is within a bound, are matched against the
+    distinct (group, profit) values, so no task holds a whole group."""
     groups = summarize(star, "products", grain, {"total_gross_sales": _sum("gross_sales"), "total_profit": _sum("profit")})
-    ranked = dense_ranked(dense_ranked(groups, "total_gross_sales", "rank_sales", within), "total_profit", "rank_profit", within)
-    return ranked.where(F.col("rank_sales") <= keep).select(
+    top = dense_ranked(groups, "total_gross_sales", "rank_sales", within).where(F.col("rank_sales") <= keep)
+    levels = top.select(*within, F.col("total_profit").alias("_level")).distinct()
+    if levels.count() <= BROADCAST_TOP_ROWS:
+        levels = F.broadcast(levels)
+    values = groups.where(F.col("total_profit").isNotNull()).select(*[F.col(c).alias(f"_v_{c}") for c in within], "total_profit").distinct()
+    same_group = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_v_{c}")) for c in within])
+    above = F.col("_level").isNull() | (F.col("total_profit") > F.col("_level"))
+    ahead = (
+        values.join(levels, same_group & above, "inner")
+        .groupBy(*within, "_level")
+        .agg(F.count(F.lit(1)).alias("_ahead"))
+    )
+    match = reduce(
+        lambda a, b: a & b,
+        [F.col(c).eqNullSafe(F.col(f"_a_{c}")) for c in within] + [F.col("total_profit").eqNullSafe(F.col("_a_level"))],
+    )
+    counted = ahead.select(*[F.col(c).alias(f"_a_{c}") for c in within], F.col("_level").alias("_a_level"), "_ahead")
+    ranked = top.join(counted, match, "left").withColumn(
+        "rank_profit", (F.coalesce(F.col("_ahead"), F.lit(0)) + 1).cast("int")
+    )
+    return ranked.select(
         *grain, "total_gross_sales", "total_profit", "rank_sales", "rank_profit", F.abs(F.col("rank_sales") - F.col("rank_profit")).alias("rank_diff")
     )
 
