@@ -1,18 +1,20 @@
 """Bronze ingestion of extract files: one full load per file.
 
-All files of a feed are parsed in one distributed job and written to the bronze
-table partitioned by file, with dynamic partition overwrite: each well-formed file
-replaces its own partition, a malformed file leaves its partition (and everything
-else) unchanged. Rows are counted after the write, and every file gets a FULL load
-step in the load log.
+All files of a feed are parsed in one distributed job; the rows of the well-formed
+files are written to a fresh folder, counted after the write, and every file gets a
+FULL load step in the load log. A file's step record publishes its rows: the bronze
+table holds, for each file, the rows of its latest successful load, so a malformed
+file loads nothing and leaves the table as it was. Nothing is overwritten in place.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerstar.plans.store import Warehouse, now
 from ledgerstar.schemas import RAW_SCHEMAS
@@ -26,16 +28,11 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, feed: str, wh: Warehouse)
     parsed = wh.stage(parse_feed_lines(lines, feed), f"feed_{feed}_lines")
     status = file_status(lines, parsed, feed)
     good = status.where("well_formed").select("file_name")
-    rows = parsed.join(good, "file_name", "left_semi").drop("_valid")
-    target = f"{wh.root}/bronze/{feed}_files"
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .parquet(target)
-    )
     columns = ["file_name", "line_no", *RAW_SCHEMAS[feed].fieldNames()]
-    loaded = spark.read.parquet(target).join(good, "file_name", "left_semi").select(*columns)
+    rows = parsed.join(good, "file_name", "left_semi").select(*columns)
+    location = wh.new_location(f"bronze.{feed}_files")
+    wh.write(rows, location)
+    loaded = spark.read.schema(rows.schema).parquet(location)
     written = {r["file_name"]: r["n"] for r in loaded.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     files = status.collect()  # one row per file: metadata, not data
     ended = now()
@@ -58,6 +55,9 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, feed: str, wh: Warehouse)
                 step_duration_seconds=int((ended - started).total_seconds()),
                 step_status="SUCCESSFUL" if ok else "FAILED",
                 source_path=f["file_name"],
+                table_path=location if ok else None,
+                write_mode="file" if ok else None,
+                table_rows=n if ok else None,
                 rows_updated=0,
                 rows_inserted=n,
                 rows_loaded=n,
@@ -77,3 +77,22 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, feed: str, wh: Warehouse)
     wh.append_log("step_error", errors)
     wh.append_log("step_run", steps)
     return loaded.orderBy("file_name", "line_no")
+
+
+def feed_table(spark: SparkSession, wh: Warehouse, feed: str) -> DataFrame:
+    """The bronze table of ``feed``: each file's rows from its latest successful load."""
+    latest: dict[str, str] = {}
+    for rec in wh.committed_steps():
+        if rec["ingest_table"] == f"{feed}_files" and rec["step_status"] == "SUCCESSFUL":
+            latest[rec["source_path"]] = rec["table_path"]
+    schema = StructType([StructField("file_name", StringType()), StructField("line_no", LongType()), *RAW_SCHEMAS[feed].fields])
+    by_location: dict[str, list[str]] = {}
+    for name, location in latest.items():
+        by_location.setdefault(location, []).append(name)
+    parts = [
+        spark.read.schema(schema).parquet(location).where(F.col("file_name").isin(names))
+        for location, names in sorted(by_location.items())
+    ]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, parts)

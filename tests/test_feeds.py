@@ -91,3 +91,16 @@ def test_files_on_disk_read_as_numbered_lines(spark):
     assert got[0][0] == 1 and [g[0] for g in got] == [1, 2, 3, 4]
     rows = sorted(r["product_id"] for r in well_formed_rows(lines, "products").collect())
     assert rows == [1, 2]
+
+
+def test_a_malformed_reload_keeps_the_previous_version(spark):
+    from ledgerstar.plans.ingest import feed_table
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    first = {"a.csv": ["h", "1;Desk;Furniture;Tables"], "b.csv": ["h", "2;Pen;Office Supplies;Pens"]}
+    ingest_feed(spark, _lines(spark, first), "products", wh)
+    second = {"a.csv": ["h", "1;Desk;Furniture"], "b.csv": ["h", "2;Pen;Office Supplies;Pens", "3;Ink;Office Supplies;Ink"]}
+    loaded = ingest_feed(spark, _lines(spark, second), "products", wh)
+    assert sorted(r["product_id"] for r in loaded.collect()) == [2, 3]
+    current = sorted((r["file_name"], r["product_id"]) for r in feed_table(spark, wh, "products").collect())
+    assert current == [("a.csv", 1), ("b.csv", 2), ("b.csv", 3)]
