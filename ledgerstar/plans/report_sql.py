@@ -1,4 +1,4 @@
-"""Reference SQL of the star-schema reports, in plain SQL over the tables
+"""The star-schema reports as plain SQL statements over the tables
 ``dim_customers``, ``dim_products`` and ``fact_orders`` (written for DuckDB).
 
 The DataFrame reports are planned for scale (pre-aggregation, bounded windows); the
@@ -274,7 +274,7 @@ BEST_PRODUCT_RANK_GAP_SQL = dense_gap(["category", "sub_category", "product_name
 TOP_PRODUCTS_RANK_GAP_SQL = unique_gap("products", ["product_name"], "product_name", ["product_name"])
 TOP_CUSTOMERS_RANK_GAP_SQL = unique_gap("customers", ["customer_key", "first_name", "last_name"], "customer_key", ["first_name", "last_name"])
 
-# Report name -> reference statement.
+# Report name -> its plain-SQL statement.
 REPORT_SQL: dict[str, str] = {
     "sales_by_country": SALES_BY_COUNTRY_SQL,
     "approx_sales_by_country": SALES_BY_COUNTRY_SQL,

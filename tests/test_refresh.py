@@ -121,11 +121,13 @@ def test_resume_equals_one_run(spark, raw, refreshed):
     assert stops >= 5
     resumed = _snapshot(Warehouse(spark, root))
     full = _snapshot(wh)
+    def without_load_time(rows):
+        return sorted(r[:-1] for r in rows)
+
     for t in full:
         if t.startswith("silver"):
             # dwh_create_date is the load time of each run
-            strip = lambda rows: sorted(r[:-1] for r in rows)
-            assert strip(resumed[t]) == strip(full[t]), t
+            assert without_load_time(resumed[t]) == without_load_time(full[t]), t
         else:
             assert resumed[t] == full[t], t
 

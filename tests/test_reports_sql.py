@@ -1,4 +1,4 @@
-"""Every star report against its reference SQL, run by DuckDB over the same gold
+"""Every star report against its plain-SQL statement, run by DuckDB over the same gold
 Parquet files the reports read."""
 
 import math
