@@ -67,6 +67,7 @@ def test_amounts_round_half_away_from_zero(spark):
 
 
 def test_clean_customers_is_idempotent_and_spells_usa(spark):
+    # Made-up customers for the test.
     rows = [
         (1, "  Ana ", "Ruiz ", 123, " berlin", " usa ", 5),
         (2, "Zoë", "O'Neil", None, None, "U.S.A.", -1),

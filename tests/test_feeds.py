@@ -19,6 +19,7 @@ def _lines(spark, files):
 
 
 def test_malformed_files_load_nothing(spark):
+    # Made-up extract files, some deliberately malformed.
     files = {
         "good.csv": ["﻿product_id;product_name;category;sub_category\r", "1;Desk;Furniture;Tables\r", "2;;\"Tech\";\r", "\r", ""],
         "short.csv": ["header", "3;Chair;Furniture"],
