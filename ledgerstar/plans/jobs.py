@@ -74,6 +74,7 @@ sales_by_subcategory = _on_star(reports.sales_by_subcategory)
 sales_by_product = _on_star(reports.sales_by_product)
 sales_by_year = _on_star(reports.sales_by_year)
 sales_by_month = _on_star(reports.sales_by_month)
+sales_by_quarter = _on_star(reports.sales_by_quarter)
 sales_by_category_year = _on_star(reports.sales_by_category_year)
 sales_by_subcategory_year = _on_star(reports.sales_by_subcategory_year)
 sales_by_product_year = _on_star(reports.sales_by_product_year)

@@ -71,6 +71,12 @@ SALES_BY_YEAR_SQL = breakdown([("order_date_year", YEAR)], None, "reach", "total
 SALES_BY_MONTH_SQL = breakdown(
     [("order_date_year", YEAR), ("month_name", "monthname(f.order_date)")], None, "reach", "order_date_year DESC, total_gross_sales DESC, month_name"
 )
+SALES_BY_QUARTER_SQL = breakdown(
+    [("order_date_year", YEAR), ("order_date_quarter", "CAST(quarter(f.order_date) AS INTEGER)")],
+    None,
+    "reach",
+    "order_date_year DESC, order_date_quarter DESC",
+)
 SALES_BY_CATEGORY_YEAR_SQL = breakdown(
     [("category", "d.category"), ("order_date_year", YEAR)], "products", "", "category NULLS FIRST, total_profit DESC, order_date_year"
 )
@@ -284,6 +290,7 @@ REPORT_SQL: dict[str, str] = {
     "sales_by_product": SALES_BY_PRODUCT_SQL,
     "sales_by_year": SALES_BY_YEAR_SQL,
     "sales_by_month": SALES_BY_MONTH_SQL,
+    "sales_by_quarter": SALES_BY_QUARTER_SQL,
     "sales_by_category_year": SALES_BY_CATEGORY_YEAR_SQL,
     "sales_by_subcategory_year": SALES_BY_SUBCATEGORY_YEAR_SQL,
     "sales_by_product_year": SALES_BY_PRODUCT_YEAR_SQL,

@@ -190,6 +190,17 @@ def sales_by_month(star: Star) -> DataFrame:
     )
 
 
+def sales_by_quarter(star: Star) -> DataFrame:
+    """Core and reach measures per order year and calendar quarter, newest first."""
+    return sales_breakdown(
+        star,
+        None,
+        [("order_date_year", _year()), ("order_date_quarter", F.quarter("order_date"))],
+        "reach",
+        [F.col("order_date_year").desc(), F.col("order_date_quarter").desc()],
+    )
+
+
 def sales_by_category_year(star: Star) -> DataFrame:
     return sales_breakdown(
         star, "products", [("category", "category"), ("order_date_year", _year())], None, [F.col("category"), _profit_desc(), F.col("order_date_year")]
