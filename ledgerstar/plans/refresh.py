@@ -207,6 +207,24 @@ def _run_step(wh: Warehouse, raw, step: Step, run_key: str, delivery: int, job:
     return _record(wh, base, outcome, started)
 
 
+# Thread-local job properties a refresh passes on to the threads of its concurrent
+# steps, so that cancelling the caller's job group also cancels them.
+INHERITED_PROPERTIES = ("spark.jobGroup.id", "spark.job.description", "spark.job.interruptOnCancel", "spark.scheduler.pool")
+
+
+def _inheriting(wh: Warehouse, fn):
+    sc = wh.spark.sparkContext
+    props = {k: sc.getLocalProperty(k) for k in INHERITED_PROPERTIES}
+
+    def run(*args):
+        for key, value in props.items():
+            if value is not None:
+                sc.setLocalProperty(key, value)
+        return fn(*args)
+
+    return run
+
+
 def run_deliveries(
     wh: Warehouse,
     raw: dict[str, DataFrame],
@@ -235,8 +253,9 @@ def run_deliveries(
                 todo = todo[: max(0, max_steps - executed)]
             executed += len(todo)
             with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+                step_runner = _inheriting(wh, _run_step)
                 futures = [
-                    pool.submit(_run_step, wh, raw, s, run_key, delivery, job, any(t in not_updated for t in s.reads))
+                    pool.submit(step_runner, wh, raw, s, run_key, delivery, job, any(t in not_updated for t in s.reads))
                     for s in todo
                 ]
                 records = [f.result() for f in futures]
