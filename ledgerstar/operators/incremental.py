@@ -49,7 +49,7 @@ BROADCAST_KEY_ROWS = 4_000_000
 
 
 def restrict_to_keys(
-    big: DataFrame, small: DataFrame, keys: Sequence[str], small_rows: int, limit: int = BROADCAST_KEY_ROWS
+    big: DataFrame, small: DataFrame, keys: Sequence[str], small_rows: int, limit: int | None = None
 ) -> DataFrame:
     """Rows of ``big`` whose ``keys`` occur in ``small``, when ``small`` is known to be
     small.
@@ -59,6 +59,6 @@ def restrict_to_keys(
     never shuffled. Above the bound ``big`` is returned unchanged and the join that
     follows shuffles both sides. Joins of ``small`` against the result give the same
     rows as against ``big``, since no other key can match."""
-    if small_rows > limit:
+    if small_rows > (BROADCAST_KEY_ROWS if limit is None else limit):
         return big
     return big.join(F.broadcast(small.select(*keys).where(F.col(keys[0]).isNotNull())), list(keys), "left_semi")

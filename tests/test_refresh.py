@@ -132,6 +132,18 @@ def test_resume_equals_one_run(spark, raw, refreshed):
             assert resumed[t] == full[t], t
 
 
+def test_same_tables_without_key_broadcasts(spark, raw, refreshed, monkeypatch):
+    from ledgerstar.operators import incremental
+
+    monkeypatch.setattr(incremental, "BROADCAST_KEY_ROWS", 0)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    refresh_warehouse(spark, raw, wh)
+    shuffled, broadcast = _snapshot(wh), _snapshot(refreshed[0])
+    for t in broadcast:
+        cut = (lambda rows: sorted(r[:-1] for r in rows)) if t.startswith("silver") else sorted
+        assert cut(shuffled[t]) == cut(broadcast[t]), t
+
+
 def test_orphan_order_blocks_the_fact_load(spark):
     orders = [(200, 10, 99, "1/1/2021", None, "1,00", 1, "0", "0", "1,00", 1)]
     raw = {
