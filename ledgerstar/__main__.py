@@ -30,7 +30,9 @@ def main(argv: list[str] | None = None) -> None:
     sub.add_parser("list")
     args = parser.parse_args(argv)
     if args.command == "list":
-        print("\n".join(_job_names()))
+        for name in _job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:32s} {doc[0] if doc else ''}")
         return
     spark = builder().getOrCreate()
     if args.command == "refresh":

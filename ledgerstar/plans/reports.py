@@ -140,6 +140,7 @@ def _profit_desc() -> Column:
 
 
 def sales_by_country(star: Star) -> DataFrame:
+    """Core and reach measures per customer country, by gross sales."""
     return sales_breakdown(star, "customers", [("country", "country")], "reach", [_gross_desc(), F.col("country")])
 
 
@@ -150,16 +151,19 @@ def approx_sales_by_country(star: Star) -> DataFrame:
 
 
 def sales_by_city(star: Star) -> DataFrame:
+    """Core and reach measures per customer country and city."""
     return sales_breakdown(
         star, "customers", [("country", "country"), ("city", "city")], "reach", [F.col("country"), _gross_desc(), F.col("city")]
     )
 
 
 def sales_by_category(star: Star) -> DataFrame:
+    """Core and basket measures per product category, by profit."""
     return sales_breakdown(star, "products", [("category", "category")], "basket", [_profit_desc(), F.col("category")])
 
 
 def sales_by_subcategory(star: Star) -> DataFrame:
+    """Core and basket measures per category and sub-category."""
     return sales_breakdown(
         star,
         "products",
@@ -170,6 +174,7 @@ def sales_by_subcategory(star: Star) -> DataFrame:
 
 
 def sales_by_product(star: Star) -> DataFrame:
+    """Core and basket measures per product name within its sub-category."""
     grain = [("category", "category"), ("sub_category", "sub_category"), ("product_name", "product_name")]
     return sales_breakdown(
         star, "products", grain, "basket", [F.col("category"), F.col("sub_category"), _profit_desc(), F.col("product_name")]
@@ -177,10 +182,12 @@ def sales_by_product(star: Star) -> DataFrame:
 
 
 def sales_by_year(star: Star) -> DataFrame:
+    """Core and reach measures per order year, by gross sales."""
     return sales_breakdown(star, None, [("order_date_year", _year())], "reach", [_gross_desc(), F.col("order_date_year")])
 
 
 def sales_by_month(star: Star) -> DataFrame:
+    """Core and reach measures per order year and month name, newest year first."""
     return sales_breakdown(
         star,
         None,
@@ -202,12 +209,14 @@ def sales_by_quarter(star: Star) -> DataFrame:
 
 
 def sales_by_category_year(star: Star) -> DataFrame:
+    """Core measures per product category and order year."""
     return sales_breakdown(
         star, "products", [("category", "category"), ("order_date_year", _year())], None, [F.col("category"), _profit_desc(), F.col("order_date_year")]
     )
 
 
 def sales_by_subcategory_year(star: Star) -> DataFrame:
+    """Core measures per category, sub-category and order year."""
     grain = [("category", "category"), ("sub_category", "sub_category"), ("order_date_year", _year())]
     return sales_breakdown(
         star, "products", grain, None, [F.col("category"), F.col("sub_category"), _profit_desc(), F.col("order_date_year")]
@@ -215,6 +224,7 @@ def sales_by_subcategory_year(star: Star) -> DataFrame:
 
 
 def sales_by_product_year(star: Star) -> DataFrame:
+    """Core measures per product name and order year."""
     grain = [("category", "category"), ("sub_category", "sub_category"), ("product_name", "product_name"), ("order_date_year", _year())]
     order = [F.col("category"), F.col("sub_category"), F.col("product_name"), _profit_desc(), F.col("order_date_year")]
     return sales_breakdown(star, "products", grain, None, order)
@@ -302,6 +312,7 @@ def kpi_report(star: Star) -> DataFrame:
 
 # ------------------------------------------------------------------ exploration
 def gold_table_profile(star: Star) -> DataFrame:
+    """Each gold table with its row count."""
     tables = [("dim_customers", star.dim_customers), ("dim_products", star.dim_products), ("fact_orders", star.fact_orders)]
     parts = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in tables]
     return reduce(DataFrame.unionByName, parts)
@@ -324,16 +335,19 @@ def gold_column_profile(star: Star) -> DataFrame:
 
 
 def distinct_geography(star: Star) -> DataFrame:
+    """Distinct (country, city, postal code) of the customers; NULL is a value of its own."""
     return star.dim_customers.select("country", "city", "postal_code").distinct()
 
 
 def distinct_product_hierarchy(star: Star) -> DataFrame:
+    """Distinct (category, sub-category, product name), sorted; namesakes give one row."""
     return star.dim_products.select("category", "sub_category", "product_name").distinct().orderBy(
         "category", "sub_category", "product_name"
     )
 
 
 def order_date_range(star: Star) -> DataFrame:
+    """First and last order date and the number of calendar years between them."""
     return star.fact_orders.agg(F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")).select(
         "first_order_date", "last_order_date", (F.year("last_order_date") - F.year("first_order_date")).alias("order_date_scope_yr")
     )
@@ -483,6 +497,7 @@ def rank_categories_by_coverage(star: Star) -> DataFrame:
 
 
 def top_subcategories_by_coverage(star: Star) -> DataFrame:
+    """Top three sub-categories per category by the rounded share of products sold."""
     cov = _coverage(star, ["category", "sub_category"])
     ranked = dense_ranked(cov, "percent_products_ordered", "rank_percent_products_ordered", ["category"])
     return ranked.where(F.col("rank_percent_products_ordered") <= 3).select(
@@ -629,21 +644,25 @@ def _top_unique(groups: DataFrame, measure: str, rank_col: str, tiebreak: list[s
 
 
 def top_products_by_profit(star: Star) -> DataFrame:
+    """The ten most profitable product names (unique ranks, ties by name)."""
     g = _product_groups(star, {"total_profit": _sum("profit")})
     return _top_unique(g, "total_profit", "rank_profit", ["product_name"], 10, ["product_name"])
 
 
 def top_products_by_sales(star: Star) -> DataFrame:
+    """The ten product names with the highest gross sales (unique ranks)."""
     g = _product_groups(star, {"total_gross_sales": _sum("gross_sales")})
     return _top_unique(g, "total_gross_sales", "rank_sales", ["product_name"], 10, ["product_name"])
 
 
 def top_customers_by_profit(star: Star) -> DataFrame:
+    """The ten most profitable customers (unique ranks, ties by customer key)."""
     g = _customer_groups(star, {"total_profit": _sum("profit")})
     return _top_unique(g, "total_profit", "rank_profit", ["customer_key"], 10, ["first_name", "last_name"])
 
 
 def top_customers_by_sales(star: Star) -> DataFrame:
+    """The ten customers with the highest gross sales (unique ranks)."""
     g = _customer_groups(star, {"total_gross_sales": _sum("gross_sales")})
     return _top_unique(g, "total_gross_sales", "rank_sales", ["customer_key"], 10, ["first_name", "last_name"])
 
