@@ -15,4 +15,4 @@ so Catalyst and adaptive query execution plan the work.
 
 __all__ = ["__version__"]
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

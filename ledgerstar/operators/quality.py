@@ -149,3 +149,57 @@ def dq_report(delta: DataFrame, table: str) -> DataFrame:
         F.coalesce(F.col("rows_failed"), F.lit(0)).cast("long").alias("rows_failed"),
         F.when(F.coalesce(F.col("rows_failed"), F.lit(0)) > 0, "FAILED").otherwise("PASSED").alias("dq_status"),
     )
+
+
+def _row_predicates(table: str) -> dict[str, Column]:
+    """Per-row form of the checks that test one row at a time."""
+    if table == "customers":
+        return {
+            "PK_NULL": F.col("customer_id").isNull(),
+            "INVALID_COUNTRY": _not_in("country", VALID_COUNTRIES),
+            "INVALID_SCORE": F.col("score").isNull() | (F.col("score") < 0),
+        }
+    if table == "products":
+        return {"PK_NULL": F.col("product_id").isNull(), "INVALID_CATEGORY": _not_in("category", VALID_CATEGORIES)}
+    g, q, p = F.col("gross_sales"), F.col("quantity"), F.col("unit_price")
+    return {
+        "ORDER_ID_NULL": F.col("order_id").isNull(),
+        "CUSTOMER_ID_NULL": F.col("customer_id").isNull(),
+        "PRODUCT_ID_NULL": F.col("product_id").isNull(),
+        "INVALID_GROSS_SALES": g.isNull() | (g <= 0) | F.coalesce(g != q * p, F.lit(False)),
+        "INVALID_QUANTITY": q.isNull() | (q <= 0) | F.coalesce((p != 0) & (q * p != g), F.lit(False)),
+        "INVALID_UNIT_PRICE": p.isNull() | (p <= 0) | F.coalesce((q != 0) & (p * q != g), F.lit(False)),
+        "INVALID_PROFIT": F.coalesce(F.col("profit") >= F.col("net_sales"), F.lit(False)),
+    }
+
+
+DUPLICATE_CHECKS = {
+    "customers": ("PK_DUPLICATE", ["customer_id"]),
+    "products": ("PK_DUPLICATE", ["product_id"]),
+    "orders": ("UNQ_ORDER_ID_PRODUCT_ID", ["order_id", "product_id"]),
+}
+
+
+def failing_checks(delta: DataFrame, table: str, columns: list[str], repeated_in_source: DataFrame | None = None) -> DataFrame:
+    """Each delta row with the names of the checks it fails (``failed_checks``) and its
+    values as JSON text (``row_values``).
+
+    Copies of a key are counted with an aggregate joined back on the key (adaptive
+    execution splits a hot key); ``repeated_in_source`` (ids repeated anywhere in the
+    delivery) adds ``REPEATED_IN_DELIVERY``."""
+    dup_name, keys = DUPLICATE_CHECKS[table]
+    copies = delta.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+    cond = [delta[k].eqNullSafe(copies[k]) for k in keys]
+    joined = delta.join(copies, cond, "left").select(delta["*"], "_copies")
+    single = len(keys) == 1
+    dup = (F.col(keys[0]).isNotNull() if single else F.lit(True)) & (F.col("_copies") > 1)
+    flags = [F.when(pred, F.lit(name)) for name, pred in _row_predicates(table).items()]
+    flags.append(F.when(dup, F.lit(dup_name)))
+    if repeated_in_source is not None:
+        key = keys[0]
+        repeated = repeated_in_source.select(key, F.lit(True).alias("_repeated"))
+        joined = joined.join(repeated, key, "left")
+        flags.append(F.when(F.coalesce(F.col("_repeated"), F.lit(False)), F.lit("REPEATED_IN_DELIVERY")))
+    failed = F.filter(F.array(*flags), lambda x: x.isNotNull())
+    values = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return joined.select(values.alias("row_values"), failed.alias("failed_checks"))

@@ -23,6 +23,7 @@ from ledgerstar.plans.ingest import ingest_feed
 from ledgerstar.plans.refresh import data_quality_report as _dq_report
 from ledgerstar.plans.refresh import load_audit_summary as _audit_summary
 from ledgerstar.plans.refresh import refresh_warehouse as _refresh
+from ledgerstar.plans.refresh import rejected_rows as _rejected_rows
 from ledgerstar.plans.refresh import rerun_delivery, step_report
 from ledgerstar.plans.star import Star, read_star
 from ledgerstar.plans.store import Warehouse, shared_root
@@ -180,6 +181,11 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dq_report(warehouse(spark, tables_dir))
 
 
+def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of every rejected silver delivery with the checks each row fails."""
+    return _rejected_rows(warehouse(spark, tables_dir))
+
+
 def warehouse_rerun_noop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the last delivery again after the refresh; its nine step rows."""
     wh = warehouse(spark, tables_dir)

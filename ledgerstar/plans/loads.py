@@ -28,7 +28,7 @@ from ledgerstar.operators.incremental import (
     upsert_by_key,
 )
 from ledgerstar.operators.keys import number_in_order
-from ledgerstar.operators.quality import SUITES, count_if, dq_counts, dq_gate, dq_report_rows
+from ledgerstar.operators.quality import SUITES, count_if, dq_counts, dq_gate, dq_report_rows, failing_checks
 from ledgerstar.operators.star import DIM_ATTRIBUTES, dimension_changes, resolve_fact_keys, violation_counts
 from ledgerstar.plans.store import Warehouse
 from ledgerstar.schemas import RAW_COLUMNS, SILVER_ORDERS, GOLD_SCHEMAS
@@ -66,6 +66,16 @@ class StepContext:
         self.wh.append_log("data_quality", rows)
 
 
+def quarantine_location(wh: Warehouse, step_run_id: str) -> str:
+    """Where the rows of a rejected delta are kept, by step attempt."""
+    return wh.root + "/_quarantine/" + step_run_id
+
+
+def quarantine(ctx: StepContext, rows: DataFrame, table: str) -> None:
+    """Keep the rows of a rejected delta with the checks each fails, for inspection."""
+    ctx.wh.write(rows, quarantine_location(ctx.wh, ctx.step_run_id))
+
+
 @contextmanager
 def persisted(df: DataFrame):
     """``df`` kept (memory, spilling to disk) for the passes of one step, then released.
@@ -153,6 +163,8 @@ def load_silver_upsert(kind: str):
         if counts["_repeats"]:
             failed.append(f"{counts['_repeats']} repeated {id_col} in the delivery")
         if failed:
+            repeated = flagged.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1")
+            quarantine(ctx, failing_checks(flagged.where(in_delta), kind, attrs, repeated), kind)
             return Outcome("FAILED", n, to_load, 0, 0, message="rejected by critical checks: " + ", ".join(failed))
         incoming = flagged.where(in_delta).select(
             *attrs,
@@ -207,6 +219,8 @@ def _append_new_lines(ctx: StepContext, flagged: DataFrame) -> Outcome:
     ctx.log_quality(report)
     failed = dq_gate(report)
     if failed:
+        columns = [c for c in SILVER_ORDERS.fieldNames() if c not in ("dwh_row_hash", "dwh_create_date")]
+        quarantine(ctx, failing_checks(flagged.where(in_delta), "orders", columns), "orders")
         return Outcome("FAILED", n, to_load, 0, 0, message="rejected by critical checks: " + ", ".join(failed))
     rows = flagged.where(in_delta).select(
         *[ctx.run_time_lit().alias(c) if c == "dwh_create_date" else F.col(c) for c in SILVER_ORDERS.fieldNames()]

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from ledgerstar.plans import loads
 from ledgerstar.plans.store import TERMINAL, Warehouse, now
@@ -342,6 +343,27 @@ def load_audit_summary(wh: Warehouse, run_key: str = "refresh") -> DataFrame:
     )
 
 
+def rejected_rows(wh: Warehouse, run_key: str = "refresh") -> DataFrame:
+    """The staged rows of every rejected silver load of ``run_key``: delivery, table,
+    the row's values as JSON and the checks it fails."""
+    from functools import reduce
+
+    from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+    schema = StructType([StructField("row_values", StringType()), StructField("failed_checks", ArrayType(StringType()))])
+    parts = [
+        wh.spark.read.schema(schema)
+        .parquet(loads.quarantine_location(wh, r["step_run_id"]))
+        .select(F.lit(r["delivery"]).alias("delivery"), F.lit(r["ingest_table"]).alias("dq_table_name"), "row_values", "failed_checks")
+        for r in wh.committed_steps()
+        if r["run_key"] == run_key and r["ingest_layer"] == "silver" and r["step_status"] == "FAILED" and r["rows_to_load"]
+    ]
+    if not parts:
+        empty = StructType([StructField("delivery", IntegerType()), StructField("dq_table_name", StringType()), *schema.fields])
+        return wh.spark.createDataFrame([], empty)
+    return reduce(DataFrame.unionByName, parts).orderBy("delivery", "dq_table_name", "row_values")
+
+
 def data_quality_report(wh: Warehouse, run_key: str = "refresh") -> DataFrame:
     """Check results of every committed silver step of ``run_key``; the rows of an
     attempt that was interrupted before it committed are left out."""

@@ -94,3 +94,24 @@ def test_data_quality_rows(built):
     for k, m in want.items():
         assert (got[k]["rows_checked"], got[k]["rows_failed"]) == (m["rows_checked"], m["rows_failed"]), k
         assert got[k]["dq_status"] == ("FAILED" if m["rows_failed"] else "PASSED")
+
+
+def test_rejected_rows_match_the_checks(built):
+    from collections import Counter
+
+    from ledgerstar.plans.refresh import rejected_rows
+
+    wh, model = built
+    rows = rejected_rows(wh).collect()
+    failed_steps = {
+        (r["delivery"], r["ingest_table"]): r["rows_to_load"]
+        for r in wh.committed_steps()
+        if r["run_key"] == "refresh" and r["ingest_layer"] == "silver" and r["step_status"] == "FAILED"
+    }
+    per_step = Counter((r["delivery"], r["dq_table_name"]) for r in rows)
+    assert dict(per_step) == failed_steps
+    flagged = Counter((r["delivery"], r["dq_table_name"], c) for r in rows for c in r["failed_checks"])
+    for m in model.dq:
+        key = (m["delivery"], m["dq_table_name"])
+        if key in failed_steps and m["dq_check_name"] not in ("PK_DUPLICATE", "UNQ_ORDER_ID_PRODUCT_ID"):
+            assert flagged[(*key, m["dq_check_name"])] == m["rows_failed"], m
