@@ -46,19 +46,30 @@ def created_or_kept(created: Column, run_time: Column) -> Column:
 
 # Largest key set broadcast to restrict a big table (about 100 MB of keys).
 BROADCAST_KEY_ROWS = 4_000_000
+# Smallest big table worth restricting: below it, shuffling the table costs less than
+# the extra job that collects and broadcasts the keys.
+RESTRICT_MIN_ROWS = 5_000_000
 
 
 def restrict_to_keys(
-    big: DataFrame, small: DataFrame, keys: Sequence[str], small_rows: int, limit: int | None = None
+    big: DataFrame,
+    small: DataFrame,
+    keys: Sequence[str],
+    small_rows: int,
+    big_rows: int,
+    limit: int | None = None,
 ) -> DataFrame:
     """Rows of ``big`` whose ``keys`` occur in ``small``, when ``small`` is known to be
     small.
 
-    ``small_rows`` is an exact row count taken from the load log (no scan), so the
-    broadcast has a proven size bound: the big table is then scanned once and probed,
-    never shuffled. Above the bound ``big`` is returned unchanged and the join that
-    follows shuffles both sides. Joins of ``small`` against the result give the same
-    rows as against ``big``, since no other key can match."""
+    ``small_rows`` and ``big_rows`` are exact row counts taken from the load log (no
+    scan), so the broadcast has a proven size bound: the big table is then scanned
+    once and probed, never shuffled. When the keys exceed the bound, or the big table
+    is small or not much larger than the keys, ``big`` is returned unchanged and the
+    join that follows shuffles both sides. Joins of ``small`` against the result give
+    the same rows as against ``big``, since no other key can match."""
     if small_rows > (BROADCAST_KEY_ROWS if limit is None else limit):
         return big
+    if big_rows < max(RESTRICT_MIN_ROWS, 8 * small_rows):
+        return big
     return big.join(F.broadcast(small.select(*keys).where(F.col(keys[0]).isNotNull())), list(keys), "left_semi")

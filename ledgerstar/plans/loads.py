@@ -133,7 +133,7 @@ def load_silver_upsert(kind: str):
         silver = wh.read(f"silver.{kind}")
         delivered = wh.table_rows(f"bronze.{kind}")
         # Every source row, flagged when its (id, fingerprint) matches no silver row.
-        matching = restrict_to_keys(silver, source, [id_col], delivered)
+        matching = restrict_to_keys(silver, source, [id_col], delivered, wh.table_rows(f"silver.{kind}"))
         flagged = flag_changes_by_key(source, matching, id_col, carry=["dwh_create_date"])
         with persisted(flagged) as flagged:
             return merge(ctx, silver, flagged)
@@ -199,7 +199,7 @@ def load_order_lines(ctx: StepContext, lines: DataFrame) -> Outcome:
     wh = ctx.wh
     keys = ["order_id", "product_id", "dwh_row_hash"]
     delivered = wh.table_rows("bronze.orders") if ctx.delivered is None else ctx.delivered
-    loaded = restrict_to_keys(wh.read("silver.orders").select(*keys), lines, keys, delivered)
+    loaded = restrict_to_keys(wh.read("silver.orders").select(*keys), lines, keys, delivered, wh.table_rows("silver.orders"))
     flagged = flag_unmatched(lines, loaded, keys)
     with persisted(flagged) as flagged:
         return _append_new_lines(ctx, flagged)
@@ -316,11 +316,17 @@ def load_fact_orders(ctx: StepContext) -> Outcome:
     candidates = wh.read("silver.orders", [p for p, _ in segments])
     # Dimensions and facts are cut to the candidates' keys first when the candidates
     # are few (their count comes from the log), so neither is shuffled.
-    customers = restrict_to_keys(wh.read("gold.dim_customers"), candidates, ["customer_id"], pending)
-    products = restrict_to_keys(wh.read("gold.dim_products"), candidates, ["product_id"], pending)
+    customers = restrict_to_keys(
+        wh.read("gold.dim_customers"), candidates, ["customer_id"], pending, wh.table_rows("gold.dim_customers")
+    )
+    products = restrict_to_keys(
+        wh.read("gold.dim_products"), candidates, ["product_id"], pending, wh.table_rows("gold.dim_products")
+    )
     resolved = resolve_fact_keys(candidates, customers, products)
     pair = ["order_id", "product_key"]
-    existing = restrict_to_keys(wh.read("gold.fact_orders").select(*pair), resolved, pair, pending)
+    existing = restrict_to_keys(
+        wh.read("gold.fact_orders").select(*pair), resolved, pair, pending, wh.table_rows("gold.fact_orders")
+    )
     location = wh.new_location("gold.fact_orders")
     wh.write(resolved.join(existing, pair, "left_anti"), location)
     stats, broken = violation_counts(wh.read("gold.fact_orders", [location]), "fact_orders")

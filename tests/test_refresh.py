@@ -132,16 +132,17 @@ def test_resume_equals_one_run(spark, raw, refreshed):
             assert resumed[t] == full[t], t
 
 
-def test_same_tables_without_key_broadcasts(spark, raw, refreshed, monkeypatch):
+def test_same_tables_with_key_broadcasts(spark, raw, refreshed, monkeypatch):
     from ledgerstar.operators import incremental
 
-    monkeypatch.setattr(incremental, "BROADCAST_KEY_ROWS", 0)
+    # Restrict every big table, however small, to exercise the broadcast path.
+    monkeypatch.setattr(incremental, "RESTRICT_MIN_ROWS", 0)
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     refresh_warehouse(spark, raw, wh)
-    shuffled, broadcast = _snapshot(wh), _snapshot(refreshed[0])
-    for t in broadcast:
+    restricted, plain = _snapshot(wh), _snapshot(refreshed[0])
+    for t in plain:
         cut = (lambda rows: sorted(r[:-1] for r in rows)) if t.startswith("silver") else sorted
-        assert cut(shuffled[t]) == cut(broadcast[t]), t
+        assert cut(restricted[t]) == cut(plain[t]), t
 
 
 def test_orphan_order_blocks_the_fact_load(spark):
