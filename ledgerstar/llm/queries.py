@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.llm import decontamination, quality_rules, sharding, source_mix, token_counts, token_store
+from ledgerstar.llm import decontamination, near_duplicates, quality_rules, sharding, source_mix, token_counts, token_store
 from ledgerstar.llm.storage import Workspace, table
 from ledgerstar.plans.store import shared_root
 
@@ -65,6 +65,11 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near copies, and which document of each is kept."""
+    return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"), Workspace(spark, "near-duplicates"))
+
+
 def source_mix_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix with weighted sources takes from each document."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "source", source_mix.word_count(F.col("text")).alias("size"))
