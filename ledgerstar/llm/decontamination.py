@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 WINDOW_WORDS = 10
 # Item words of one automaton: about 300 MB in each worker at the most.
@@ -189,53 +190,77 @@ def find_benchmark_text(
 ) -> DataFrame:
     """What each document shares with the test items (``item_id``, ``text``).
 
-    Returns one row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_words``,
+    Returns the rows of ``docs`` (``doc_id``, ``text`` and any others) with ``n_words``,
     ``n_hit`` (words inside any occurrence of ``window`` consecutive item words, or of a
     shorter item as a whole), ``item_ids``, and ``clean_text``, the text without those
     words, which is null when they make up more than ``max_share`` of it. Null texts have no
-    words and stay null; without items nothing is hit."""
+    words and stay null; without items nothing is hit. Columns named like a result column
+    are replaced."""
     spark = docs.sparkSession
     items = items.where(F.col("text").isNotNull()).select(F.col("item_id").cast("string"), "text")
     blocked = _blocks(items, block_words)
     numbers = [r[0] for r in blocked.select("_block").distinct().orderBy("_block").collect()]
-    current = docs.select("doc_id", F.col("text").alias("clean_text"))
-    current = current.withColumns({"n_words": F.lit(None).cast("long"), "n_hit": F.lit(0).cast("long"), "item_ids": F.array().cast("array<string>"), "spans": F.array().cast("array<bigint>")})
-    schema = "doc_id long, clean_text string, n_words long, n_hit long, item_ids array<string>, spans array<bigint>"
+    current = docs.drop(*RESULT_COLUMNS).withColumns(
+        {"n_words": F.lit(0).cast("long"), "n_hit": F.lit(0).cast("long")}
+        | {c: F.array().cast(f"array<{kind}>") for c, kind in (("item_ids", "string"), ("_spans", "bigint"))}
+    )
     for number in numbers or [None]:
         rows = [] if number is None else blocked.where(F.col("_block") == number).select("item_id", "text").collect()
         automaton = spark.sparkContext.broadcast(Automaton.of(((i, t.encode()) for i, t in rows), window))
-        current = current.mapInArrow(_matcher(automaton, number in (None, numbers[-1] if numbers else None), max_share), schema)
-    return current.drop("spans")
+        current = current.mapInArrow(_matcher(automaton), current.schema)
+    schema = StructType([f for f in current.schema.fields if f.name != "_spans"] + [StructField("clean_text", StringType())])
+    return current.mapInArrow(_cutter(max_share), schema)
 
 
-def _matcher(automaton, last: bool, max_share: float):
-    """One pass of all documents through one automaton. Spans add up over the passes and are
-    cut out in the last."""
+RESULT_COLUMNS = ("n_words", "n_hit", "item_ids", "_spans", "clean_text")
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
+
+
+def _replaced(part: pa.RecordBatch, values: dict[str, list]) -> pa.RecordBatch:
+    columns = {c: part[c] for c in part.schema.names} | {c: pa.array(v, part.schema.field(c).type) for c, v in values.items()}
+    return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+
+def _matcher(automaton):
+    """One pass of all documents through one automaton; spans and items add up over passes."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a = automaton.value
-        for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(at, SLICE_ROWS)
-                texts, counts, hits, ids, marks = [], [], [], [], []
-                raw = part["clean_text"].cast(pa.binary()).to_pylist()
-                for text, known, seen in zip(raw, part["item_ids"].to_pylist(), part["spans"].to_pylist(), strict=True):
-                    words = words_of(text or b"")
-                    spans, found = a.matches(words)
-                    spans = _merged(spans, seen)
-                    counts.append(len(words))
-                    hits.append(sum(e - b for b, e in spans))
-                    ids.append(sorted({*known, *found}))
-                    marks.append([x for span in spans for x in span])
-                    texts.append(_remove(text, len(words), spans, max_share) if last and text is not None else text)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(hits, pa.int64()), pa.array(ids, pa.list_(pa.string())), pa.array(marks, pa.list_(pa.int64()))],
-                    names=["doc_id", "clean_text", "n_words", "n_hit", "item_ids", "spans"],
-                )
+        for part in _slices(batches):
+            counts, hits, ids, marks = [], [], [], []
+            raw = part["text"].cast(pa.binary()).to_pylist()
+            for text, known, seen in zip(raw, part["item_ids"].to_pylist(), part["_spans"].to_pylist(), strict=True):
+                words = words_of(text or b"")
+                spans, found = automaton.value.matches(words)
+                spans = _merged(spans, seen)
+                counts.append(len(words))
+                hits.append(sum(e - b for b, e in spans))
+                ids.append(sorted({*known, *found}))
+                marks.append([x for span in spans for x in span])
+            yield _replaced(part, {"n_words": counts, "n_hit": hits, "item_ids": ids, "_spans": marks})
 
     return match
 
 
+def _cutter(max_share: float):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            texts = part["text"].cast(pa.binary()).to_pylist()
+            for i, spans in enumerate(part["_spans"].to_pylist()):
+                if spans:
+                    pairs = list(zip(spans[::2], spans[1::2], strict=True))
+                    texts[i] = _remove(texts[i], part["n_words"][i].as_py(), pairs, max_share)
+            kept = [c for c in part.schema.names if c != "_spans"]
+            clean = pa.array(texts, pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), clean], names=[*kept, "clean_text"])
+
+    return cut
+
+
 def _merged(spans: list[tuple[int, int]], flat: list[int]) -> list[tuple[int, int]]:
     if not flat:
         return spans

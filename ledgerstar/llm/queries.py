@@ -13,13 +13,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.llm import decontamination, near_duplicates, quality_rules, sharding, source_mix, token_counts, token_store
+from ledgerstar.llm import decontamination, line_quality, near_duplicates, quality_rules, sharding, source_mix, surrogates, token_counts, token_store
 from ledgerstar.llm.storage import Workspace, table
 from ledgerstar.plans.store import shared_root
 
 TOKEN_LIMIT = 1024
 SHARDS = 24
 END_OF_DOCUMENT = 1
+QUALITY_LIMIT = 0.3
+# A fifth of all documents, by a checksum of their ids, never teaches a model.
+HELD_OUT = "crc32(cast(cast(doc_id as string) as binary)) % 5 = 0"
 
 
 def tokenizer_file(name: str) -> str:
@@ -28,7 +31,8 @@ def tokenizer_file(name: str) -> str:
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document inside passages of the benchmark, and the items they are from."""
-    found = decontamination.find_benchmark_text(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark_text(docs, table(spark, tables_dir, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",
@@ -77,6 +81,27 @@ def source_mix_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_mix.mix_sources(docs).select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
+def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data and secrets replaced by surrogates."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    key = os.environ.get("SURROGATE_KEY", "set SURROGATE_KEY to a secret of your own")
+    return surrogates.replace_entities(docs, key, Workspace(spark, "surrogates"))
+
+
+def train_line_quality(spark: SparkSession, tables_dir: str) -> line_quality.LineField:
+    """The line model, fitted on the labels outside the held-out fifth."""
+    labels = table(spark, tables_dir, "labels").select("doc_id", "quality").where(f"not ({HELD_OUT})")
+    return line_quality.train(table(spark, tables_dir, "documents"), labels)
+
+
+def line_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document from the good and bad lines in it."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = line_quality.score_documents(docs, train_line_quality(spark, tables_dir))
+    good = (F.col("score") >= QUALITY_LIMIT).cast("int")
+    return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", good.alias("predicted"))
+
+
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document's token ids to a token store and read its index and sums back."""
     store = Workspace(spark, "token-store").path("documents")
