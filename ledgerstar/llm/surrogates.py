@@ -17,7 +17,7 @@ from ledgerstar.llm.storage import Workspace
 # Entity types and their patterns; where two match at a place, the first wins.
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|sk-[0-9A-Za-z]{20,})(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?:(?=[a-f]*[0-9])[0-9a-f]{32,128}|AKIA(?=[A-Z]*[0-9])[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|sk-[0-9A-Za-z]{20,})(?![0-9A-Za-z])",
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "phone": r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])",
@@ -25,12 +25,24 @@ PATTERNS = {
     "man": r"(?<=\b(?:Mr|Sr)\. |\b(?:Herr|Monsieur|Se\x{f1}or|\x{413}\x{43e}\x{441}\x{43f}\x{43e}\x{434}\x{438}\x{43d}) )\p{Lu}\p{L}+",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# Every entity holds one of these or follows one of the titles; few texts hold any, and a look
+# for them is far cheaper than all patterns.
+TRACES = "[0-9@_]|sk-"
+TITLES = ("Mrs.", "Ms.", "Mme.", "Sra.", "Dra.", "Mr.", "Sr.", "Frau", "Madame", "Señor", "Herr", "Monsieur", "Госпо")
 # Digits before the last ten of a phone number are its country code, which is kept.
 PHONE_DIGITS = 10
 LATIN, CYRILLIC = "bdfgklmnprstvz", "бдфгклмнпрствз"
 LATIN_VOWELS, CYRILLIC_VOWELS = "aeiou", "аеиоу"
 
 
+def _has_entity(text: Column) -> Column:
+    """Whether any pattern matches; false for null."""
+    maybe = text.rlike(TRACES)
+    for title in TITLES:
+        maybe = maybe | text.contains(title)
+    return F.coalesce(maybe & text.rlike(ANY), F.lit(False))
+
+
 def _kind(entity: Column) -> Column:
     found = F.when(entity.contains("@"), "email").when(entity.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"), "address")
     found = found.when(entity.rlike("^[0-9]{4}([ -]?[0-9]{4}){3}$"), "card").when(entity.rlike(r"^[+(0-9][0-9 ().+-]+$"), "phone")
@@ -124,7 +136,8 @@ def replace_entities(docs: DataFrame, key: str, work: Workspace) -> DataFrame:
     docs = docs.drop("n_replaced")
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     women = F.regexp_extract_all("text", F.lit(PATTERNS["woman"]), F.lit(0))
-    mentions = docs.select("doc_id", found.alias("_all"), "text").where(F.size("_all") > 0).withColumn("_women", women)
+    has = _has_entity(F.col("text"))
+    mentions = docs.where(has).select("doc_id", found.alias("_all"), women.alias("_women"))
     mentions = mentions.select("doc_id", "_women", F.posexplode("_all").alias("place", "entity"))
     kind = _kind(F.col("entity"))
     gender = F.when(F.array_contains("_women", F.col("entity")), "woman").otherwise("man")
@@ -136,7 +149,6 @@ def replace_entities(docs: DataFrame, key: str, work: Workspace) -> DataFrame:
         "doc_id", F.struct("place", _formatted(F.col("entity"), F.col("kind"), F.col("surrogate")).alias("new")).alias("m")
     )
     written = written.groupBy("doc_id").agg(F.array_sort(F.collect_list("m")).alias("_new"))
-    has = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
     pieces = F.split("text", ANY)
     text = F.array_join(F.transform(pieces, lambda p, i: F.concat(p, F.coalesce(F.get("_new", i)["new"], F.lit("")))), "")
     changed = docs.where(has).join(written, "doc_id").withColumns({"text": text, "n_replaced": F.size("_new").cast("long")})
