@@ -87,7 +87,13 @@ def _shared(rows: DataFrame, *keys: str) -> DataFrame:
 def components(edges: DataFrame, work: Workspace) -> DataFrame:
     """Connected components of ``edges`` (``doc_id``, ``hub``): each ``doc_id`` with ``label``,
     the smallest id it reaches. Labels spread to neighbours and are then replaced by the
-    label of their own node, which halves the distance left in every round."""
+    label of their own node, which halves the distance left in every round.
+
+    A document may have as many hubs as it has tables or tasks. First all its hubs are tied to
+    the smallest, which connects the same documents with about one edge each."""
+    hubs = edges.groupBy("doc_id").agg(F.min("hub").alias("least"), F.collect_set("hub").alias("hubs"))
+    ties = F.explode(F.array_append("hubs", F.col("doc_id"))).alias("doc_id")
+    edges = hubs.select(ties, F.col("least").alias("hub"))
     both = edges.union(edges.select("hub", "doc_id")).where("doc_id <> hub").distinct()
     both = work.pin(both, "edges")
     labels = work.pin(both.groupBy("doc_id").agg(F.least("doc_id", F.min("hub")).alias("label")), "labels")

@@ -16,8 +16,8 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 
-# Pieces a worker remembers before it starts afresh; bounds its memory to about 300 MB.
-MAX_PIECES = 1_500_000
+# Pieces a worker remembers before it starts afresh; bounds its memory to about 80 MB.
+MAX_PIECES = 400_000
 
 
 def read_tokenizer(path: str) -> str:
