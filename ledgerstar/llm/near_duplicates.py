@@ -186,7 +186,8 @@ def near_duplicates(docs: DataFrame, work: Workspace, percent: int = 85) -> Data
     placed = placed.select("doc_id", "label", "block", partner).select(
         "doc_id", F.xxhash64("label", F.least("block", "other"), F.greatest("block", "other")).alias("task")
     )
-    texts = docs.join(placed, "doc_id").repartition("task").sortWithinPartitions("task", "doc_id")
+    # Merged at every size: a plan that suits few candidates would not suit many.
+    texts = docs.join(placed.hint("merge"), "doc_id").repartition("task").sortWithinPartitions("task", "doc_id")
     links = work.pin(texts.select("task", "doc_id", "text").mapInArrow(_confirmer(percent), "doc_id long, hub long"), "links")
     found = components(links, work)
 
