@@ -3,9 +3,9 @@
 returns a DataFrame.
 
 Reports need the gold star schema "after the last delivery". The warehouse for a
-given input folder lives under the session's shared checkpoint folder and is built
-once: a refresh resumes from its load log, so a finished warehouse is reused as it
-is and an interrupted one is completed first.
+given input folder lives under the session's shared checkpoint folder. Every job first
+refreshes it from its load log: finished deliveries are reused, new ones are loaded and an
+interrupted refresh is completed.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerstar import __version__
 from ledgerstar.operators import cleanse
 from ledgerstar.operators.star import constraint_audit
 from ledgerstar.plans import reports
 from ledgerstar.plans.ingest import ingest_feed
+from ledgerstar.plans.late_orders import late_order_lines
 from ledgerstar.plans.refresh import data_quality_report as _dq_report
 from ledgerstar.plans.refresh import load_audit_summary as _audit_summary
 from ledgerstar.plans.refresh import refresh_warehouse as _refresh
@@ -29,7 +31,8 @@ from ledgerstar.plans.star import Star, read_star
 from ledgerstar.plans.store import Warehouse, shared_root
 from ledgerstar.sources.raw import deliveries_of, read_raw_table, read_raw_tables
 
-_BUILT: dict[str, Warehouse] = {}
+# Open warehouses by folder; each holds its load log, of which this process is the only writer.
+_OPEN: dict[str, Warehouse] = {}
 
 
 def warehouse_root(spark: SparkSession, tables_dir: str, purpose: str = "main") -> str:
@@ -39,13 +42,13 @@ def warehouse_root(spark: SparkSession, tables_dir: str, purpose: str = "main")
 
 
 def warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """The refreshed warehouse of ``tables_dir`` (built, resumed or reused)."""
+    """The warehouse of ``tables_dir`` with every delivery that has arrived. Deliveries that
+    the load log has as finished are not run again."""
     root = warehouse_root(spark, tables_dir)
-    if root not in _BUILT:
-        wh = Warehouse(spark, root)
-        _refresh(spark, read_raw_tables(spark, tables_dir), wh)
-        _BUILT[root] = wh
-    return _BUILT[root]
+    if root not in _OPEN or _OPEN[root].spark is not spark:
+        _OPEN[root] = Warehouse(spark, root)
+    _refresh(spark, read_raw_tables(spark, tables_dir), _OPEN[root])
+    return _OPEN[root]
 
 
 def star(spark: SparkSession, tables_dir: str) -> Star:
@@ -76,6 +79,7 @@ sales_by_product = _on_star(reports.sales_by_product)
 sales_by_year = _on_star(reports.sales_by_year)
 sales_by_month = _on_star(reports.sales_by_month)
 sales_by_quarter = _on_star(reports.sales_by_quarter)
+sales_by_country_quarter = _on_star(reports.sales_by_country_quarter)
 sales_by_category_year = _on_star(reports.sales_by_category_year)
 sales_by_subcategory_year = _on_star(reports.sales_by_subcategory_year)
 sales_by_product_year = _on_star(reports.sales_by_product_year)
@@ -142,7 +146,11 @@ def parse_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repair_order_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed order lines with repaired gross sales and unit price, and net sales."""
-    repaired = cleanse.repair_order_amounts(cleanse.parse_orders(read_raw_table(spark, tables_dir, "orders")))
+    parsed = cleanse.parse_orders(read_raw_table(spark, tables_dir, "orders"))
+    # Always true, but it reads every parsed value, so that an unreadable one fails the job
+    # although its column is not returned.
+    parsed = parsed.where(F.xxhash64(*parsed.columns).cast("string") != "")
+    repaired = cleanse.repair_order_amounts(parsed)
     return repaired.select(
         "order_id", "customer_id", "product_id", "quantity", "delivery", "gross_sales", "unit_price", "net_sales"
     )
@@ -216,4 +224,4 @@ def deliveries(spark: SparkSession, tables_dir: str) -> list[int]:
 
 __all__ = [
     n for n, v in list(globals().items()) if callable(v) and not n.startswith("_") and getattr(v, "__module__", None) == __name__
-]
+] + ["late_order_lines"]

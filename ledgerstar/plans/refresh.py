@@ -16,6 +16,8 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -80,13 +82,25 @@ class Interrupted(Exception):
     """The refresh stopped before finishing (a step budget ran out)."""
 
 
-def is_interruption(exc: BaseException) -> bool:
-    """Errors that stop the run rather than fail the data: a cancelled Spark job, a
-    stopped session or an interrupt. They are never logged as a failed step."""
-    if isinstance(exc, (KeyboardInterrupt, SystemExit)):
+# SQL state classes of errors in the data: invalid values, and errors raised by a check.
+DATA_ERROR_STATES = ("22", "P0001")
+
+
+def is_data_error(exc: BaseException) -> bool:
+    """Whether the data caused ``exc``: Spark names an SQL state for a value that cannot be
+    read or a check that raised an error. Anything else (a full disk, lost executors, a
+    cancelled job) stops the run, and the step counts as not run."""
+    cause, seen = getattr(exc, "_origin", None) or getattr(exc, "java_exception", None), 0
+    if isinstance(exc, PySparkException) and str(exc.getSqlState() or "").startswith(DATA_ERROR_STATES):
         return True
-    text = f"{type(exc).__name__} {exc}".lower()
-    return any(s in text for s in ("cancelled", "canceled", "sparkcontext was shut down", "has been shutdown", "stopped sparkcontext"))
+    while cause is not None and seen < 50:
+        try:
+            if str(cause.getSqlState() or "").startswith(DATA_ERROR_STATES):
+                return True
+        except Py4JError:  # not an error of Spark's own
+            pass
+        cause, seen = cause.getCause(), seen + 1
+    return False
 
 
 def _seconds(start, end) -> int:
@@ -186,9 +200,9 @@ def _run_step(wh: Warehouse, raw, step: Step, run_key: str, delivery: int, job:
     try:
         outcome = step.run(ctx)
     except Exception as exc:  # a data error fails this step only
-        if is_interruption(exc):
+        if not is_data_error(exc):
             raise
-        outcome = loads.Outcome("FAILED", message=str(exc)[:4000])
+        outcome = loads.Outcome("FAILED", message=str(exc))
         outcome.error_class = type(exc).__name__
     if outcome.status == "FAILED":
         wh.append_log(
@@ -304,9 +318,10 @@ def refresh_warehouse(
 
 
 def rerun_delivery(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse, delivery: int) -> DataFrame:
-    """Run one delivery again, after the refresh, as its own job; returns its nine
-    step rows. On an up-to-date warehouse every silver and gold step is a no-op."""
-    run_key = f"rerun-{delivery}"
+    """Run one delivery again, after the refresh, as a new job; returns its nine step rows.
+    On an up-to-date warehouse every silver and gold step is a no-op."""
+    earlier = {j["run_key"] for j in wh.log("job_run") if j["run_key"].startswith(f"rerun-{delivery}-")}
+    run_key = f"rerun-{delivery}-{len(earlier) + 1}"
     run_deliveries(wh, raw, [delivery], run_key)
     return step_report(wh, run_key)
 

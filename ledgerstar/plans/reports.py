@@ -208,6 +208,12 @@ def sales_by_quarter(star: Star) -> DataFrame:
     )
 
 
+def sales_by_country_quarter(star: Star) -> DataFrame:
+    """Core and reach measures per customer country, order year and calendar quarter."""
+    grain = [("country", "country"), ("order_date_year", _year()), ("order_date_quarter", F.quarter("order_date"))]
+    return sales_breakdown(star, "customers", grain, "reach", [F.col(name) for name, _ in grain])
+
+
 def sales_by_category_year(star: Star) -> DataFrame:
     """Core measures per product category and order year."""
     return sales_breakdown(

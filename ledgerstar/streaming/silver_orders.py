@@ -1,10 +1,11 @@
 """The silver orders load as a stream of arriving order lines.
 
-Raw order files land in a folder; each micro-batch is applied with the same rules
-as the batch load (delta by fingerprint, data-quality checks, rejection on a
-critical failure, append). Progress is kept twice: Spark's checkpoint records which
-files were consumed, and the warehouse's load log records which deliveries were
-applied. A batch replayed after a restart therefore finds its deliveries already
+A delivery's raw order files land in a folder of their own, however many they are; once
+they are complete, a marker announces the folder. The stream reads the markers, one delivery
+per micro-batch, and applies the whole folder with the same rules as the batch load (delta
+by fingerprint, data-quality checks, rejection on a critical failure, append). Progress is
+kept twice: Spark's checkpoint records which markers were consumed, and the warehouse's load
+log records which deliveries were applied. A batch replayed after a restart therefore finds its deliveries already
 committed and changes nothing, so no delivery is lost or applied twice.
 """
 
@@ -13,10 +14,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerstar.plans import loads
-from ledgerstar.plans.refresh import _record
+from ledgerstar.plans.refresh import _record, is_data_error
 from ledgerstar.plans.store import Warehouse, now
 from ledgerstar.sources.raw import raw_schema
 
@@ -38,11 +38,9 @@ def apply_delivery(wh: Warehouse, rows: DataFrame, delivery: int, job_run_id: in
     try:
         outcome = loads.load_order_lines(ctx, lines)
     except Exception as exc:
-        from ledgerstar.plans.refresh import is_interruption
-
-        if is_interruption(exc):
+        if not is_data_error(exc):
             raise
-        outcome = loads.Outcome("FAILED", message=str(exc)[:4000])
+        outcome = loads.Outcome("FAILED", message=str(exc))
     if outcome.status == "FAILED":
         wh.append_log(
             "step_error",
@@ -72,26 +70,26 @@ def apply_delivery(wh: Warehouse, rows: DataFrame, delivery: int, job_run_id: in
     return _record(wh, base, outcome, started)
 
 
-def start_silver_orders_stream(
-    spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint_dir: str, files_per_batch: int = 1
-):
-    """Start the stream over raw order files landing in ``landing_dir`` (Parquet, raw
-    order columns plus ``delivery``) and process everything available, then stop.
+MARKER = "delivery int, folder string"
+
+
+def announce_delivery(spark: SparkSession, markers_dir: str, delivery: int, folder: str) -> None:
+    """Tell the stream that the order files of ``delivery`` in ``folder`` are complete."""
+    spark.createDataFrame([(delivery, folder)], MARKER).coalesce(1).write.mode("append").parquet(markers_dir)
+
+
+def start_silver_orders_stream(spark: SparkSession, markers_dir: str, wh: Warehouse, checkpoint_dir: str):
+    """Apply every delivery announced in ``markers_dir`` and not yet applied, then stop.
     Returns the finished :class:`StreamingQuery`."""
-    source = (
-        spark.readStream.schema(raw_schema("orders"))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    markers = spark.readStream.schema(MARKER).option("maxFilesPerTrigger", 1).parquet(markers_dir)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # A batch normally holds one delivery; several are applied in ascending order.
-        numbers = sorted(r[0] for r in batch.select("delivery").distinct().collect() if r[0] is not None)
-        for d in numbers:
-            apply_delivery(wh, batch.where(F.col("delivery") == d), d, batch_id)
+        for marker in batch.orderBy("delivery").collect():
+            rows = spark.read.schema(raw_schema("orders")).parquet(marker["folder"])
+            apply_delivery(wh, rows, marker["delivery"], batch_id)
 
     query = (
-        source.writeStream.foreachBatch(apply_batch)
+        markers.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

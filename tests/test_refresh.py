@@ -159,3 +159,53 @@ def test_orphan_order_blocks_the_fact_load(spark):
     assert wh.read("gold.fact_orders").count() == 0
     errors = wh.log("step_error")
     assert errors and "product_key" in errors[0]["err_message"]
+
+
+def test_unreadable_value_fails_one_step_only(spark):
+    # Made-up line whose shipping date is no date.
+    orders = [(100, 10, 1, "3/1/2021", "Cancelled", "20,00", 2, "0", "1,00", "10,00", 1), ORDERS[4]]
+    raw = {
+        "customers": spark.createDataFrame(CUSTOMERS[:2], raw_schema("customers")),
+        "products": spark.createDataFrame(PRODUCTS[:2], raw_schema("products")),
+        "orders": spark.createDataFrame(orders, raw_schema("orders")),
+    }
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    steps = {(r["delivery"], r["step_name"]): r["step_status"] for r in refresh_warehouse(spark, raw, wh).collect()}
+    assert "FAILED" in steps.values() and steps[(1, "load_silver_orders")] in ("FAILED", "SKIPPED")
+    assert steps[(2, "load_silver_orders")] == "SUCCESSFUL"
+
+
+def test_broken_write_is_tried_again(spark, raw, monkeypatch):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+    def full_disk(self, df, location):
+        raise OSError("No space left on device")
+
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "write", full_disk)
+        with pytest.raises(OSError, match="No space"):
+            refresh_warehouse(spark, raw, wh, deliveries=[1])
+    steps = refresh_warehouse(spark, raw, wh, deliveries=[1]).collect()
+    assert len(steps) == 9 and {r["step_status"] for r in steps} == {"SUCCESSFUL"}
+
+
+def test_each_rerun_is_a_job_of_its_own(spark, raw, refreshed):
+    wh, _ = refreshed
+    assert len(rerun_delivery(spark, raw, wh, 4).collect()) == 9
+    assert len(rerun_delivery(spark, raw, wh, 4).collect()) == 9
+    runs = {j["run_key"] for j in wh.log("job_run") if j["run_key"].startswith("rerun-4-")}
+    assert len(runs) >= 2
+
+
+def test_a_delivery_that_arrives_later_is_loaded(spark, scratch):
+    from ledgerstar.plans import jobs
+
+    def land(deliveries, mode):
+        for name, kind, rows in (("customers_raw", "customers", CUSTOMERS), ("products_raw", "products", PRODUCTS), ("orders_raw", "orders", ORDERS)):
+            found = [r for r in rows if r[-1] in deliveries]
+            spark.createDataFrame(found, raw_schema(kind)).write.mode(mode).parquet(f"{scratch}/{name}.parquet")
+
+    land({1}, "errorifexists")
+    assert jobs.load_silver_orders(spark, scratch).count() == 3
+    land({2}, "append")
+    assert jobs.load_silver_orders(spark, scratch).count() == 5
