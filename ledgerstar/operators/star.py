@@ -163,10 +163,11 @@ def foreign_key_violations(fact: DataFrame, dims: dict[str, DataFrame]) -> list[
     for i, (table, col, ctype, parent) in enumerate(CONSTRAINTS):
         if ctype != "FOREIGN_KEY":
             continue
-        keys = fact.select(col).where(F.col(col).isNotNull())
+        # One row per key before the join, so a hot key costs no more than another.
+        keys = fact.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
         orphans = keys.join(dims[parent].select(col), col, "left_anti")
         out.append(
-            orphans.agg(F.count(F.lit(1)).cast("long").alias("rows_violating")).select(
+            orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows_violating")).select(
                 F.lit(table).alias("table_name"),
                 F.lit(col).alias("column_name"),
                 F.lit(ctype).alias("constraint_type"),

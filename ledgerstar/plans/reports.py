@@ -586,24 +586,17 @@ def category_rank_matrix(star: Star) -> DataFrame:
     return m.select("category", *[r for _, r in ranks])
 
 
-# Largest number of top rows broadcast when counting their profit ranks.
-BROADCAST_TOP_ROWS = 1_000_000
-
-
 def _rank_gap_dense(star: Star, grain: list[str], within: list[str], keep: int) -> DataFrame:
     """Rows ranked ``keep`` or better by sales within their group, with their dense
     profit rank over the whole group.
 
     The sales rank is a filtered window (Spark limits each partition before the final
     window). The profit rank of a kept row is 1 + the number of distinct profits in
-    its group above its own (a NULL profit comes after every value): the kept rows,
-    broadcast when their counted number is within a bound, are matched against the
-    distinct (group, profit) values, so no task holds a whole group."""
+    its group above its own (a NULL profit comes after every value): the kept rows are
+    matched against the distinct (group, profit) values."""
     groups = summarize(star, "products", grain, {"total_gross_sales": _sum("gross_sales"), "total_profit": _sum("profit")})
     top = dense_ranked(groups, "total_gross_sales", "rank_sales", within).where(F.col("rank_sales") <= keep)
     levels = top.select(*within, F.col("total_profit").alias("_level")).distinct()
-    if levels.count() <= BROADCAST_TOP_ROWS:
-        levels = F.broadcast(levels)
     values = groups.where(F.col("total_profit").isNotNull()).select(*[F.col(c).alias(f"_v_{c}") for c in within], "total_profit").distinct()
     same_group = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_v_{c}")) for c in within])
     above = F.col("_level").isNull() | (F.col("total_profit") > F.col("_level"))
@@ -687,49 +680,27 @@ top_customers_by_orders = _top_customers_dense("total_orders", 3)
 top_customers_by_quantity = _top_customers_dense("total_quantity", 5)
 
 
-def _position_among(groups: DataFrame, measure: str, tiebreak: str, rows: list, value_of, key_of) -> Column:
-    """For each of a few selected rows, one aggregate counting the groups ordered
-    before it by (measure desc, NULL last; tie-break asc, NULL first)."""
-    m, t = F.col(measure), F.col(tiebreak)
-    counts = []
-    for i, row in enumerate(rows):
-        v, k = value_of(row), key_of(row)
-        if v is None:
-            ahead = m.isNotNull()
-            same = m.isNull()
-        else:
-            ahead = m > F.lit(v)
-            same = m == F.lit(v)
-        if k is None:
-            earlier = F.lit(False)
-        else:
-            earlier = t.isNull() | (t < F.lit(k))
-        counts.append(F.count_if(F.coalesce(ahead | (same & earlier), F.lit(False))).alias(f"_before_{i}"))
-    return counts
-
-
 def _top_rank_gap(groups: DataFrame, tiebreak: str, output: list[str], top: int) -> DataFrame:
     """Top ``top`` groups by sales with their profit position among all groups.
 
     The sales ranking is a filtered row number (a per-partition top-k before the final
-    single-partition window). The profit position of those few rows is counted in one
-    aggregate over all groups, so no window ever holds every group."""
+    single-partition window). The profit position of those few rows is the number of groups
+    before them (profit descending, NULL last; tie-break ascending, NULL first), counted
+    where the groups lie, so no window ever holds every group."""
     best = unique_ranked(groups, "total_gross_sales", "rank_sales", [tiebreak]).where(F.col("rank_sales") <= top)
-    rows = best.collect()  # at most `top` rows: row numbers are unique
-    spark = groups.sparkSession
-    schema = best.select(*output, "total_gross_sales", "total_profit", "rank_sales").schema
-    if not rows:
-        empty = spark.createDataFrame([], schema)
-        return empty.select("*", F.lit(None).cast("int").alias("rank_profit"), F.lit(None).cast("int").alias("rank_diff"))
-    counts = groups.agg(*_position_among(groups, "total_profit", tiebreak, rows, lambda r: r["total_profit"], lambda r: r[tiebreak])).collect()[0]
-    data = []
-    for i, r in enumerate(rows):
-        rank_profit = counts[f"_before_{i}"] + 1
-        data.append((*[r[c] for c in output], r["total_gross_sales"], r["total_profit"], r["rank_sales"], rank_profit, abs(r["rank_sales"] - rank_profit)))
-    from pyspark.sql.types import IntegerType, StructField, StructType
-
-    full = StructType([*schema.fields, StructField("rank_profit", IntegerType()), StructField("rank_diff", IntegerType())])
-    return spark.createDataFrame(data, full).orderBy("rank_sales")
+    few = F.broadcast(best.select("rank_sales", F.col("total_profit").alias("_profit"), F.col(tiebreak).alias("_tie")))
+    profit, tie = F.col("total_profit"), F.col(tiebreak)
+    higher = (profit > F.col("_profit")) | (profit.isNotNull() & F.col("_profit").isNull())
+    earlier = (tie < F.col("_tie")) | (tie.isNull() & F.col("_tie").isNotNull())
+    before = groups.select("total_profit", tiebreak).join(few, higher | (profit.eqNullSafe(F.col("_profit")) & earlier))
+    before = before.groupBy("rank_sales").agg(F.count(F.lit(1)).alias("_before"))
+    rank_profit = (F.coalesce("_before", F.lit(0)) + 1).cast("int")
+    return (
+        best.join(before, "rank_sales", "left")
+        .select(*output, "total_gross_sales", "total_profit", "rank_sales", rank_profit.alias("rank_profit"))
+        .withColumn("rank_diff", F.abs(F.col("rank_sales") - F.col("rank_profit")))
+        .orderBy("rank_sales")
+    )
 
 
 def top_products_rank_gap(star: Star) -> DataFrame:

@@ -5,6 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from ledgerstar.operators.star import constraint_audit
 from ledgerstar.plans import reports
 from ledgerstar.plans.star import Star
 from ledgerstar.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS
@@ -74,3 +75,36 @@ def test_kpis_on_the_small_star(star):
     assert k["Total Gross Sales"] == 30.0 and k["Total Orders"] == 4.0 and k["Avg Days to Ship"] == 0.0
     assert k["Highest Shipping Days"] == 2.0 and k["Lowest Shipping Days"] == -2.0
     assert k["Products Not Ordered (%)"] == 25.0 and k["Total Customers Ordered"] == 2.0
+
+
+def test_column_profile_counts_nulls(star):
+    nulls = {(r["table_name"], r["column_name"]): r["null_count"] for r in reports.gold_column_profile(star).collect()}
+    assert len(nulls) == len(DIM_CUSTOMERS.fields) + len(DIM_PRODUCTS.fields) + len(FACT_ORDERS.fields)
+    found = {column: n for (table, column), n in nulls.items() if n}
+    assert found == {"postal_code": 1, "city": 1, "country": 1, "score": 1}
+
+
+def test_constraint_audit_counts_every_kind(spark, star):
+    """Two equal keys, a missing and an over-long name, and fact keys without a member."""
+    bad = [(101, 9, None, "Roe", 1, "Rome", "Italy", 1), (105, 8, "x" * 51, "Poe", 1, "Rome", "Italy", 1)]
+    customers = star.dim_customers.union(spark.createDataFrame(bad, DIM_CUSTOMERS))
+    day = dt.date(2021, 1, 1)
+    lost = [_fact(5, 999, 101, day, day, "1.00"), _fact(6, 999, 998, day, day, "1.00")]
+    facts = star.fact_orders.union(spark.createDataFrame(lost, FACT_ORDERS))
+    rows = constraint_audit(customers, star.dim_products, facts).collect()
+    counts = {(r["table_name"], r["column_name"], r["constraint_type"]): r["rows_violating"] for r in rows}
+    assert counts["dim_customers", "first_name", "NOT_NULL"] == counts["dim_customers", "first_name", "MAX_LENGTH"] == 1
+    assert counts["dim_customers", "customer_key", "UNIQUE"] > 0
+    assert counts["fact_orders", "customer_key", "FOREIGN_KEY"] == 2
+    assert counts["fact_orders", "product_key", "FOREIGN_KEY"] == 1
+    assert not any(n for (table, _, _), n in counts.items() if table == "dim_products")
+
+
+@pytest.mark.parametrize("name", ["top_products_rank_gap", "top_customers_rank_gap", "subcategory_rank_gap", "best_product_rank_gap"])
+def test_rank_gaps_start_no_job_until_read(spark, star, name):
+    sc = spark.sparkContext
+    sc.setJobGroup(f"build-{name}", name)
+    report = getattr(reports, name)(star)
+    assert not sc.statusTracker().getJobIdsForGroup(f"build-{name}")
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert all(r["rank_diff"] == abs(r["rank_sales"] - r["rank_profit"]) for r in report.collect())
