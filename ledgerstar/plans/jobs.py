@@ -11,6 +11,7 @@ interrupted refresh is completed.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,9 @@ from ledgerstar.plans.refresh import data_quality_report as _dq_report
 from ledgerstar.plans.refresh import load_audit_summary as _audit_summary
 from ledgerstar.plans.refresh import refresh_warehouse as _refresh
 from ledgerstar.plans.refresh import rejected_rows as _rejected_rows
+from ledgerstar.plans.refresh import refresh_layers as _refresh_layers
 from ledgerstar.plans.refresh import rerun_delivery, step_report
+from ledgerstar.plans.refresh import rerun_failed_deliveries as _rerun_failed
 from ledgerstar.plans.star import Star, read_star
 from ledgerstar.plans.store import Warehouse, shared_root
 from ledgerstar.sources.raw import deliveries_of, read_raw_table, read_raw_tables
@@ -201,6 +204,21 @@ def warehouse_rerun_noop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rerun_delivery(spark, raw, wh, deliveries_of(raw)[-1])
 
 
+def refresh_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh a warehouse of its own with bronze, silver and gold as separate jobs."""
+    wh = Warehouse(spark, warehouse_root(spark, tables_dir, "layers"))
+    return _refresh_layers(wh, read_raw_tables(spark, tables_dir))
+
+
+def rerun_failed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the deliveries with a failed step again, twice. An old delivery changes the tables,
+    so this happens in a new warehouse, not in the one that the reports read."""
+    wh = Warehouse(spark, warehouse_root(spark, tables_dir, f"reruns-{uuid.uuid4().hex[:12]}"))
+    raw = read_raw_tables(spark, tables_dir)
+    _refresh(spark, raw, wh)
+    return _rerun_failed(wh, raw, rounds=2)
+
+
 # ------------------------------------------------------------------- ingestion
 def _ingest(feed: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ completed and gives the same tables as one uninterrupted run.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -62,6 +62,8 @@ STEPS: list[Step] = [
     ),
 ]
 
+LAYERS = ("bronze", "silver", "gold")
+
 STEP_COLUMNS = [
     "delivery",
     "step_name",
@@ -107,7 +109,7 @@ def _seconds(start, end) -> int:
     return int((end - start).total_seconds())
 
 
-def _open_job(wh: Warehouse, run_key: str, delivery: int) -> dict | None:
+def _open_job(wh: Warehouse, run_key: str, delivery: int, layers: Sequence[str]) -> dict | None:
     """The open job record of (run_key, delivery), created when missing; None when
     that job already finished."""
     jobs = [j for j in wh.log("job_run") if j["run_key"] == run_key and j["delivery"] == delivery]
@@ -121,7 +123,7 @@ def _open_job(wh: Warehouse, run_key: str, delivery: int) -> dict | None:
         "run_key": run_key,
         "delivery": delivery,
         "job_name": JOB_NAME,
-        "job_scope": "bronze, silver and gold",
+        "job_scope": ", ".join(layers),
         "start_time": now(),
         "job_status": "RUNNING",
     }
@@ -246,8 +248,9 @@ def run_deliveries(
     deliveries: list[int],
     run_key: str = "refresh",
     max_steps: int | None = None,
+    layers: Sequence[str] = LAYERS,
 ) -> bool:
-    """Run (or resume) the nine loads of each delivery in order under ``run_key``.
+    """Run (or resume) the loads of ``layers`` of each delivery in order under ``run_key``.
 
     The loads of a delivery run in dependency waves (bronze, silver, dimensions, fact);
     the loads within a wave are independent Spark jobs submitted concurrently.
@@ -255,7 +258,7 @@ def run_deliveries(
     and a later call resumes it. Returns True when every delivery has finished."""
     executed = 0
     for delivery in deliveries:
-        job = _open_job(wh, run_key, delivery)
+        job = _open_job(wh, run_key, delivery, layers)
         if job is None:
             continue
         done = {
@@ -263,7 +266,8 @@ def run_deliveries(
         }
         not_updated: set[str] = {s.writes for s in STEPS if s.name in done and done[s.name]["step_status"] in ("FAILED", "SKIPPED")}
         for wave in _waves():
-            todo = [s for s in wave if s.name not in done]
+            left = [s for s in wave if s.layer in layers and s.name not in done]
+            todo = left
             if max_steps is not None:
                 todo = todo[: max(0, max_steps - executed)]
             executed += len(todo)
@@ -277,7 +281,7 @@ def run_deliveries(
             for rec in records:
                 if rec["step_status"] in ("FAILED", "SKIPPED"):
                     not_updated.add(f"{rec['ingest_layer']}.{rec['ingest_table']}")
-            if len(todo) < len([s for s in wave if s.name not in done]):
+            if len(todo) < len(left):
                 return False
         statuses = [
             r["step_status"] for r in wh.committed_steps() if r["run_key"] == run_key and r["delivery"] == delivery
@@ -293,11 +297,12 @@ def run_deliveries(
     return True
 
 
-def step_report(wh: Warehouse, run_key: str = "refresh") -> DataFrame:
-    """The step rows of ``run_key`` as logged, one per delivery and step."""
+def step_report(wh: Warehouse, *run_keys: str) -> DataFrame:
+    """The logged step rows of ``run_keys`` (the refresh if none is given), one per delivery
+    and step."""
     order = {s.name: i for i, s in enumerate(STEPS)}
     ordinal = F.create_map(*[x for name, i in order.items() for x in (F.lit(name), F.lit(i))])
-    log = wh.log_frame("step_run").where((F.col("run_key") == run_key) & F.col("step_status").isin(*TERMINAL))
+    log = wh.log_frame("step_run").where(F.col("run_key").isin(*(run_keys or ("refresh",))) & F.col("step_status").isin(*TERMINAL))
     return log.orderBy("delivery", ordinal[F.col("step_name")]).select(*STEP_COLUMNS)
 
 
@@ -326,6 +331,35 @@ def rerun_delivery(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse
     return step_report(wh, run_key)
 
 
+def refresh_layer(wh: Warehouse, raw: dict[str, DataFrame], layer: str, delivery: int) -> None:
+    """Run the three loads of one layer for a delivery as a job of its own, on the tables as
+    they stand. A failure in another layer's job holds none of its steps back."""
+    if layer not in LAYERS:
+        raise ValueError(f"no layer {layer!r}; there are {', '.join(LAYERS)}")
+    run_deliveries(wh, raw, [delivery], f"refresh-{layer}", layers=(layer,))
+
+
+def refresh_layers(wh: Warehouse, raw: dict[str, DataFrame]) -> DataFrame:
+    """Refresh every delivery in order, layer by layer; one row per delivery and step."""
+    for delivery in deliveries_of(raw):
+        for layer in LAYERS:
+            refresh_layer(wh, raw, layer, delivery)
+    return step_report(wh, *(f"refresh-{layer}" for layer in LAYERS)).drop("step_name")
+
+
+def rerun_failed_deliveries(wh: Warehouse, raw: dict[str, DataFrame], rounds: int = 1) -> DataFrame:
+    """Run each delivery that had a failed step in the refresh again, ``rounds`` times, each
+    time with all nine steps and as a new job. Returns the steps of each round; none if
+    nothing had failed."""
+    failed = sorted({r["delivery"] for r in wh.committed_steps() if r["run_key"] == "refresh" and r["step_status"] == "FAILED"})
+    steps = step_report(wh).where(F.lit(False)).select(F.lit(0).alias("round"), "*")
+    for turn in range(1, rounds + 1):
+        for delivery in failed:
+            again = rerun_delivery(wh.spark, raw, wh, delivery)
+            steps = steps.union(again.select(F.lit(turn).alias("round"), "*"))
+    return steps.drop("step_name")
+
+
 def load_audit_summary(wh: Warehouse, run_key: str = "refresh") -> DataFrame:
     """One row per job run (delivery): its status, step outcomes and row totals."""
     steps = wh.log_frame("step_run").where((F.col("run_key") == run_key) & F.col("step_status").isin(*TERMINAL))

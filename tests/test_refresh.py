@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from ledgerstar.plans.refresh import Interrupted, refresh_warehouse, rerun_delivery
+from ledgerstar.plans.refresh import Interrupted, load_audit_summary, refresh_layers, refresh_warehouse, rerun_delivery, rerun_failed_deliveries
 from ledgerstar.plans.store import Warehouse
 from ledgerstar.sources.raw import raw_schema
 
@@ -209,3 +209,40 @@ def test_a_delivery_that_arrives_later_is_loaded(spark, scratch):
     assert jobs.load_silver_orders(spark, scratch).count() == 3
     land({2}, "append")
     assert jobs.load_silver_orders(spark, scratch).count() == 5
+
+
+def test_audit_summary_counts_failed_and_skipped_steps(refreshed):
+    wh, steps = refreshed
+    rows = {r["delivery"]: r.asDict() for r in load_audit_summary(wh).collect()}
+    assert {d: r["job_status"] for d, r in rows.items()} == {1: "SUCCESSFUL", 2: "SUCCESSFUL", 3: "FAILED", 4: "SUCCESSFUL"}
+    assert (rows[3]["steps_failed"], rows[3]["steps_skipped"]) == (1, 2)
+    for d, row in rows.items():
+        assert sum(row[f"steps_{s}"] for s in ("successful", "no_operation", "failed", "skipped")) == 9
+        assert row["rows_loaded"] == sum(s["rows_loaded"] or 0 for (of, _), s in steps.items() if of == d)
+
+
+def test_layers_as_separate_jobs(spark, raw, refreshed, scratch):
+    """Without failures both ways agree; a failed silver job holds no gold step back."""
+    whole, steps = refreshed
+    wh = Warehouse(spark, scratch)
+    got = {(r["delivery"], r["ingest_layer"], r["ingest_table"]): r.asDict() for r in refresh_layers(wh, raw).collect()}
+    assert len(got) == 36
+    for step in steps.values():
+        layered = got[step["delivery"], step["ingest_layer"], step["ingest_table"]]
+        if step["delivery"] < 3:
+            assert layered == {k: v for k, v in step.items() if k != "step_name"}
+    assert got[3, "silver", "customers"]["step_status"] == "FAILED"
+    assert {s["step_status"] for (d, layer, _), s in got.items() if (d, layer) == (3, "gold")}.isdisjoint({"SKIPPED"})
+    jobs = {(j["delivery"], j["job_scope"]): j["job_status"] for j in wh.log("job_run") if j["job_status"] != "RUNNING"}
+    assert len(jobs) == 12 and jobs[3, "silver"] == "FAILED" and jobs[4, "gold"] == "SUCCESSFUL"
+
+
+def test_failed_deliveries_run_again_as_new_jobs(raw, refreshed):
+    wh, _ = refreshed
+    before = _snapshot(wh)
+    rows = rerun_failed_deliveries(wh, raw, rounds=2).collect()
+    assert {(r["round"], r["delivery"]) for r in rows} == {(1, 3), (2, 3)} and len(rows) == 18
+    status = {(r["round"], r["ingest_layer"], r["ingest_table"]): r["step_status"] for r in rows}
+    assert status[1, "silver", "customers"] == status[2, "silver", "customers"] == "FAILED"
+    assert status[2, "gold", "fact_orders"] == "SKIPPED"
+    assert _snapshot(wh) == before
