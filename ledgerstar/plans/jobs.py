@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerstar import __version__
 from ledgerstar.operators import cleanse
 from ledgerstar.operators.star import constraint_audit
-from ledgerstar.plans import reports
+from ledgerstar.plans import analyses, corrections, reports
 from ledgerstar.plans.ingest import ingest_feed
 from ledgerstar.plans.late_orders import late_order_lines
 from ledgerstar.plans.refresh import data_quality_report as _dq_report
@@ -122,6 +122,28 @@ top_subcategories_by_coverage = _on_star(reports.top_subcategories_by_coverage)
 top_subcategories_by_sales = _on_star(reports.top_subcategories_by_sales)
 top_subcategories_by_profit = _on_star(reports.top_subcategories_by_profit)
 subcategory_rank_gap = _on_star(reports.subcategory_rank_gap)
+sales_trend = _on_star(analyses.sales_trend)
+customer_retention = _on_star(analyses.customer_retention)
+products_bought_together = _on_star(analyses.products_bought_together)
+
+
+def customer_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each customer bought, when and how often, and the share of the largest customers."""
+    wh = warehouse(spark, tables_dir)
+    return analyses.customer_performance(read_star(wh), wh.stage)
+
+
+def net_sales_after_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net sales per order month after refunds for returned and cancelled order lines."""
+    wh = warehouse(spark, tables_dir)
+    returns = spark.read.parquet(f"{tables_dir.rstrip('/')}/returns_raw.parquet")
+    return corrections.net_sales_after_returns(read_star(wh), returns, wh.stage)
+
+
+def restated_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines that a later delivery restated while the star holds the first version."""
+    wh = warehouse(spark, tables_dir)
+    return corrections.restated_order_lines(read_star(wh), read_raw_table(spark, tables_dir, "orders"), wh.stage)
 
 
 def gold_constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
