@@ -32,7 +32,7 @@ from ledgerstar.plans.refresh import rerun_delivery, step_report
 from ledgerstar.plans.refresh import rerun_failed_deliveries as _rerun_failed
 from ledgerstar.plans.star import Star, read_star
 from ledgerstar.plans.store import Warehouse, shared_root
-from ledgerstar.sources.raw import deliveries_of, read_raw_table, read_raw_tables
+from ledgerstar.sources.raw import deliveries_of, read_delivery_lines, read_raw_table, read_raw_tables
 
 # Open warehouses by folder; each holds its load log, of which this process is the only writer.
 _OPEN: dict[str, Warehouse] = {}
@@ -226,6 +226,14 @@ def warehouse_rerun_noop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rerun_delivery(spark, raw, wh, deliveries_of(raw)[-1])
 
 
+def load_delivery_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carry each delivery's extract files through bronze and silver to the star schema, in a
+    warehouse of their own; fact_orders after the last delivery."""
+    wh = Warehouse(spark, warehouse_root(spark, tables_dir, "files"))
+    _refresh(spark, read_delivery_lines(spark, tables_dir), wh)
+    return wh.read("gold.fact_orders")
+
+
 def refresh_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh a warehouse of its own with bronze, silver and gold as separate jobs."""
     wh = Warehouse(spark, warehouse_root(spark, tables_dir, "layers"))

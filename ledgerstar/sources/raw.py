@@ -26,6 +26,12 @@ def read_raw_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame
     return {kind: read_raw_table(spark, tables_dir, kind) for kind in RAW_TABLE_NAMES}
 
 
+def read_delivery_lines(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Text lines of every delivery's extract files, by feed, from ``delivery_lines.parquet``."""
+    lines = spark.read.parquet(f"{tables_dir.rstrip('/')}/delivery_lines.parquet")
+    return {kind: lines.where(F.col("feed") == kind) for kind in RAW_TABLE_NAMES}
+
+
 def deliveries_of(raw: dict[str, DataFrame]) -> list[int]:
     """Delivery numbers present in any raw table, ascending (a handful of values)."""
     numbers = None
