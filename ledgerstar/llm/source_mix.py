@@ -1,9 +1,9 @@
 """Mixing sources to target weights.
 
-Targets are apportioned in equal-token blocks by the Sainte-Laguë method: each source's
-target is divided by 1, 3, 5, ... and the highest quotients win a block each. A source then
-gives its quota of blocks from its documents in seeded order, starting over when it must
-repeat. Everything is DataFrame code: the apportionment works on one row per source, and
+Targets are apportioned in equal blocks by the Sainte-Laguë method: each source's target is
+divided by 1, 3, 5, ... and the highest quotients win a block each. A block is one token, so
+that a small source keeps its place in a mix of any size. A source then gives its quota of
+blocks from its documents in seeded order, starting over when it must repeat. Everything is DataFrame code: the apportionment works on one row per source, and
 positions in a source come from running sums over hash buckets, so that a source with a
 third of all rows is still spread over many tasks.
 """
@@ -20,8 +20,6 @@ SPACES = r"[\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_REPEATS = 2
-# Blocks of the whole mix, whatever its size: a quota is exact to half a block.
-BLOCKS = 20_000
 SEED = 17
 
 
@@ -53,27 +51,33 @@ def source_targets(
     return rows.withColumn("target", F.least("limit", common * F.col("weight"))).drop("limit", "level")
 
 
-def block_quotas(targets: DataFrame, blocks: int = BLOCKS, shards: int = 1) -> DataFrame:
+def block_quotas(targets: DataFrame, blocks: int | None = None, shards: int = 1) -> DataFrame:
     """Integer block quotas by highest quotients: ``source``, ``shard`` and ``quota``.
 
-    Blocks are dealt to the shards in the order they are won, so that every shard holds the
-    mix. At most about ``blocks`` quotients are ranked, whatever the size of the corpus."""
+    Without ``blocks`` there is one for each token of the targets. Blocks are dealt to the
+    shards in turn, so that every shard holds the mix. A source's share less what rounding can
+    move is certain; only the quotients beyond it are ranked, a few for each source."""
     everything = Window.partitionBy()
     total, n = F.sum("target").over(everything), F.count(F.lit(1)).over(everything)
-    # No source can win more than its share rounded up, but for the seats that rounding moves.
-    most = F.ceil(F.col("target") / total * (blocks + n / 2)) + 1
-    quotients = (
-        targets.withColumn("_most", most)
-        .where("target > 0")
-        .select("source", "target", F.explode(F.sequence(F.lit(0), F.col("_most").cast("int"))).alias("_won"))
-        .withColumn("_quotient", F.col("target") / (2 * F.col("_won") + 1))
-    )
+    seats = F.round(total).cast("long") if blocks is None else F.lit(blocks).cast("long")
+    rows = targets.where("target > 0").select("source", "target", (F.col("target") / total).alias("_share"), n.alias("_n"), seats.alias("_seats"))
+    # Rounding all shares moves at most half a block for each source.
+    least = F.floor(F.col("_share") * (F.col("_seats") - F.col("_n") / 2) - 0.5)
+    most = F.ceil(F.col("_share") * (F.col("_seats") + F.col("_n") / 2) + 0.5)
+    rows = rows.withColumn("_sure", F.greatest(F.lit(0), least)).withColumn("_open", F.col("_seats") - F.sum("_sure").over(everything))
+    quotients = rows.select("source", "target", "_sure", "_open", F.explode(F.sequence("_sure", most)).alias("_won"))
+    quotients = quotients.withColumn("_quotient", F.col("target") / (2 * F.col("_won") + 1))
     place = F.row_number().over(Window.orderBy(F.desc("_quotient"), F.col("source").isNull(), "source", "_won"))
-    won = quotients.withColumn("_place", place).where(F.col("_place") <= blocks)
-    return won.groupBy("source", (F.col("_place") % shards).alias("shard")).agg(F.count(F.lit(1)).alias("quota"))
+    won = (place <= F.col("_open")).cast("long")
+    quotas = quotients.withColumn("_last", won).groupBy("source").agg((F.min("_sure") + F.sum("_last")).alias("_quota"))
+    end = F.sum("_quota").over(Window.orderBy(F.col("source").isNull(), "source"))
+    dealt = quotas.withColumn("_end", end).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    past = F.col("_end") - 1 - F.col("shard")
+    quota = F.floor(past / shards) - F.floor((past - F.col("_quota")) / shards)
+    return dealt.select("source", "shard", quota.alias("quota")).where("quota > 0")
 
 
-def mix_sources(docs: DataFrame, seed: int = SEED, blocks: int = BLOCKS, **targets: object) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = SEED, **targets: object) -> DataFrame:
     """How much of each document the mix takes.
 
     ``docs`` has ``doc_id``, ``source``, ``size`` (tokens) and any other columns, all of
@@ -94,11 +98,10 @@ def mix_sources(docs: DataFrame, seed: int = SEED, blocks: int = BLOCKS, **targe
 
     totals = sums.groupBy("source").agg(F.sum("_held").alias("source_size"))
     aims = source_targets(totals, **targets)
-    quotas = block_quotas(aims, blocks).groupBy("source").agg(F.sum("quota").alias("_quota"))
+    quotas = block_quotas(aims).groupBy("source").agg(F.sum("quota").alias("_quota"))
     plan = aims.join(quotas, aims["source"].eqNullSafe(quotas["source"]), "left").drop(quotas["source"])
-    block = F.sum("target").over(Window.partitionBy()) / blocks
     limit = F.col("source_size") * targets.get("max_repeats", MAX_REPEATS)
-    plan = plan.withColumn("_take", F.least(F.round(F.coalesce("_quota", F.lit(0)) * block).cast("long"), limit))
+    plan = plan.withColumn("_take", F.least(F.coalesce("_quota", F.lit(0)), limit))
     plan = plan.select(F.col("source").alias("_s"), "source_size", "target", "_take")
     starts = starts.join(plan, F.col("source").eqNullSafe(F.col("_s"))).select(
         "_s", F.col("_bucket").alias("_b"), "_before", "source_size", "target", "_take"

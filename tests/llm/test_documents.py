@@ -178,6 +178,28 @@ def test_quotas_are_sainte_lague(spark):
     assert {r.source: r.quota for r in source_mix.block_quotas(df, 100).collect()} == dict(won)
 
 
+def test_quotas_of_more_sources_than_blocks(spark):
+    rng = random.Random(5)
+    targets = {f"s{i:02}": rng.choice([1.0, 40.0, 9000.0]) * rng.random() for i in range(60)}
+    df = spark.createDataFrame(list(targets.items()), "source string, target double")
+    for blocks in (7, 61, 3000):
+        quotients = sorted(((-t / (2 * k + 1), s) for s, t in targets.items() for k in range(blocks)))
+        won = collections.Counter(s for _, s in quotients[:blocks])
+        rows = source_mix.block_quotas(df, blocks, 4).collect()
+        found, shards = collections.Counter(), collections.Counter()
+        for r in rows:
+            found[r.source] += r.quota
+            shards[r.shard] += r.quota
+        assert found == won and max(shards.values()) - min(shards[k] for k in range(4)) <= 1
+
+
+def test_small_sources_stay_in_a_large_mix(spark):
+    rows = [(i, "large", 50_000_000) for i in range(100)] + [(1000 + i, f"small{i % 3}", 500 * (i % 3) + 7) for i in range(90)]
+    mixed = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"))
+    sums = mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert len(sums) == 4 and all(r.target > 0 and abs(r.taken - r.target) <= 2 for r in sums)
+
+
 def test_mix_meets_targets_and_draws_whole_words(docs, empty):
     sized = docs.withColumn("size", source_mix.word_count(F.col("text")))
     mixed = source_mix.mix_sources(sized)
