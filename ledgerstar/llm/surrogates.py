@@ -14,23 +14,46 @@ from pyspark.sql import functions as F
 
 from ledgerstar.llm.storage import Workspace
 
+# A name after a title: particles, initials and all capitalised words, also "O'Brien" and "Anne-Marie".
+_WORD = r"(?:(?:de|del|della|di|du|la|le|van|von|der|den|zu|y)[ \x{A0}]){0,3}(?:\p{Lu}\.[ \x{A0}]?)*\p{Lu}[\p{L}\p{M}]*"
+_NAME = rf"{_WORD}(?:[ \x{{A0}}'’-]{_WORD})*"
+
+
+def _after(titles: str) -> str:
+    """A name that follows one of the titles and a space or line break. The cheap look at the
+    character before comes first."""
+    return rf"(?<=[\s\x{{A0}}])(?=\p{{L}})(?<=(?<![\p{{L}}\p{{N}}])(?:{titles})[\s\x{{A0}}]){_NAME}"
+
+
+# Forms of phone numbers. Without a plus sign, only digits grouped as phone numbers count.
+_GAP = r"[ \x{A0}./()-]"
+PHONES = (
+    r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}",  # +1 (437) 555-0689
+    rf"\+[1-9](?:{_GAP}{{0,3}}[0-9]){{7,14}}",  # +49 (0)30 1234567
+    rf"00[1-9][0-9]{{0,2}}[ \x{{A0}}./-]\(?[0-9](?:{_GAP}{{0,3}}[0-9]){{5,12}}",  # 0033 6 12 34 56 78
+    r"0[1-9](?:[ \x{A0}.-]?[0-9]{2}){4}",  # 06 12 34 56 78
+    r"\(?0[1-9][0-9]{1,4}(?:\) ?| ?[/-] ?| )[0-9](?:[ -]?[0-9]){4,8}",  # 030 1234567
+    r"[6-9][0-9]{2}(?:[ \x{A0}-][0-9]{3}){2}",  # 612 345 678
+    r"[6-9][0-9]{2}(?:[ \x{A0}-][0-9]{2}){3}",  # 612 34 56 78
+    r"9[0-9][ \x{A0}-][0-9]{3}(?:[ \x{A0}-][0-9]{2}){2}",  # 91 234 56 78
+)
 # Entity types and their patterns; where two match at a place, the first wins.
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?<![0-9A-Za-z])(?:(?=[a-f]*[0-9])[0-9a-f]{32,128}|AKIA(?=[A-Z]*[0-9])[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|sk-[0-9A-Za-z]{20,})(?![0-9A-Za-z])",
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
-    "phone": r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])",
-    "woman": r"(?<=\b(?:Mrs|Ms|Mme|Sra|Dra)\. |\b(?:Frau|Madame|Se\x{f1}ora|\x{413}\x{43e}\x{441}\x{43f}\x{43e}\x{436}\x{430}) )\p{Lu}\p{L}+",
-    "man": r"(?<=\b(?:Mr|Sr)\. |\b(?:Herr|Monsieur|Se\x{f1}or|\x{413}\x{43e}\x{441}\x{43f}\x{43e}\x{434}\x{438}\x{43d}) )\p{Lu}\p{L}+",
+    "phone": rf"(?=[+(0-9])(?<![0-9])(?:{'|'.join(PHONES)})(?![0-9])",
+    "woman": _after(r"(?:Mrs|Ms|Mme|Sra|Dra)\.?|Frau|[Mm]adame|[Ss]e\x{f1}ora|[\x{413}\x{433}]\x{43e}\x{441}\x{43f}\x{43e}\x{436}\x{430}"),
+    "man": _after(r"(?:Mr|Sr)\.?|Herrn?|[Mm]onsieur|[Ss]e\x{f1}or|[\x{413}\x{433}]\x{43e}\x{441}\x{43f}\x{43e}\x{434}\x{438}\x{43d}"),
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # Every entity holds one of these or follows one of the titles; few texts hold any, and a look
 # for them is far cheaper than all patterns.
 TRACES = "[0-9@_]|sk-"
-TITLES = ("Mrs.", "Ms.", "Mme.", "Sra.", "Dra.", "Mr.", "Sr.", "Frau", "Madame", "Señor", "Herr", "Monsieur", "Госпо")
-# Digits before the last ten of a phone number are its country code, which is kept.
-PHONE_DIGITS = 10
+TITLES = ("Mr", "Ms", "Mme", "Sra", "Dra", "Sr", "Frau", "adame", "eñor", "Herr", "onsieur", "оспо")
+# What comes before the national number and is kept: the country code and the leading zero.
+DIALLED_FIRST = r"^(?:(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}))?0?"
 LATIN, CYRILLIC = "bdfgklmnprstvz", "бдфгклмнпрствз"
 LATIN_VOWELS, CYRILLIC_VOWELS = "aeiou", "аеиоу"
 
@@ -45,16 +68,17 @@ def _has_entity(text: Column) -> Column:
 
 def _kind(entity: Column) -> Column:
     found = F.when(entity.contains("@"), "email").when(entity.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"), "address")
-    found = found.when(entity.rlike("^[0-9]{4}([ -]?[0-9]{4}){3}$"), "card").when(entity.rlike(r"^[+(0-9][0-9 ().+-]+$"), "phone")
+    found = found.when(entity.rlike("^[0-9]{4}([ -]?[0-9]{4}){3}$"), "card").when(entity.rlike(r"^[+(0-9][0-9 \x{A0}()./+-]+$"), "phone")
     return found.when(entity.rlike(r"[0-9]"), "secret").when(entity.rlike("^[a-f]{32,}$|^sk-|^gh._|^AKIA"), "secret").otherwise("name")
 
 
 def _canonical(kind: Column, entity: Column) -> Column:
-    """What makes two mentions the same entity: digits without their format, emails in any case."""
+    """What makes two mentions the same entity: digits without their format, phone numbers
+    without their country code, emails in any case."""
     digits = F.regexp_replace(entity, "[^0-9]", "")
     return (
         F.when(kind == "email", F.lower(entity)).when(kind == "card", digits)
-        .when(kind == "phone", F.substring(digits, -PHONE_DIGITS, PHONE_DIGITS)).otherwise(entity)
+        .when(kind == "phone", F.regexp_replace(F.regexp_replace(entity, "[^0-9+]", ""), DIALLED_FIRST, "")).otherwise(entity)
     )
 
 
@@ -84,16 +108,34 @@ def _draw(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     mail = F.array_join(F.transform(F.split(F.regexp_replace(value, r"\.[A-Za-z]+$", ""), ""), letter), "")
     octets = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (number(i, 254) + 1).cast("string"))
 
-    def name(consonants: str, vowels: str) -> Column:
-        places = F.sequence(F.lit(1), F.greatest(F.lit(2), F.floor(F.length(value) / 2).cast("int")) + F.least(attempt, F.lit(6)))
-        body = F.array_join(F.transform(places, lambda i: F.concat(pick(i, consonants), pick(-i, vowels))), "")
+    def name(word: Column, consonants: str, vowels: str) -> Column:
+        """First drawn from the word alone, so that a surname mostly reads the same with and
+        without a first name; after a clash from the whole value too, which tells names apart."""
+        own = F.sha2(F.concat_ws("\x00", F.lit(key), kind, word, F.when(attempt > 0, seed)), 256)
+
+        def sound(i: Column, letters: str) -> Column:
+            return F.substring(F.lit(letters), F.pmod(F.xxhash64(own, i), F.lit(len(letters))).cast("int") + 1, F.lit(1))
+
+        places = F.sequence(F.lit(1), F.greatest(F.lit(2), F.floor(F.length(word) / 2).cast("int")) + F.least(attempt, F.lit(6)))
+        body = F.array_join(F.transform(places, lambda i: F.concat(sound(i, consonants), sound(-i, vowels))), "")
         # Names of women end in a, names of men in a consonant.
-        return F.initcap(F.concat(body, pick(F.lit(0), consonants), F.when(kind == "woman", vowels[0]).otherwise("")))
+        full = F.initcap(F.concat(body, sound(F.lit(0), consonants), F.when(kind == "woman", vowels[0]).otherwise("")))
+        # An initial stays one letter beside a longer word, which keeps names apart.
+        initial = (F.length(word) == 1) & value.rlike(r"\p{Lu}[\p{L}\p{M}]")
+        return F.when(initial, F.upper(sound(F.lit(0), consonants))).otherwise(full)
+
+    def named(part: Column) -> Column:
+        """A capitalised word with what is before it, which stays."""
+        word = F.regexp_extract(part, r"\p{Lu}[\p{L}\p{M}]*$", 0)
+        drawn = F.when(word.rlike(r"\p{IsCyrillic}"), name(word, CYRILLIC, CYRILLIC_VOWELS)).otherwise(name(word, LATIN, LATIN_VOWELS))
+        return F.concat(F.regexp_replace(part, r"\p{Lu}[\p{L}\p{M}]*$", ""), drawn)
+
+    names = F.array_join(F.transform(F.regexp_extract_all(value, F.lit(r"[^\p{Lu}]*\p{Lu}[\p{L}\p{M}]*"), F.lit(0)), named), "")
 
     return (
         F.when(kind == "email", F.concat(mail, host_end)).when(kind == "address", F.array_join(octets, "."))
         .when((kind == "secret") & value.rlike("^[0-9a-f]+$"), F.array_join(hexadecimal, ""))
-        .when(kind.isin("woman", "man"), F.when(value.rlike(r"\p{IsCyrillic}"), name(CYRILLIC, CYRILLIC_VOWELS)).otherwise(name(LATIN, LATIN_VOWELS)))
+        .when(kind.isin("woman", "man"), names)
         .otherwise(F.array_join(F.transform(characters, letter), ""))
     )
 
