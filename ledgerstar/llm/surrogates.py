@@ -40,7 +40,7 @@ PHONES = (
 # Entity types and their patterns; where two match at a place, the first wins.
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"(?<![0-9A-Za-z])(?:(?=[a-f]*[0-9])[0-9a-f]{32,128}|AKIA(?=[A-Z]*[0-9])[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|sk-[0-9A-Za-z]{20,})(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?:(?=[a-f]*[0-9])[0-9a-f]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|sk-[0-9A-Za-z]{20,})(?![0-9A-Za-z])",
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])",
     "phone": rf"(?=[+(0-9])(?<![0-9])(?:{'|'.join(PHONES)})(?![0-9])",
@@ -50,7 +50,7 @@ PATTERNS = {
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # Every entity holds one of these or follows one of the titles; few texts hold any, and a look
 # for them is far cheaper than all patterns.
-TRACES = "[0-9@_]|sk-"
+TRACES = "[0-9@_]|sk-|AKIA"
 TITLES = ("Mr", "Ms", "Mme", "Sra", "Dra", "Sr", "Frau", "adame", "eñor", "Herr", "onsieur", "оспо")
 # What comes before the national number and is kept: the country code and the leading zero.
 DIALLED_FIRST = r"^(?:(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}))?0?"
