@@ -12,7 +12,8 @@ a large group, and only a spanning set of links leaves a task, never all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +24,29 @@ from pyspark.sql import functions as F
 from ledgerstar.llm.storage import Workspace
 
 SHINGLE_WORDS = 5
-# Groups per collection and hashes per group. Two texts of similarity s meet in some table
-# with probability (1 - (1 - s^3)^8)^2: 0.999 at s = 0.85, 0.9999 at 0.9.
-GROUPS, HASHES = 8, 3
+# Hashes per group, and the least probability that two texts at the threshold meet in a table.
+HASHES, RECALL = 3, 0.999
 BLOCK_DOCUMENTS = 1_000
 SLICE_ROWS = 256
 
-_ODD = np.random.default_rng(2_024).integers(1, 2**63, 2 * GROUPS * HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def groups_for(percent: int) -> int:
+    """Groups per collection for a threshold. Two texts of similarity s meet in some table of m
+    groups by m with probability (1 - (1 - s^3)^m)^2, which 8 groups bring to 0.999 at
+    s = 0.85 and 11 at 0.8."""
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be over 0 and at most 100")
+    apart = 1 - (percent / 100) ** HASHES
+    return next(m for m in itertools.count(1) if (1 - apart**m) ** 2 >= RECALL)
+
+
+def _multipliers(groups: int) -> np.ndarray:
+    """An odd factor for each hash of both collections."""
+    return np.random.default_rng(2_024).integers(1, 2**63, 2 * groups * HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 def _scramble(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * _MIX
     x = (x ^ (x >> np.uint64(29))) * _MIX
@@ -53,29 +67,34 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(total)
 
 
-def _signature(found: np.ndarray) -> tuple[bytes, list[int]]:
+def _signature(found: np.ndarray, odd: np.ndarray) -> tuple[bytes, list[int]]:
     """A digest of the whole set, and the keys of both collections' groups."""
     digest = np.array([found.sum(), np.bitwise_xor.reduce(_scramble(found ^ _MIX)), len(found)], np.uint64).tobytes()
-    least = np.full(len(_ODD), np.uint64(2**64 - 1))
+    least = np.full(len(odd), np.uint64(2**64 - 1))
     for at in range(0, len(found), 4_096):
-        part = found[at : at + 4_096, None] * _ODD
+        part = found[at : at + 4_096, None] * odd
         least = np.minimum(least, (part ^ (part >> np.uint64(31))).min(0))
-    keys = np.zeros(2 * GROUPS, np.uint64)
-    for column in least.reshape(2 * GROUPS, HASHES).T:
+    keys = np.zeros(len(odd) // HASHES, np.uint64)
+    for column in least.reshape(-1, HASHES).T:
         keys = _scramble(keys + column)
     return digest, keys.view(np.int64).tolist()
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, SLICE_ROWS):
-            part = batch.slice(at, SLICE_ROWS)
-            sets = [shingles(t or b"") for t in part["text"].cast(pa.binary()).to_pylist()]
-            digests, keys = zip(*(_signature(s) if len(s) else (None, None) for s in sets), strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "digest", "keys"],
-            )
+def _signer(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    odd = _multipliers(groups)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                sets = [shingles(t or b"") for t in part["text"].cast(pa.binary()).to_pylist()]
+                digests, keys = zip(*(_signature(s, odd) if len(s) else (None, None) for s in sets), strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "digest", "keys"],
+                )
+
+    return sign
 
 
 def _shared(rows: DataFrame, *keys: str) -> DataFrame:
@@ -162,7 +181,8 @@ def near_duplicates(docs: DataFrame, work: Workspace, percent: int = 85) -> Data
     for that document alone. Texts without words, null ones too, are linked with nothing. An
     empty table gives an empty result."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = docs.mapInArrow(_signatures, "doc_id long, n_shingles long, digest binary, keys array<long>")
+    groups_each = groups_for(percent)
+    signed = docs.mapInArrow(_signer(groups_each), "doc_id long, n_shingles long, digest binary, keys array<long>")
     signed = work.pin(signed, "signatures")
     # Equal sets are one node from here on, the smallest id of theirs.
     nodes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "keys")).alias("n"))
@@ -172,8 +192,8 @@ def near_duplicates(docs: DataFrame, work: Workspace, percent: int = 85) -> Data
     groups = nodes.select("doc_id", F.posexplode("keys").alias("place", "key"))
     shared = _shared(groups, "place", "key").select("doc_id", "place", "key")
     sides = shared.groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("place") < GROUPS, F.struct("place", "key"))).alias("a"),
-        F.collect_list(F.when(F.col("place") >= GROUPS, F.struct("place", "key"))).alias("b"),
+        F.collect_list(F.when(F.col("place") < groups_each, F.struct("place", "key"))).alias("a"),
+        F.collect_list(F.when(F.col("place") >= groups_each, F.struct("place", "key"))).alias("b"),
     )
     tables = sides.select("doc_id", F.explode("a").alias("a"), "b").select("doc_id", "a", F.explode("b").alias("b"))
     tables = tables.select("doc_id", F.xxhash64("a.place", "a.key", "b.place", "b.key").alias("table_key"))

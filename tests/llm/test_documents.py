@@ -142,6 +142,14 @@ def test_near_duplicates_match_all_pairs(spark, docs, empty):
     assert near_duplicates.near_duplicates(empty, Workspace(spark, "test")).count() == 0
 
 
+def test_pairs_at_a_lower_threshold_are_found(spark):
+    # Pairs of 45 shingles each that share 40 of 50.
+    pairs = 3000
+    rows = [(2 * i + k, " ".join([f"w{i}x{j}" for j in range(44)] + [f"e{i}x{k}x{j}" for j in range(5)])) for i in range(pairs) for k in (0, 1)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), Workspace(spark, "test"), 80)
+    assert found.where("not kept").count() >= 0.998 * pairs
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 5)
     base = [f"w{i}" for i in range(150)]
