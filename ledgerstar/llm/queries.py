@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.llm import decontamination, line_quality, near_duplicates, quality_rules, sharding, source_mix, surrogates, token_counts, token_store
+from ledgerstar.llm import decontamination, line_quality, near_duplicates, piece_codec, quality_rules, sharding, source_mix, surrogates, token_counts, token_store
 from ledgerstar.llm.storage import Workspace, table
 from ledgerstar.plans.store import shared_root
 
@@ -119,3 +119,15 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         (~quality_rules.passes(quality_rules.BASE_RULES)).alias("base_failed"),
         quality_rules.passes(quality_rules.BASE_RULES + quality_rules.RULES).alias("kept"),
     )
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document with the piece model and decode it again; digests of both."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = piece_codec.encode_texts(table(spark, tables_dir, "documents"), model)
+    return piece_codec.decode_texts(encoded, model).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
