@@ -1,16 +1,14 @@
 """Bronze ingestion of extract files: one full load per file.
 
-All files of a feed are parsed in one distributed job; the rows of the well-formed
-files are written to a fresh folder, counted after the write, and every file gets a
-FULL load step in the load log. A file's step record publishes its rows: the bronze
-table holds, for each file, the rows of its latest successful load, so a malformed
-file loads nothing and leaves the table as it was. Nothing is overwritten in place.
+All files of a feed are parsed in one distributed job. The new version of the bronze
+table holds the rows of the well-formed files and, for a malformed one, those of its
+last good load; a file that is no longer delivered leaves the table. It is written to a
+fresh folder, counted after the write, and published by the FULL load steps of its files.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,18 +20,19 @@ from ledgerstar.sources.feeds import file_status, parse_feed_lines
 
 
 def ingest_feed(spark: SparkSession, lines: DataFrame, feed: str, wh: Warehouse) -> DataFrame:
-    """Load every ``feed`` file of ``lines`` into ``bronze/<feed>_files``; returns the
-    loaded rows (file_name, line_no and the typed fields) of the well-formed files."""
+    """Replace ``bronze.<feed>`` with the ``feed`` files of ``lines``; returns the loaded rows
+    (file_name, line_no and the typed fields) of the well-formed files. If none is well-formed,
+    the table stays as it was."""
     started = now()
     parsed = wh.stage(parse_feed_lines(lines, feed), f"feed_{feed}_lines")
     status = file_status(lines, parsed, feed)
-    good = status.where("well_formed").select("file_name")
-    columns = ["file_name", "line_no", *RAW_SCHEMAS[feed].fieldNames()]
-    rows = parsed.join(good, "file_name", "left_semi").select(*columns)
-    location = wh.new_location(f"bronze.{feed}_files")
-    wh.write(rows, location)
-    loaded = spark.read.schema(rows.schema).parquet(location)
-    written = {r["file_name"]: r["n"] for r in loaded.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    good, bad = status.where("well_formed").select("file_name"), status.where("not well_formed").select("file_name")
+    held = feed_table(spark, wh, feed)
+    rows = parsed.join(good, "file_name", "left_semi").select(*held.columns)
+    location = wh.new_location(f"bronze.{feed}")
+    wh.write(rows.union(held.join(bad, "file_name", "left_semi").select(*held.columns)), location)
+    table = spark.read.schema(held.schema).parquet(location)
+    written = {r["file_name"]: r["n"] for r in table.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     files = status.collect()  # one row per file: metadata, not data
     ended = now()
     steps, errors = [], []
@@ -49,15 +48,15 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, feed: str, wh: Warehouse)
                 step_name=f"ingest_{feed}_file",
                 load_type="FULL",
                 ingest_layer="bronze",
-                ingest_table=f"{feed}_files",
+                ingest_table=feed,
                 start_time=started,
                 end_time=ended,
                 step_duration_seconds=int((ended - started).total_seconds()),
                 step_status="SUCCESSFUL" if ok else "FAILED",
                 source_path=f["file_name"],
                 table_path=location if ok else None,
-                write_mode="file" if ok else None,
-                table_rows=n if ok else None,
+                write_mode="replace" if ok else None,
+                table_rows=sum(written.values()) if ok else None,
                 rows_updated=0,
                 rows_inserted=n,
                 rows_loaded=n,
@@ -76,23 +75,11 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, feed: str, wh: Warehouse)
             )
     wh.append_log("step_error", errors)
     wh.append_log("step_run", steps)
-    return loaded.orderBy("file_name", "line_no")
+    return table.join(good, "file_name", "left_semi").orderBy("file_name", "line_no")
 
 
 def feed_table(spark: SparkSession, wh: Warehouse, feed: str) -> DataFrame:
-    """The bronze table of ``feed``: each file's rows from its latest successful load."""
-    latest: dict[str, str] = {}
-    for rec in wh.committed_steps():
-        if rec["ingest_table"] == f"{feed}_files" and rec["step_status"] == "SUCCESSFUL":
-            latest[rec["source_path"]] = rec["table_path"]
+    """The bronze table of ``feed`` with the file and line of each row."""
     schema = StructType([StructField("file_name", StringType()), StructField("line_no", LongType()), *RAW_SCHEMAS[feed].fields])
-    by_location: dict[str, list[str]] = {}
-    for name, location in latest.items():
-        by_location.setdefault(location, []).append(name)
-    parts = [
-        spark.read.schema(schema).parquet(location).where(F.col("file_name").isin(names))
-        for location, names in sorted(by_location.items())
-    ]
-    if not parts:
-        return spark.createDataFrame([], schema)
-    return reduce(DataFrame.unionByName, parts)
+    locations = wh.table_locations(f"bronze.{feed}")
+    return spark.read.schema(schema).parquet(*locations) if locations else spark.createDataFrame([], schema)

@@ -172,9 +172,9 @@ def parse_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repair_order_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed order lines with repaired gross sales and unit price, and net sales."""
     parsed = cleanse.parse_orders(read_raw_table(spark, tables_dir, "orders"))
-    # Always true, but it reads every parsed value, so that an unreadable one fails the job
-    # although its column is not returned.
-    parsed = parsed.where(F.xxhash64(*parsed.columns).cast("string") != "")
+    # Always true, but it reads the parsed values that the result does not need, so that an
+    # unreadable one fails the job as well.
+    parsed = parsed.where(F.xxhash64("order_date", "shipping_date", "profit").cast("string") != "")
     repaired = cleanse.repair_order_amounts(parsed)
     return repaired.select(
         "order_id", "customer_id", "product_id", "quantity", "delivery", "gross_sales", "unit_price", "net_sales"

@@ -33,6 +33,7 @@ from ledgerstar.operators.star import DIM_ATTRIBUTES, dimension_changes, resolve
 from ledgerstar.plans.store import Warehouse
 from ledgerstar.schemas import RAW_COLUMNS, SILVER_ORDERS, GOLD_SCHEMAS
 from ledgerstar.sources.feeds import file_status, parse_feed_lines
+from ledgerstar.sources.files import number_lines
 
 # Columns hashed to detect a change: every attribute of a customer or product; for
 # an order line only its ids and quantity (price and date corrections are not loaded).
@@ -101,32 +102,36 @@ class Outcome:
     table_rows: int | None = None
 
 
-def _file_rows(ctx: StepContext, lines: DataFrame, kind: str) -> DataFrame | Outcome:
-    """Rows of a delivery's extract files. One malformed file, or none at all, rejects the feed."""
-    parsed = ctx.wh.stage(parse_feed_lines(lines, kind), f"{kind}_file_lines")
+def _refused_files(ctx: StepContext, lines: DataFrame, parsed: DataFrame, kind: str) -> str | None:
+    """Why a delivery's extract files can't be loaded: one malformed file, or none at all,
+    rejects the feed."""
     files = file_status(lines, parsed, kind).agg(
         F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list(F.when(~F.col("well_formed"), F.col("file_name")))).alias("malformed")
     )
     found = files.first()
     if found["malformed"]:
-        return Outcome("FAILED", message=f"malformed {kind} files: {', '.join(found['malformed'])}")
-    if not found["n"]:
-        return Outcome("FAILED", message=f"no {kind} file in delivery {ctx.delivery}")
-    return parsed
+        return f"malformed {kind} files: {', '.join(found['malformed'])}"
+    return None if found["n"] else f"no {kind} file in delivery {ctx.delivery}"
 
 
 def load_bronze(kind: str):
     """Full replace of the bronze table with the delivery's raw rows. The source holds either
-    rows, or the text lines of extract files (``file_name``, ``line_no``, ``line``)."""
+    rows, or the text lines of extract files, numbered or as read from disk. Rows of files are
+    written with their file and line before they are checked; only a step that succeeds
+    publishes what it wrote."""
 
     def run(ctx: StepContext) -> Outcome:
         rows = ctx.raw[kind].where(F.col("delivery") == ctx.delivery)
-        if "line" in rows.columns:
-            rows = _file_rows(ctx, rows, kind)
-            if isinstance(rows, Outcome):
-                return rows
         location = ctx.wh.new_location(f"bronze.{kind}")
-        ctx.wh.write(rows.select(*RAW_COLUMNS[kind]), location)
+        if "line" in rows.columns:
+            lines = rows if "line_no" in rows.columns else number_lines(rows, ctx.wh.stage)
+            parsed = parse_feed_lines(lines, kind)
+            ctx.wh.write(parsed, location)
+            refused = _refused_files(ctx, lines, ctx.wh.spark.read.schema(parsed.schema).parquet(location), kind)
+            if refused:
+                return Outcome("FAILED", message=refused)
+        else:
+            ctx.wh.write(rows.select(*RAW_COLUMNS[kind]), location)
         written = ctx.wh.spark.read.parquet(location).count()
         return Outcome(
             "SUCCESSFUL", rows_updated=0, rows_inserted=written, table_path=location, write_mode="replace", table_rows=written

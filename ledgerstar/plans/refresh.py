@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -182,7 +182,7 @@ def _waves() -> list[list[Step]]:
     return waves
 
 
-def _run_step(wh: Warehouse, raw, step: Step, run_key: str, delivery: int, job: dict, skip: bool) -> dict:
+def _run_step(wh: Warehouse, raw, step: Step, run_key: str, delivery: int, job: dict, source: str, skip: bool) -> dict:
     step_run_id = f"{run_key}-{delivery}-{step.name}-{uuid.uuid4().hex[:12]}"
     base = dict(
         step_run_id=step_run_id,
@@ -193,7 +193,7 @@ def _run_step(wh: Warehouse, raw, step: Step, run_key: str, delivery: int, job:
         load_type=step.load_type,
         ingest_layer=step.layer,
         ingest_table=step.table,
-        source_path=",".join(step.reads) or f"raw.{step.table}",
+        source_path=",".join(step.reads) or source.format(delivery=delivery, table=step.table),
     )
     started = now()
     if skip:
@@ -249,13 +249,15 @@ def run_deliveries(
     run_key: str = "refresh",
     max_steps: int | None = None,
     layers: Sequence[str] = LAYERS,
+    source: str = "raw.{table}",
 ) -> bool:
     """Run (or resume) the loads of ``layers`` of each delivery in order under ``run_key``.
 
     The loads of a delivery run in dependency waves (bronze, silver, dimensions, fact);
     the loads within a wave are independent Spark jobs submitted concurrently.
     ``max_steps`` bounds the number of steps executed by this call; the run then stops
-    and a later call resumes it. Returns True when every delivery has finished."""
+    and a later call resumes it. ``source`` is what the log gives as the source of bronze steps.
+    Returns True when every delivery has finished."""
     executed = 0
     for delivery in deliveries:
         job = _open_job(wh, run_key, delivery, layers)
@@ -274,7 +276,7 @@ def run_deliveries(
             with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
                 step_runner = _inheriting(wh, _run_step)
                 futures = [
-                    pool.submit(step_runner, wh, raw, s, run_key, delivery, job, any(t in not_updated for t in s.reads))
+                    pool.submit(step_runner, wh, raw, s, run_key, delivery, job, source, any(t in not_updated for t in s.reads))
                     for s in todo
                 ]
                 records = [f.result() for f in futures]
@@ -322,28 +324,36 @@ def refresh_warehouse(
     return step_report(wh, "refresh")
 
 
-def rerun_delivery(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse, delivery: int) -> DataFrame:
+def _new_run_key(wh: Warehouse, purpose: str) -> str:
+    """A run key that no job has yet, so that the next job runs whatever ran before it."""
+    earlier = {j["run_key"] for j in wh.log("job_run") if j["run_key"].startswith(f"{purpose}-")}
+    return f"{purpose}-{len(earlier) + 1}"
+
+
+def rerun_delivery(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse, delivery: int, **options: str) -> DataFrame:
     """Run one delivery again, after the refresh, as a new job; returns its nine step rows.
     On an up-to-date warehouse every silver and gold step is a no-op."""
-    earlier = {j["run_key"] for j in wh.log("job_run") if j["run_key"].startswith(f"rerun-{delivery}-")}
-    run_key = f"rerun-{delivery}-{len(earlier) + 1}"
-    run_deliveries(wh, raw, [delivery], run_key)
+    run_key = _new_run_key(wh, f"rerun-{delivery}")
+    run_deliveries(wh, raw, [delivery], run_key, **options)
     return step_report(wh, run_key)
 
 
-def refresh_layer(wh: Warehouse, raw: dict[str, DataFrame], layer: str, delivery: int) -> None:
-    """Run the three loads of one layer for a delivery as a job of its own, on the tables as
-    they stand. A failure in another layer's job holds none of its steps back."""
+def refresh_layer(wh: Warehouse, raw: dict[str, DataFrame], layer: str, delivery: int, **options: str) -> DataFrame:
+    """Run the three loads of one layer for a delivery on the tables as they stand. Every call
+    is a new job. A failure in another layer's job holds none of its steps back."""
     if layer not in LAYERS:
         raise ValueError(f"no layer {layer!r}; there are {', '.join(LAYERS)}")
-    run_deliveries(wh, raw, [delivery], f"refresh-{layer}", layers=(layer,))
+    run_key = _new_run_key(wh, f"{layer}-{delivery}")
+    run_deliveries(wh, raw, [delivery], run_key, layers=(layer,), **options)
+    return step_report(wh, run_key)
 
 
 def refresh_layers(wh: Warehouse, raw: dict[str, DataFrame]) -> DataFrame:
-    """Refresh every delivery in order, layer by layer; one row per delivery and step."""
+    """Refresh every delivery in order, layer by layer; one row per delivery and step. Jobs
+    that have finished are not run again, so a later call loads new deliveries only."""
     for delivery in deliveries_of(raw):
         for layer in LAYERS:
-            refresh_layer(wh, raw, layer, delivery)
+            run_deliveries(wh, raw, [delivery], f"refresh-{layer}", layers=(layer,))
     return step_report(wh, *(f"refresh-{layer}" for layer in LAYERS)).drop("step_name")
 
 
@@ -360,6 +370,19 @@ def rerun_failed_deliveries(wh: Warehouse, raw: dict[str, DataFrame], rounds: in
     return steps.drop("step_name")
 
 
+def job_report(wh: Warehouse) -> DataFrame:
+    """One row per job and step of everything that ever ran on the warehouse, in order."""
+    jobs = wh.log_frame("job_run").select("job_run_id", "job_scope").distinct()
+    whole = F.col("job_scope") == ", ".join(LAYERS)
+    jobs = jobs.select(
+        "job_run_id",
+        F.row_number().over(Window.orderBy("job_run_id")).alias("job_number"),  # a few rows of log
+        F.when(whole, "END_TO_END").otherwise(F.upper("job_scope")).alias("job_scope"),
+    )
+    steps = wh.log_frame("step_run").where(F.col("step_status").isin(*TERMINAL)).join(jobs, "job_run_id")
+    return steps.orderBy("job_number", "seq").select("job_number", "job_scope", *STEP_COLUMNS).drop("step_name")
+
+
 def load_audit_summary(wh: Warehouse, run_key: str = "refresh") -> DataFrame:
     """One row per job run (delivery): its status, step outcomes and row totals."""
     steps = wh.log_frame("step_run").where((F.col("run_key") == run_key) & F.col("step_status").isin(*TERMINAL))

@@ -1,14 +1,15 @@
 import os
+import random
 import re
 import tempfile
 
 import pyarrow.parquet as pq
 
-from ledgerstar.plans.ingest import ingest_feed
+from ledgerstar.plans.ingest import feed_table, ingest_feed
 from ledgerstar.plans.store import Warehouse
 from ledgerstar.schemas import RAW_SCHEMAS
 from ledgerstar.sources.feeds import well_formed_rows
-from ledgerstar.sources.files import read_feed_files
+from ledgerstar.sources.files import number_lines, read_split_lines
 
 LINE_SCHEMA = "feed string, file_name string, line_no bigint, line string"
 
@@ -87,21 +88,52 @@ def test_files_on_disk_read_as_numbered_lines(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     with open(os.path.join(folder, "products_1.csv"), "w", newline="") as fh:
         fh.write("product_id;product_name;category;sub_category\r\n1;Desk;Furniture;Tables\r\n\r\n2;Pen;Office Supplies;Pens\r\n")
-    lines = read_feed_files(spark, folder, "products")
+    lines = number_lines(read_split_lines(spark, folder, "products"), _stage)
     got = sorted((r["line_no"], r["line"]) for r in lines.collect())
     assert got[0][0] == 1 and [g[0] for g in got] == [1, 2, 3, 4]
     rows = sorted(r["product_id"] for r in well_formed_rows(lines, "products").collect())
     assert rows == [1, 2]
 
 
-def test_a_malformed_reload_keeps_the_previous_version(spark):
-    from ledgerstar.plans.ingest import feed_table
-
+def _stage(df, name):
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/" + name
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def test_many_tasks_read_one_file(spark):
+    """Lines of a file in many splits have the numbers that the whole file gives them."""
+    rnd, folder = random.Random(7), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    texts = {}
+    for name in ("orders_1.csv", "orders_2.csv"):
+        texts[name] = ["é" * rnd.choice([0, 1, 5, 300]) + str(i) + rnd.choice(["", "\r"]) for i in range(3_000)]
+        with open(os.path.join(folder, name), "w", newline="", encoding="utf-8") as fh:
+            fh.write("\n".join(texts[name]))
+    sizes = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for key, value in sizes.items():
+            spark.conf.set(key, value)
+        lines = read_split_lines(spark, folder, "orders")
+        assert lines.rdd.getNumPartitions() > 20
+        found = number_lines(lines, _stage).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted((r["file_name"], r["line_no"], r["line"]) for r in found) == [
+        (name, i + 1, line) for name in sorted(texts) for i, line in enumerate(texts[name])
+    ]
+
+
+def test_the_bronze_table_follows_the_delivered_files(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    first = {"a.csv": ["h", "1;Desk;Furniture;Tables"], "b.csv": ["h", "2;Pen;Office Supplies;Pens"]}
+    first = {"a.csv": ["h", "1;Desk;Furniture;Tables"], "b.csv": ["h", "2;Pen;Office Supplies;Pens"], "gone.csv": ["h", "9;Old;Furniture;Tables"]}
     ingest_feed(spark, _lines(spark, first), "products", wh)
     second = {"a.csv": ["h", "1;Desk;Furniture"], "b.csv": ["h", "2;Pen;Office Supplies;Pens", "3;Ink;Office Supplies;Ink"]}
     loaded = ingest_feed(spark, _lines(spark, second), "products", wh)
     assert sorted(r["product_id"] for r in loaded.collect()) == [2, 3]
     current = sorted((r["file_name"], r["product_id"]) for r in feed_table(spark, wh, "products").collect())
     assert current == [("a.csv", 1), ("b.csv", 2), ("b.csv", 3)]
+    assert sorted(r["product_id"] for r in wh.read("bronze.products").collect()) == [1, 2, 3]
+    ingest_feed(spark, _lines(spark, {"a.csv": ["h", "x"]}), "products", wh)
+    assert wh.read("bronze.products").count() == wh.table_rows("bronze.products") == 3
