@@ -8,28 +8,40 @@ or broadcast joins by the runtime size of each side.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def flag_changes_by_key(
-    source: DataFrame, target: DataFrame, key: str, hash_col: str = "dwh_row_hash", carry: Sequence[str] = ()
+    source: DataFrame, target: DataFrame, key: str, fingerprint: Column, hash_col: str = "dwh_row_hash", carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Source rows with ``_delta`` true when no target row has the same key and
-    fingerprint (a NULL key never matches), plus the target's ``carry`` columns
-    (prefixed ``_target_``) for the key. The target holds one row per key."""
-    current = target.select(key, F.col(hash_col).alias("_target_hash"), *[F.col(c).alias(f"_target_{c}") for c in carry])
-    joined = source.join(current, key, "left")
-    delta = F.col("_target_hash").isNull() | (F.col("_target_hash") != F.col(hash_col))
+    """Source rows with their ``fingerprint`` as ``hash_col``, and ``_delta`` true when no
+    target row has the same key and fingerprint (a NULL key never matches), plus the target's
+    ``carry`` columns (prefixed ``_target_``) for the key. The target holds one row per key.
+
+    The source is hashed after the join and the target's hash travels as bytes, so neither side
+    shuffles the text of a hash."""
+    current = target.select(key, F.unhex(hash_col).alias("_target_hash"), *[F.col(c).alias(f"_target_{c}") for c in carry])
+    joined = source.join(current, key, "left").withColumn(hash_col, fingerprint)
+    delta = F.col("_target_hash").isNull() | (F.col("_target_hash") != F.unhex(hash_col))
     return joined.withColumn("_delta", delta).drop("_target_hash")
 
 
-def flag_unmatched(source: DataFrame, target: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Source rows with ``_delta`` true when no target row equals them on ``on``
-    (NULL never matches). The target must not repeat a combination of ``on``."""
-    seen = target.select(*on, F.lit(True).alias("_seen"))
-    return source.join(seen, list(on), "left").withColumn("_delta", F.col("_seen").isNull()).drop("_seen")
+def flag_unmatched(source: DataFrame, targets: Sequence[DataFrame], on: Sequence[str], alike: Sequence[str] = ()) -> DataFrame:
+    """Source rows with ``_delta`` true when no row of any target equals them on ``on`` (NULL
+    never matches) and on ``alike`` (NULL equals NULL). No target may repeat a combination."""
+    found = []
+    for i, target in enumerate(targets):
+        names = {c: f"_t{i}_{c}" for c in (*on, *alike)}
+        seen = target.select(*(F.col(c).alias(n) for c, n in names.items()))
+        equal = [source[c] == seen[names[c]] for c in on] + [source[c].eqNullSafe(seen[names[c]]) for c in alike]
+        joined = source.join(seen, reduce(lambda a, b: a & b, equal), "left")
+        found.append(f"_seen{i}")
+        source = joined.withColumn(found[-1], F.col(names[on[0]]).isNotNull()).drop(*names.values())
+    matched = reduce(lambda a, b: a | b, map(F.col, found), F.lit(False))
+    return source.withColumn("_delta", ~matched).drop(*found)
 
 
 def upsert_by_key(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
@@ -44,7 +56,7 @@ def created_or_kept(created: Column, run_time: Column) -> Column:
     return F.coalesce(created, run_time)
 
 
-# Largest key set broadcast to restrict a big table (about 100 MB of keys).
+# Largest key set broadcast to restrict a big table: ids of 8 bytes each, about 100 MB as held.
 BROADCAST_KEY_ROWS = 4_000_000
 # Smallest big table worth restricting: below it, shuffling the table costs less than
 # the extra job that collects and broadcasts the keys.

@@ -154,12 +154,12 @@ def load_silver_upsert(kind: str):
     def run(ctx: StepContext) -> Outcome:
         wh = ctx.wh
         hashed, upper = HASHED[kind]
-        source = cleaner(wh.read(f"bronze.{kind}")).withColumn("dwh_row_hash", row_fingerprint(hashed, upper))
+        source = cleaner(wh.read(f"bronze.{kind}"))
         silver = wh.read(f"silver.{kind}")
         delivered = wh.table_rows(f"bronze.{kind}")
         # Every source row, flagged when its (id, fingerprint) matches no silver row.
         matching = restrict_to_keys(silver, source, [id_col], delivered, wh.table_rows(f"silver.{kind}"))
-        flagged = flag_changes_by_key(source, matching, id_col, carry=["dwh_create_date"])
+        flagged = flag_changes_by_key(source, matching, id_col, row_fingerprint(hashed, upper), carry=["dwh_create_date"])
         with persisted(flagged) as flagged:
             return merge(ctx, silver, flagged)
 
@@ -208,24 +208,28 @@ def load_silver_upsert(kind: str):
 
 
 def silver_order_lines(bronze_orders: DataFrame) -> DataFrame:
-    """Parsed, repaired and fingerprinted order lines of a delivery."""
-    hashed, upper = HASHED["orders"]
-    return repair_order_amounts(parse_orders(bronze_orders)).withColumn("dwh_row_hash", row_fingerprint(hashed, upper))
+    """Parsed and repaired order lines of a delivery."""
+    return repair_order_amounts(parse_orders(bronze_orders))
 
 
 def load_order_lines(ctx: StepContext, lines: DataFrame) -> Outcome:
     """Append the lines of one delivery whose (order_id, product_id, fingerprint) is not
-    yet in silver, behind the order checks.
+    yet in silver, behind the order checks. Lines are matched on the few numbers that the
+    fingerprint is made of, which are far narrower than the hash itself.
 
     One aggregate counts the delivery (evaluating every parsed value, so one bad value
     fails the load) and checks its new lines; only then are the new lines written, as
     a new segment of the table. The parsed, flagged lines are persisted for the two
     passes, so each line is parsed and joined once."""
     wh = ctx.wh
-    keys = ["order_id", "product_id", "dwh_row_hash"]
+    keys = ["order_id", "product_id"]
+    rest = [c for c in HASHED["orders"][0] if c not in keys]
     delivered = wh.table_rows("bronze.orders") if ctx.delivered is None else ctx.delivered
-    loaded = restrict_to_keys(wh.read("silver.orders").select(*keys), lines, keys, delivered, wh.table_rows("silver.orders"))
-    flagged = flag_unmatched(lines, loaded, keys)
+    loaded = [
+        restrict_to_keys(part.select(*keys, *rest), lines, ["order_id"], delivered, wh.table_rows("silver.orders"))
+        for part in wh.history("silver.orders")
+    ]
+    flagged = flag_unmatched(lines, loaded, keys, rest)
     with persisted(flagged) as flagged:
         return _append_new_lines(ctx, flagged)
 
@@ -247,11 +251,9 @@ def _append_new_lines(ctx: StepContext, flagged: DataFrame) -> Outcome:
         columns = [c for c in SILVER_ORDERS.fieldNames() if c not in ("dwh_row_hash", "dwh_create_date")]
         quarantine(ctx, failing_checks(flagged.where(in_delta), "orders", columns), "orders")
         return Outcome("FAILED", n, to_load, 0, 0, message="rejected by critical checks: " + ", ".join(failed))
-    rows = flagged.where(in_delta).select(
-        *[ctx.run_time_lit().alias(c) if c == "dwh_create_date" else F.col(c) for c in SILVER_ORDERS.fieldNames()]
-    )
-    location = wh.new_location("silver.orders")
-    wh.write(rows, location)
+    added = {"dwh_row_hash": row_fingerprint(*HASHED["orders"]), "dwh_create_date": ctx.run_time_lit()}
+    rows = flagged.where(in_delta).withColumns(added).select(*SILVER_ORDERS.fieldNames())
+    location = wh.write_segment(rows, "silver.orders", to_load)
     total = wh.table_rows("silver.orders") + to_load
     return Outcome("SUCCESSFUL", n, to_load, 0, to_load, location, "append", table_rows=total)
 
@@ -349,11 +351,11 @@ def load_fact_orders(ctx: StepContext) -> Outcome:
     )
     resolved = resolve_fact_keys(candidates, customers, products)
     pair = ["order_id", "product_key"]
-    existing = restrict_to_keys(
-        wh.read("gold.fact_orders").select(*pair), resolved, pair, pending, wh.table_rows("gold.fact_orders")
-    )
-    location = wh.new_location("gold.fact_orders")
-    wh.write(resolved.join(existing, pair, "left_anti"), location)
+    for part in wh.history("gold.fact_orders"):
+        # Cut by the candidates' orders, so that the dimensions are joined only once.
+        existing = restrict_to_keys(part.select(*pair), candidates, ["order_id"], pending, wh.table_rows("gold.fact_orders"))
+        resolved = resolved.join(existing, pair, "left_anti")
+    location = wh.write_segment(resolved, "gold.fact_orders", pending)
     stats, broken = violation_counts(wh.read("gold.fact_orders", [location]), "fact_orders")
     n = stats["rows"]
     if n == 0:

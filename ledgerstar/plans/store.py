@@ -8,7 +8,8 @@ a write) leaves the warehouse exactly as the last committed step left it.
 * ``replace`` tables (bronze, silver customers and products, the dimensions) point to
   the directory of their latest committed version;
 * ``append`` tables (silver orders, the fact) are the union of their committed
-  segments, so an append never rewrites earlier data.
+  segments, so an append never rewrites earlier data. Large segments are written in
+  buckets of the order id; matching a delivery against them then shuffles only the delivery.
 
 The logs themselves are small Parquet tables, one folder per record batch (so
 concurrent appends never share a commit directory). They hold metadata only, never
@@ -21,6 +22,8 @@ concurrently from several threads (log appends and sequence numbers are locked).
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import re
 import threading
 import uuid
 
@@ -52,6 +55,12 @@ LOG_SCHEMAS = {
 }
 
 
+# From this size on, a segment is written in buckets of the order id, with so many rows in each
+# bucket of the first one. Smaller segments would end up in many tiny files.
+BUCKETED_ROWS, ROWS_PER_BUCKET, MOST_BUCKETS = 5_000_000, 1_000_000, 8_192
+BUCKET_KEY = "order_id"
+
+
 def shared_root(spark: SparkSession, name: str) -> str:
     """A folder for warehouse ``name`` under the cluster's shared checkpoint folder
     (``spark.checkpoint.dir``). Raises when the session names none."""
@@ -176,6 +185,49 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _buckets(self, location: str) -> int | None:
+        """Number of buckets of a segment, which its folder's name ends with; None without."""
+        found = re.search(r"-buckets-(\d+)$", location)
+        return int(found[1]) if found else None
+
+    def write_segment(self, df: DataFrame, table: str, rows: int) -> str:
+        """Write an unpublished segment of about ``rows`` rows of an append table; its location."""
+        location = self.new_location(table)
+        if rows < BUCKETED_ROWS:
+            self.write(df, location)
+            return location
+        held = [n for n in map(self._buckets, self.table_locations(table)) if n]
+        buckets = held[-1] if held else min(MOST_BUCKETS, max(2, rows // ROWS_PER_BUCKET))
+        location += f"-buckets-{buckets}"
+        name = "segment_" + uuid.uuid4().hex  # Spark writes buckets only through a table
+        placed = df.repartition(buckets, BUCKET_KEY).write.bucketBy(buckets, BUCKET_KEY).sortBy(BUCKET_KEY)
+        placed.format("parquet").option("path", location).saveAsTable(name)
+        self.spark.sql(f"DROP TABLE {name}")  # only its name: the files stay
+        return location
+
+    def history(self, table: str) -> list[DataFrame]:
+        """The committed rows of an append table for matching by order: all bucketed segments as
+        one table, which needs no shuffle, and the other segments."""
+        parts: dict[int | None, list[str]] = {None: []}
+        for location in self.table_locations(table):
+            parts.setdefault(self._buckets(location), []).append(location)
+        plain = parts.pop(None)
+        return [self._bucketed(table, n, locations) for n, locations in parts.items()] + [self.read(table, plain)]
+
+    def _bucketed(self, table: str, buckets: int, locations: list[str]) -> DataFrame:
+        """Segments as the partitions of a table in the session's catalog, which tells Spark how
+        they are bucketed. The load log stays the only record of what is committed."""
+        name = "history_" + hashlib.sha256(f"{self.root}|{table}|{buckets}|{'|'.join(locations)}".encode()).hexdigest()[:32]
+        if not self.spark.catalog.tableExists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMAS[table])
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns}, _segment INT) USING parquet PARTITIONED BY (_segment) "
+                f"CLUSTERED BY ({BUCKET_KEY}) SORTED BY ({BUCKET_KEY}) INTO {buckets} BUCKETS LOCATION '{self._path('_history')}'"
+            )
+            added = " ".join(f"PARTITION (_segment={i}) LOCATION '{x}'" for i, x in enumerate(locations))
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
+        return self.spark.table(name).drop("_segment")
+
     def write(self, df: DataFrame, location: str) -> None:
         """Write ``df`` to an unpublished location; never overwrites."""
         df.write.mode("errorifexists").parquet(location)

@@ -23,6 +23,8 @@ CLUSTER_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.shuffle.partitions": "8000",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Tables bucketed by order id serve joins on the order id and further columns.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 

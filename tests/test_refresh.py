@@ -145,6 +145,35 @@ def test_same_tables_with_key_broadcasts(spark, raw, refreshed, monkeypatch):
         assert cut(restricted[t]) == cut(plain[t]), t
 
 
+def test_bucketed_history_is_never_shuffled(spark, raw, refreshed, monkeypatch):
+    """Large segments lie in buckets: same tables, and a delivery is matched without moving them."""
+    from ledgerstar.operators.incremental import flag_unmatched
+    from ledgerstar.plans import loads, store
+
+    monkeypatch.setattr(store, "BUCKETED_ROWS", 2)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    refresh_warehouse(spark, raw, wh)
+    bucketed, plain = _snapshot(wh), _snapshot(refreshed[0])
+    for t in plain:
+        cut = (lambda rows: sorted(r[:-1] for r in rows)) if t.startswith("silver") else sorted
+        assert cut(bucketed[t]) == cut(plain[t]), t
+    history = wh.history("silver.orders")
+    assert len(history) == 2 and sum(part.count() for part in history) == len(plain["silver.orders"])
+
+    settings = {"spark.sql.requireAllClusterKeysForCoPartition": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        lines = loads.silver_order_lines(raw["orders"].drop("delivery"))
+        flagged = flag_unmatched(lines, history[:1], ["order_id", "product_id"], ["customer_id", "quantity"])
+        plan = flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1 and "dwh_row_hash" not in plan
+
+
 def test_orphan_order_blocks_the_fact_load(spark):
     orders = [(200, 10, 99, "1/1/2021", None, "1,00", 1, "0", "0", "1,00", 1)]
     raw = {
