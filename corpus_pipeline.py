@@ -30,7 +30,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without benchmark passages; one that is mostly such passages goes."""
-    found = decontamination.find_benchmark_text(docs, table(spark, tables_dir, "benchmark"))
+    found = decontamination.find_benchmark_text(docs, table(spark, tables_dir, "benchmark"), Workspace(spark, "benchmark-text"))
     clean = found.where("n_hit = 0 or clean_text is not null")
     changed = {"text": F.col("clean_text"), "n_chars": F.when(F.col("n_hit") > 0, F.length("clean_text")).otherwise(F.col("n_chars"))}
     return clean.withColumns(changed).select(*(F.col(c).cast(kind) for c, kind in docs.dtypes))
@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """Documents as often as the weighted mix of their sources takes them."""
     mixed = source_mix.mix_sources(docs.withColumn("size", source_mix.word_count(F.col("text"))))
     drawn = source_mix.draw(mixed)
-    return drawn.withColumn("n_chars", F.length("text")).select(*(F.col(c).cast(kind) for c, kind in docs.dtypes))
+    return drawn.select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -18,10 +18,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerstar.llm.storage import Workspace
+
 WINDOW_WORDS = 10
 # Item words of one automaton: about 300 MB in each worker at the most.
 BLOCK_WORDS = 500_000
@@ -178,15 +180,15 @@ def _remove(text: bytes, words: int, spans: list[tuple[int, int]], max_share: fl
 
 
 def _blocks(items: DataFrame, block_words: int) -> DataFrame:
-    """Items with the number of their block, none of over ``block_words`` words unless it is
-    a single item. Only ids and sizes are numbered, one row per item."""
+    """Items with the number of their block. A hash deals them to blocks of about
+    ``block_words`` words each."""
     words = F.size(F.split(F.col("text"), "[^0-9A-Za-z\\x{80}-\\x{10FFFF}]+"))
-    before = Window.orderBy("item_id", "text").rowsBetween(Window.unboundedPreceding, -1)
-    return items.withColumn("_block", F.floor(F.coalesce(F.sum(words).over(before), F.lit(0)) / block_words))
+    total = items.agg(F.sum(words)).first()[0] or 0
+    return items.withColumn("_block", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, -(-total // block_words)))))
 
 
 def find_benchmark_text(
-    docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, max_share: float = 0.5, block_words: int = BLOCK_WORDS
+    docs: DataFrame, items: DataFrame, work: Workspace, window: int = WINDOW_WORDS, max_share: float = 0.5, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
     """What each document shares with the test items (``item_id``, ``text``).
 
@@ -194,8 +196,11 @@ def find_benchmark_text(
     ``n_hit`` (words inside any occurrence of ``window`` consecutive item words, or of a
     shorter item as a whole), ``item_ids``, and ``clean_text``, the text without those
     words, which is null when they make up more than ``max_share`` of it. Null texts have no
-    words and stay null; without items nothing is hit. Columns named like a result column
-    are replaced."""
+    words and stay null; without items nothing is hit. Items without an id count as one item,
+    whose id is null. Columns named like a result column are replaced.
+
+    The items are dealt to blocks, and all documents pass each block's automaton in turn. Every
+    pass is written before the next begins, so a task holds one automaton at a time."""
     spark = docs.sparkSession
     items = items.where(F.col("text").isNotNull()).select(F.col("item_id").cast("string"), "text")
     blocked = _blocks(items, block_words)
@@ -204,7 +209,9 @@ def find_benchmark_text(
         {"n_words": F.lit(0).cast("long"), "n_hit": F.lit(0).cast("long")}
         | {c: F.array().cast(f"array<{kind}>") for c, kind in (("item_ids", "string"), ("_spans", "bigint"))}
     )
-    for number in numbers or [None]:
+    for place, number in enumerate(numbers or [None]):
+        if place:
+            current = work.pin(current, "pass")
         rows = [] if number is None else blocked.where(F.col("_block") == number).select("item_id", "text").collect()
         automaton = spark.sparkContext.broadcast(Automaton.of(((i, t.encode()) for i, t in rows), window))
         current = current.mapInArrow(_matcher(automaton), current.schema)
@@ -239,7 +246,7 @@ def _matcher(automaton):
                 spans = _merged(spans, seen)
                 counts.append(len(words))
                 hits.append(sum(e - b for b, e in spans))
-                ids.append(sorted({*known, *found}))
+                ids.append(sorted({*known, *found}, key=lambda i: (i is None, i or "")))
                 marks.append([x for span in spans for x in span])
             yield _replaced(part, {"n_words": counts, "n_hit": hits, "item_ids": ids, "_spans": marks})
 

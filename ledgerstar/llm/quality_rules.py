@@ -83,10 +83,14 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Counts: ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_lines`` and ``n_dup_lines`` (lines with a word; equal to an earlier one),
-    ``n_repeat_words`` (words in 8-word windows found twice or more)."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    ``n_repeat_words`` (words in 8-word windows found twice or more). A null text counts as
+    empty; a column ``_q`` of ``docs`` is replaced, all others are kept whatever their names."""
+    docs = docs.drop("_q")
+    # The columns have other names meanwhile, so that none clashes with those made here.
+    names = {f"c{i}": c for i, c in enumerate(docs.columns)}
+    text = F.coalesce(F.col(f"c{docs.columns.index(text_col)}"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    step = docs.withColumns(
+    step = docs.toDF(*names).withColumns(
         {
             "_words": F.array_remove(F.split(text, SPACES), ""),
             "_lines": lines,
@@ -122,7 +126,7 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         _ratio(dup_lines, n_lines).alias("dup_line_share"),
         _ratio(F.col("_stops"), n_words).alias("stop_word_share"),
     )
-    return step.select(*(docs[c] for c in docs.columns), measures.alias("_q"))
+    return step.select(*(F.col(i).alias(c) for i, c in names.items()), measures.alias("_q"))
 
 
 def passes(rules: tuple[Threshold, ...], measures: str = "_q") -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def tokenizer_file(name: str) -> str:
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document inside passages of the benchmark, and the items they are from."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = decontamination.find_benchmark_text(docs, table(spark, tables_dir, "benchmark"))
+    found = decontamination.find_benchmark_text(docs, table(spark, tables_dir, "benchmark"), Workspace(spark, "benchmark-overlap"))
     return found.select(
         "doc_id",
         "n_words",
@@ -82,9 +83,12 @@ def source_mix_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its personal data and secrets replaced by surrogates."""
+    """Every document with its personal data and secrets replaced by surrogates.
+
+    The environment variable SURROGATE_KEY holds the key. Without it each run draws its own, so
+    that nobody can guess it; surrogates then agree within the run only."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    key = os.environ.get("SURROGATE_KEY", "set SURROGATE_KEY to a secret of your own")
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
     return surrogates.replace_entities(docs, key, Workspace(spark, "surrogates"))
 
 

@@ -8,7 +8,7 @@ order makes the counts exact and leaves all but a few groups whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.storage import Workspace
@@ -51,13 +51,19 @@ def _moved(state: DataFrame, links: DataFrame, capacity: int, shards: int, turn:
     return state.join(accepted.select("doc_id", "w.goal"), "doc_id", "left")
 
 
+def first_rank(shard: Column, total: int, shards: int) -> Column:
+    """Rank of the first of ``total`` rows in a shard."""
+    return F.floor((shard.cast("decimal(38,0)") * total + (shards - 1)) / shards).cast("long")
+
+
 def shard_linked(docs: DataFrame, links: DataFrame, shards: int, work: Workspace, rounds: int = ROUNDS) -> DataFrame:
     """Give each row of ``docs`` (distinct ``doc_id``) a ``shard`` from 0 and a ``slot``.
 
     ``links`` has rows (``doc_id``, ``link``): documents with a common key are neighbours; a
     document may have any number of keys. Row counts of shards differ by one at most, and
     slots run from 0 without gaps. A group larger than a shard is spread over as few as
-    there is room for. Other columns are kept; an empty table gives an empty result."""
+    there is room for. Documents stop moving when no move is left or after ``rounds`` rounds.
+    Other columns are kept; an empty table gives an empty result."""
     docs = docs.drop("shard", "slot")
     total = docs.count()
     capacity = max(1, -(-total // shards))
@@ -87,6 +93,5 @@ def shard_linked(docs: DataFrame, links: DataFrame, shards: int, work: Workspace
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     ranked = ranged.join(F.broadcast(offsets), part == F.col("_part")).withColumn("_rank", F.col("_offset") + place)
     shard = F.expr(f"_rank * {shards} div {max(total, 1)}")
-    begin = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    ranked = ranked.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("_rank") - begin)
+    ranked = ranked.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("_rank") - first_rank(F.col("shard"), total, shards))
     return ranked.select(*docs.columns, "shard", "slot")

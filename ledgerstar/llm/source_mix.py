@@ -117,15 +117,10 @@ def mix_sources(docs: DataFrame, seed: int = SEED, **targets: object) -> DataFra
     return found.select(*docs.columns, "source_size", "target", taken.cast("long").alias("taken"))
 
 
-def draw(mixed: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of the mix: a document comes once for each time it is taken, and where a
-    source's last block ends inside it, that copy holds only the words up to there."""
-    copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    rows = mixed.where("taken > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-    words = F.least(F.col("size"), F.col("taken") - (F.col("_copy") - 1) * F.col("size")).cast("int")
-    # Cut after white space, so that joining pieces restores the text; leading white space
-    # is a piece without a word.
-    pieces = F.split(text_col, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    lead = F.col(text_col).rlike(r"^[\x20\x09-\x0D]").cast("int")
-    cut = F.array_join(F.slice(pieces, F.lit(1), words + lead), "")
-    return rows.withColumn(text_col, F.when(words < F.col("size"), cut).otherwise(F.col(text_col))).drop("_copy")
+def draw(mixed: DataFrame) -> DataFrame:
+    """The rows of the mix: a document comes once for each time it is taken, always whole. The
+    document in which a source's quota ends is taken if half of it or more lies inside. Rows
+    without words are never taken."""
+    copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    rows = mixed.where("taken > 0").withColumn("_copies", copies).where("_copies > 0")
+    return rows.withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies")

@@ -25,11 +25,15 @@ def _after(titles: str) -> str:
     return rf"(?<=[\s\x{{A0}}])(?=\p{{L}})(?<=(?<![\p{{L}}\p{{N}}])(?:{titles})[\s\x{{A0}}]){_NAME}"
 
 
-# Forms of phone numbers. Without a plus sign, only digits grouped as phone numbers count.
+# Forms of phone numbers that no other number has.
 _GAP = r"[ \x{A0}./()-]"
 PHONES = (
     r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}",  # +1 (437) 555-0689
     rf"\+[1-9](?:{_GAP}{{0,3}}[0-9]){{7,14}}",  # +49 (0)30 1234567
+    r"\(0[1-9][0-9]{1,4}\) ?[0-9](?:[ -]?[0-9]){4,8}",  # (030) 1234567
+)
+# Other numbers can look like these, so a word such as "call" must stand shortly before.
+CUED_PHONES = (
     rf"00[1-9][0-9]{{0,2}}[ \x{{A0}}./-]\(?[0-9](?:{_GAP}{{0,3}}[0-9]){{5,12}}",  # 0033 6 12 34 56 78
     r"0[1-9](?:[ \x{A0}.-]?[0-9]{2}){4}",  # 06 12 34 56 78
     r"\(?0[1-9][0-9]{1,4}(?:\) ?| ?[/-] ?| )[0-9](?:[ -]?[0-9]){4,8}",  # 030 1234567
@@ -37,14 +41,17 @@ PHONES = (
     r"[6-9][0-9]{2}(?:[ \x{A0}-][0-9]{2}){3}",  # 612 34 56 78
     r"9[0-9][ \x{A0}-][0-9]{3}(?:[ \x{A0}-][0-9]{2}){2}",  # 91 234 56 78
 )
+CUES = "call|phone|tel|fax|mobil|cell|dial|handy|ruf|t\\x{E9}l\\x{E9}phone|appel|portable|tel\\x{E9}fono|m\\x{F3}vil|llam"
+_CUED = rf"(?<=(?i:{CUES})[^0-9\n]{{0,16}})(?:{'|'.join(CUED_PHONES)})"
+WOMEN = r"(?:Mrs|Ms|Mme|Sra|Dra)\.?|Frau|[Mm]adame|[Ss]e\x{f1}ora|[\x{413}\x{433}]\x{43e}\x{441}\x{43f}\x{43e}\x{436}\x{430}"
 # Entity types and their patterns; where two match at a place, the first wins.
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?<![0-9A-Za-z])(?:(?=[a-f]*[0-9])[0-9a-f]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|sk-[0-9A-Za-z]{20,})(?![0-9A-Za-z])",
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])",
-    "phone": rf"(?=[+(0-9])(?<![0-9])(?:{'|'.join(PHONES)})(?![0-9])",
-    "woman": _after(r"(?:Mrs|Ms|Mme|Sra|Dra)\.?|Frau|[Mm]adame|[Ss]e\x{f1}ora|[\x{413}\x{433}]\x{43e}\x{441}\x{43f}\x{43e}\x{436}\x{430}"),
+    "phone": rf"(?=[+(0-9])(?<![0-9])(?:{'|'.join(PHONES)}|{_CUED})(?![0-9])",
+    "woman": _after(WOMEN),
     "man": _after(r"(?:Mr|Sr)\.?|Herrn?|[Mm]onsieur|[Ss]e\x{f1}or|[\x{413}\x{433}]\x{43e}\x{441}\x{43f}\x{43e}\x{434}\x{438}\x{43d}"),
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -101,6 +108,9 @@ def _draw(kind: Column, value: Column, attempt: Column, key: str) -> Column:
             .when(c.rlike(r"\p{IsCyrillic}"), pick(i, CYRILLIC)).when(c.rlike(r"\p{L}"), pick(i, "abcdefghijklmnopqrstuvwxyz")).otherwise(c)
         )
 
+    # What tells the kind of a key stays.
+    prefix = F.regexp_extract(value, "^(?:AKIA|gh[pousr]_|sk-)", 0)
+    key_body = F.array_join(F.transform(F.split(F.regexp_replace(value, "^(?:AKIA|gh[pousr]_|sk-)", ""), ""), letter), "")
     characters = F.split(value, "")
     hexadecimal = F.transform(characters, lambda c, i: pick(i, "0123456789abcdef"))
     # The last part of a mail host says what kind of host it is and stays.
@@ -135,6 +145,7 @@ def _draw(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     return (
         F.when(kind == "email", F.concat(mail, host_end)).when(kind == "address", F.array_join(octets, "."))
         .when((kind == "secret") & value.rlike("^[0-9a-f]+$"), F.array_join(hexadecimal, ""))
+        .when(kind == "secret", F.concat(prefix, key_body))
         .when(kind.isin("woman", "man"), names)
         .otherwise(F.array_join(F.transform(characters, letter), ""))
     )
@@ -177,12 +188,13 @@ def replace_entities(docs: DataFrame, key: str, work: Workspace) -> DataFrame:
     entities keep their text and are never shuffled; an existing ``n_replaced`` is replaced."""
     docs = docs.drop("n_replaced")
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    women = F.regexp_extract_all("text", F.lit(PATTERNS["woman"]), F.lit(0))
     has = _has_entity(F.col("text"))
-    mentions = docs.where(has).select("doc_id", found.alias("_all"), women.alias("_women"))
-    mentions = mentions.select("doc_id", "_women", F.posexplode("_all").alias("place", "entity"))
+    # Each entity with the text since the one before it, which ends with the title of a name.
+    mentions = docs.where(has).select("doc_id", found.alias("entity"), F.split("text", ANY).alias("before"))
+    mentions = mentions.select("doc_id", F.posexplode(F.arrays_zip("entity", "before")).alias("place", "_m"))
+    mentions = mentions.select("doc_id", "place", "_m.*").where("entity is not null")
     kind = _kind(F.col("entity"))
-    gender = F.when(F.array_contains("_women", F.col("entity")), "woman").otherwise("man")
+    gender = F.when(F.col("before").rlike(rf"(?:^|[^\p{{L}}\p{{N}}])(?:{WOMEN})[\s\x{{A0}}]$"), "woman").otherwise("man")
     mentions = mentions.select("doc_id", "place", "entity", F.when(kind == "name", gender).otherwise(kind).alias("kind"))
     mentions = work.pin(mentions.withColumn("value", _canonical(F.col("kind"), F.col("entity"))), "mentions")
     chosen = surrogate_table(mentions.select("kind", "value"), key, work)

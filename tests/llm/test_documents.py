@@ -116,14 +116,37 @@ def test_benchmark_text_is_cut_out(spark, docs, empty):
     clean = " ".join(f"c{i}" for i in range(20))
     made = spark.createDataFrame([(1, f"{clean}. ({passage.upper()}) end", 5), (2, passage, 6), (3, None, 7), (4, clean, 8)], "doc_id long, text string, n_words int")
     items = spark.createDataFrame([(7, passage), (8, passage), (9, None), (10, "short item")], "item_id long, text string")
-    for block in (500_000, 5):  # one automaton, and one for each item
-        rows = {r.doc_id: r for r in decontamination.find_benchmark_text(made, items, block_words=block).collect()}
+    work = Workspace(spark, "test")
+    for block in (500_000, 5):  # one automaton, and several
+        rows = {r.doc_id: r for r in decontamination.find_benchmark_text(made, items, work, block_words=block).collect()}
         assert rows[1].clean_text == f"{clean}. () end" and rows[1].item_ids == ["7", "8"] and rows[1].n_hit == 11
         assert rows[2].clean_text is None and rows[2].n_hit == 11
         assert rows[3].clean_text is None and (rows[3].n_words, rows[3].n_hit) == (0, 0)
         assert rows[4].clean_text == clean
-    assert decontamination.find_benchmark_text(docs, items.limit(0)).where("n_hit > 0").count() == 0
-    assert decontamination.find_benchmark_text(empty, items).count() == 0
+    assert decontamination.find_benchmark_text(docs, items.limit(0), work).where("n_hit > 0").count() == 0
+    assert decontamination.find_benchmark_text(empty, items, work).count() == 0
+
+
+def test_a_task_holds_one_block_of_the_benchmark(spark):
+    """Items without an id are found too, and the last pass reads what the one before it wrote."""
+    items = spark.createDataFrame([(None if i == 3 else i, " ".join(f"i{i}w{k}" for k in range(12))) for i in range(8)], "item_id long, text string")
+    made = spark.createDataFrame([(1, " ".join(f"i{i}w{k}" for i in range(8) for k in range(12)))], "doc_id long, text string")
+    found = decontamination.find_benchmark_text(made, items, Workspace(spark, "test"), block_words=20)
+    row = found.first()
+    assert row.n_hit == 96 and row.item_ids == ["0", "1", "2", "4", "5", "6", "7", None]
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 2
+
+
+def test_slots_of_ten_billion_documents(spark):
+    total, shards = 10_000_000_007, 24
+    rows = spark.range(shards).select(sharding.first_rank(F.col("id").cast("int"), total, shards).alias("first")).collect()
+    assert [r["first"] for r in rows] == [-(-s * total // shards) for s in range(shards)]
+
+
+def test_quality_measures_keep_clashing_columns(spark):
+    made = spark.createDataFrame([("a b", 1, 2, 3)], "text string, _words int, _q int, _lines int")
+    row = quality_rules.with_measures(made).first()
+    assert (row["_words"], row["_lines"], row["_q"]["n_words"]) == (1, 3, 2)
 
 
 def test_near_duplicates_match_all_pairs(spark, docs, empty):
@@ -208,7 +231,7 @@ def test_small_sources_stay_in_a_large_mix(spark):
     assert len(sums) == 4 and all(r.target > 0 and abs(r.taken - r.target) <= 2 for r in sums)
 
 
-def test_mix_meets_targets_and_draws_whole_words(docs, empty):
+def test_mix_meets_targets_and_draws_whole_documents(docs, empty):
     sized = docs.withColumn("size", source_mix.word_count(F.col("text")))
     mixed = source_mix.mix_sources(sized)
     rows = mixed.collect()
@@ -221,11 +244,15 @@ def test_mix_meets_targets_and_draws_whole_words(docs, empty):
         targets[r.source] = r.target
     assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))
     assert all(abs(taken[s] - targets[s]) <= 2 for s in targets)
-    drawn = collections.Counter()
+    copies, cut = collections.Counter(), collections.Counter()
     for r in source_mix.draw(mixed).collect():
-        assert TEXTS[r.doc_id].startswith(r.text)
-        drawn[r.doc_id] += len(WORD.findall(r.text))
-    assert drawn == +collections.Counter({r.doc_id: r.taken for r in rows})
+        assert r.text == TEXTS[r.doc_id]
+        copies[r.doc_id] += 1
+    for r in rows:
+        missed = r.taken - copies[r.doc_id] * r.size
+        assert 2 * abs(missed) <= r.size
+        cut[r.source] += missed != 0
+    assert max(cut.values()) <= 1  # only where the quota of a source ends
     assert source_mix.mix_sources(empty.withColumn("size", F.lit(1))).count() == 0
 
 
