@@ -75,6 +75,55 @@ SELECT year(order_date)::INT AS order_date_year, month(order_date)::INT AS order
   (count(*) FILTER (n_returns > 0))::DOUBLE / count(*) * 100 AS return_rate_pct
 FROM f GROUP BY 1, 2"""
 
+CUSTOMER_SEGMENTS_SQL = """
+WITH t AS (
+  SELECT d.customer_id, (SELECT max(order_date) FROM fact_orders) - max(f.order_date) AS days_since_last_order,
+    count(DISTINCT f.order_id) AS total_orders, sum(f.net_sales) AS total_net_sales
+  FROM fact_orders f JOIN dim_customers d USING (customer_key) GROUP BY 1)
+SELECT *,
+  1 + 5 * (SELECT count(*) FROM t o WHERE o.days_since_last_order > t.days_since_last_order) // (SELECT count(*) FROM t) AS recency_score,
+  1 + 5 * (SELECT count(*) FROM t o WHERE o.total_orders < t.total_orders) // (SELECT count(*) FROM t) AS frequency_score,
+  1 + 5 * (SELECT count(*) FROM t o WHERE o.total_net_sales < t.total_net_sales) // (SELECT count(*) FROM t) AS sales_score
+FROM t"""
+
+PRODUCT_PERFORMANCE_SQL = """
+WITH r AS (
+  SELECT DISTINCT return_id, order_id, product_id, quantity, CAST(replace(refund, ',', '.') AS DECIMAL(10, 2)) AS refund
+  FROM returns_raw a WHERE delivery = (SELECT max(delivery) FROM returns_raw b WHERE b.return_id = a.return_id)),
+back AS (
+  SELECT product_id, sum(r.quantity) AS units, sum(refund) AS refund
+  FROM r JOIN (SELECT order_id, product_id FROM fact_orders JOIN dim_products USING (product_key)) USING (order_id, product_id) GROUP BY 1),
+f AS (SELECT *, date_diff('month', order_date, (SELECT max(order_date) FROM fact_orders)) AS age FROM fact_orders),
+t AS (
+  SELECT d.product_id, d.product_name, d.category, d.sub_category, count(DISTINCT order_id) AS total_orders,
+    count(DISTINCT customer_key) AS total_customers_ordered, coalesce(sum(quantity), 0) AS total_quantity,
+    coalesce(sum(gross_sales), 0) AS total_gross_sales, coalesce(sum(net_sales), 0) AS total_net_sales, coalesce(sum(profit), 0) AS total_profit,
+    coalesce((SELECT units FROM back WHERE back.product_id = d.product_id), 0) AS returned_quantity,
+    coalesce((SELECT refund FROM back WHERE back.product_id = d.product_id), 0) AS refunds,
+    min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+    coalesce(sum(net_sales) FILTER (age < 12), 0) AS last_year_net_sales,
+    coalesce(sum(net_sales) FILTER (age BETWEEN 12 AND 23), 0) AS previous_year_net_sales
+  FROM dim_products d LEFT JOIN f USING (product_key) GROUP BY 1, 2, 3, 4)
+SELECT *, (last_year_net_sales - previous_year_net_sales)::DOUBLE / nullif(previous_year_net_sales, 0)::DOUBLE * 100 AS change_year_pct,
+  total_net_sales::DOUBLE / nullif(sum(total_net_sales) OVER (PARTITION BY category, sub_category), 0)::DOUBLE * 100 AS subcategory_sales_pct
+FROM t"""
+
+SALES_CHANGE_DRIVERS_SQL = """
+WITH s AS (
+  SELECT product_key, date_trunc('quarter', order_date)::DATE AS m, sum(quantity)::DOUBLE AS q, sum(net_sales) AS n FROM fact_orders GROUP BY 1, 2),
+p AS (
+  SELECT coalesce(a.product_key, b.product_key) AS product_key, coalesce(a.m, (b.m + INTERVAL 1 YEAR)::DATE) AS m,
+    coalesce(a.q, 0) AS q, coalesce(a.n, 0) AS n, coalesce(b.q, 0) AS q0, coalesce(b.n, 0) AS n0
+  FROM s a FULL JOIN s b ON a.product_key = b.product_key AND a.m = b.m + INTERVAL 1 YEAR)
+SELECT category, sub_category, year(m)::INT AS order_date_year, quarter(m)::INT AS order_date_quarter, sum(n) AS net_sales,
+  sum(n0) AS previous_net_sales, sum(n) - sum(n0) AS net_sales_change,
+  round(coalesce(sum((q - q0) * n0::DOUBLE / q0) FILTER (q > 0 AND q0 > 0), 0), 6) AS volume_effect,
+  round(coalesce(sum(n::DOUBLE - q * n0::DOUBLE / q0) FILTER (q > 0 AND q0 > 0), 0), 6) AS price_effect,
+  round(coalesce(sum((n - n0)::DOUBLE) FILTER (NOT (q > 0 AND q0 > 0)), 0), 6) AS assortment_effect
+FROM p JOIN dim_products USING (product_key)
+WHERE m BETWEEN (SELECT min(m) + INTERVAL 1 YEAR FROM s) AND (SELECT max(m) FROM s)
+GROUP BY category, sub_category, m"""
+
 RESTATED_ORDER_LINES_SQL = """
 WITH v AS (
   SELECT DISTINCT order_id, product_id, delivery, quantity, gross_sales::DECIMAL(10, 2) AS gross_sales,

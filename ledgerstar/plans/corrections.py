@@ -29,8 +29,8 @@ def _lines_by_product_id(star: Star) -> DataFrame:
     return star.fact_orders.join(star.dim_products.select("product_key", "product_id"), "product_key")
 
 
-def net_sales_after_returns(star: Star, returns: DataFrame, stage: Stage) -> DataFrame:
-    """Net sales per order month less the refunds for its lines, whenever they were paid.
+def returned_lines(star: Star, returns: DataFrame, stage: Stage) -> DataFrame:
+    """``refund`` and ``units`` of each order line that has returns (``order_id``, ``product_id``).
 
     The latest delivery's version of a return counts. Returns without an order line are staged
     as ``unmatched_returns``. A NULL refund or quantity adds nothing."""
@@ -40,13 +40,16 @@ def net_sales_after_returns(star: Star, returns: DataFrame, stage: Stage) -> Dat
     keys = lines.select("order_id", "product_id", F.lit(True).alias("_known"))
     checked = stage(latest.join(keys, ["order_id", "product_id"], "left"), "returns")
     stage(checked.where("_known is null").drop("_known"), "unmatched_returns")
-    paid = (
-        checked.where("_known")
-        .groupBy("order_id", "product_id")
-        .agg(F.sum("refund").alias("_refund"), F.sum("quantity").alias("_units"), F.lit(1).alias("_returned"))
+    return checked.where("_known").groupBy("order_id", "product_id").agg(F.sum("refund").alias("refund"), F.sum("quantity").alias("units"))
+
+
+def net_sales_after_returns(star: Star, returns: DataFrame, stage: Stage) -> DataFrame:
+    """Net sales per order month less the refunds for its lines, whenever they were paid."""
+    paid = returned_lines(star, returns, stage).select(
+        "order_id", "product_id", F.col("refund").alias("_refund"), F.col("units").alias("_units"), F.lit(1).alias("_returned")
     )
     months = (
-        lines.join(paid, ["order_id", "product_id"], "left")
+        _lines_by_product_id(star).join(paid, ["order_id", "product_id"], "left")
         .groupBy(F.year("order_date").alias("order_date_year"), F.month("order_date").alias("order_date_month"))
         .agg(
             F.count(F.lit(1)).alias("order_lines"),

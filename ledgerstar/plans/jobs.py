@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerstar import __version__
 from ledgerstar.operators import cleanse
 from ledgerstar.operators.star import constraint_audit
-from ledgerstar.plans import analyses, corrections, reports
+from ledgerstar.plans import analyses, corrections, performance, reports
 from ledgerstar.plans.ingest import ingest_feed
 from ledgerstar.plans.late_orders import late_order_lines
 from ledgerstar.plans.refresh import data_quality_report as _dq_report
@@ -125,6 +125,7 @@ subcategory_rank_gap = _on_star(reports.subcategory_rank_gap)
 sales_trend = _on_star(analyses.sales_trend)
 customer_retention = _on_star(analyses.customer_retention)
 products_bought_together = _on_star(analyses.products_bought_together)
+sales_change_drivers = _on_star(performance.sales_change_drivers)
 
 
 def customer_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,6 +134,19 @@ def customer_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.customer_performance(read_star(wh), wh.stage)
 
 
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they ordered."""
+    wh = warehouse(spark, tables_dir)
+    return performance.customer_segments(read_star(wh), wh.stage)
+
+
+def product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each product sold, how its sales develop, what came back and its weight in its group."""
+    wh = warehouse(spark, tables_dir)
+    returns = spark.read.parquet(f"{tables_dir.rstrip('/')}/returns_raw.parquet")
+    return performance.product_performance(read_star(wh), returns, wh.stage)
+
+
 def net_sales_after_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net sales per order month after refunds for returned and cancelled order lines."""
     wh = warehouse(spark, tables_dir)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerstar.operators import cleanse
-from ledgerstar.plans import analyses, analysis_sql, corrections
+from ledgerstar.plans import analyses, analysis_sql, corrections, performance
 from ledgerstar.plans.refresh import refresh_warehouse
 from ledgerstar.plans.star import build_warehouse, read_star
 from ledgerstar.plans.store import Warehouse
@@ -58,6 +58,9 @@ REPORTS = {
     "customer_retention": lambda wh, star, raw, returns: analyses.customer_retention(star),
     "products_bought_together": lambda wh, star, raw, returns: analyses.products_bought_together(star),
     "net_sales_after_returns": lambda wh, star, raw, returns: corrections.net_sales_after_returns(star, returns, wh.stage),
+    "customer_segments": lambda wh, star, raw, returns: performance.customer_segments(star, wh.stage),
+    "product_performance": lambda wh, star, raw, returns: performance.product_performance(star, returns, wh.stage),
+    "sales_change_drivers": lambda wh, star, raw, returns: performance.sales_change_drivers(star),
     "restated_order_lines": lambda wh, star, raw, returns: corrections.restated_order_lines(star, raw, wh.stage),
 }
 
