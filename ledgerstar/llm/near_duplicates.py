@@ -26,7 +26,8 @@ from ledgerstar.llm.storage import Workspace
 SHINGLE_WORDS = 5
 # Hashes per group, and the least probability that two texts at the threshold meet in a table.
 HASHES, RECALL = 3, 0.999
-BLOCK_DOCUMENTS = 1_000
+# Bounds of a block, on average: a task holds the texts of two blocks at once.
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1_000, 1_000_000
 SLICE_ROWS = 256
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -185,8 +186,8 @@ def near_duplicates(docs: DataFrame, work: Workspace, percent: int = 85) -> Data
     signed = docs.mapInArrow(_signer(groups_each), "doc_id long, n_shingles long, digest binary, keys array<long>")
     signed = work.pin(signed, "signatures")
     # Equal sets are one node from here on, the smallest id of theirs.
-    nodes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "keys")).alias("n"))
-    nodes = work.pin(nodes.select("digest", "n.doc_id", "n.keys"), "nodes")
+    nodes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "keys")).alias("n"))
+    nodes = work.pin(nodes.select("digest", "n.*"), "nodes")
 
     # A document can only share a table if it shares a group of each collection.
     groups = nodes.select("doc_id", F.posexplode("keys").alias("place", "key"))
@@ -200,7 +201,9 @@ def near_duplicates(docs: DataFrame, work: Workspace, percent: int = 85) -> Data
     candidates = components(_shared(tables, "table_key").select("doc_id", "hub"), work)
 
     # Blocks of a candidate group, and a task for every pair of its blocks.
-    sizes = candidates.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
+    sized = candidates.join(nodes.select("doc_id", "n_shingles"), "doc_id")
+    blocks = F.greatest(F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    sizes = sized.groupBy("label").agg(F.ceil(blocks).cast("int").alias("blocks"))
     placed = candidates.join(sizes, "label").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     placed = placed.select("doc_id", "label", "block", partner).select(

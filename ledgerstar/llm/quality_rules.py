@@ -16,18 +16,19 @@ SPACES = r"[\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW = 8
 
-# The commonest function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the of and to in is that for it as was with be by on are at from this "
-    "der die das und ist von mit den im ein eine zu für dem auf des "
-    "le la les de et est un une que qui dans pour par pas sur en du "
-    "el los las y es una del por se al con para no"
-).split()
+# The commonest function words of each language that the stop-word rule knows.
+STOP_WORDS = {
+    "en": "the of and to in is that for it as was with be by on are at from this".split(),
+    "de": "der die das und ist von mit den im ein eine zu für dem auf des".split(),
+    "fr": "le la les de et est un une que qui dans pour par pas sur en du".split(),
+    "es": "el los las la y es una en de del por se que al con para no".split(),
+}
 
 
 @dataclass(frozen=True)
 class Threshold:
-    """A document passes when ``low <= measure <= high`` (an open end is None)."""
+    """A document passes when ``low <= measure <= high`` (an open end is None) or when the
+    measure is null, as it is where a measure does not apply."""
 
     measure: str
     low: float | None = None
@@ -37,7 +38,7 @@ class Threshold:
 # Texts of fewer than 20 words, or with over 30% of their words in repeated windows.
 BASE_RULES = (Threshold("n_words", low=20), Threshold("repeat_share", high=0.3))
 
-# Generous bounds that running prose of any of the four languages keeps.
+# Generous bounds that running prose keeps.
 RULES = (
     Threshold("mean_word_chars", low=2, high=15),
     Threshold("symbols_per_word", high=0.25),
@@ -78,17 +79,28 @@ def _repeated_words(windows: Column) -> Column:
     return F.get(F.transform(bound, covered), F.lit(0))
 
 
-def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def _stop_words(words: Column, lang: Column) -> Column:
+    """Number of stop words. Texts mix languages, so those of every list count; null where the
+    language is named and has no list."""
+    known = sorted({w for listed in STOP_WORDS.values() for w in listed})
+    found = F.size(F.filter(words, lambda w: w.isin(*known, *(w.capitalize() for w in known))))
+    return F.when(lang.isNull() | F.lower(F.substring(lang, 1, 2)).isin(*STOP_WORDS), found)
+
+
+def with_measures(docs: DataFrame, text_col: str = "text", lang_col: str | None = None) -> DataFrame:
     """``docs`` with a struct column ``_q`` of counts and ratios of its text.
 
     Counts: ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_lines`` and ``n_dup_lines`` (lines with a word; equal to an earlier one),
-    ``n_repeat_words`` (words in 8-word windows found twice or more). A null text counts as
-    empty; a column ``_q`` of ``docs`` is replaced, all others are kept whatever their names."""
+    ``n_repeat_words`` (words in 8-word windows found twice or more). ``lang_col`` names a column
+    of language codes such as "de" or "pt-BR": ``stop_word_share`` is null for a language without a
+    list of stop words. Texts of unknown language are held against all lists. A null text counts
+    as empty; a column ``_q`` of ``docs`` is replaced, all others are kept whatever their names."""
     docs = docs.drop("_q")
     # The columns have other names meanwhile, so that none clashes with those made here.
     names = {f"c{i}": c for i, c in enumerate(docs.columns)}
     text = F.coalesce(F.col(f"c{docs.columns.index(text_col)}"), F.lit(""))
+    lang = F.col(f"c{docs.columns.index(lang_col)}") if lang_col else F.lit(None).cast("string")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     step = docs.toDF(*names).withColumns(
         {
@@ -102,7 +114,7 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         {
             "_pairs": _joined(words, 1),
             "_chars": F.length(F.array_join(words, "")).cast("long"),
-            "_stops": F.size(F.filter(words, lambda w: w.isin(*STOP_WORDS, *(w.capitalize() for w in STOP_WORDS)))),
+            "_stops": _stop_words(words, lang),
         }
     )
     step = step.withColumn("_fours", _joined(F.col("_pairs"), 2)).withColumn("_windows", _joined(F.col("_fours"), 4))
@@ -124,7 +136,7 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         _ratio(F.col("_chars"), n_words).alias("mean_word_chars"),
         _ratio(F.col("_symbols"), n_words).alias("symbols_per_word"),
         _ratio(dup_lines, n_lines).alias("dup_line_share"),
-        _ratio(F.col("_stops"), n_words).alias("stop_word_share"),
+        F.when(F.col("_stops").isNotNull(), _ratio(F.col("_stops"), n_words)).alias("stop_word_share"),
     )
     return step.select(*(F.col(i).alias(c) for i, c in names.items()), measures.alias("_q"))
 
@@ -135,7 +147,7 @@ def passes(rules: tuple[Threshold, ...], measures: str = "_q") -> Column:
     for rule in rules:
         value = F.col(f"{measures}.{rule.measure}")
         if rule.low is not None:
-            verdict = verdict & (value >= rule.low)
+            verdict = verdict & F.coalesce(value >= rule.low, F.lit(True))
         if rule.high is not None:
-            verdict = verdict & (value <= rule.high)
+            verdict = verdict & F.coalesce(value <= rule.high, F.lit(True))
     return verdict

@@ -115,8 +115,8 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text measures of each document and whether the quality rules keep it."""
-    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    measured = quality_rules.with_measures(docs)
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    measured = quality_rules.with_measures(docs, lang_col="lang")
     return measured.select(
         "doc_id",
         *(f"_q.{m}" for m in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),

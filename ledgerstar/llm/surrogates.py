@@ -5,6 +5,9 @@ for letters of the same script and case, names of the same gender. A keyed hash
 chooses the value, so an entity reads the same wherever it occurs, and nobody without the key
 can find it from its surrogate. Distinct entities never share a surrogate: they are checked
 against each other, and losers draw again. Everything is DataFrame code.
+
+Persons are found by a title ("Mrs. Jones", "Dr. Smith") or by a common first name before a
+surname ("John Smith"). A rare first name without a title, and a surname on its own, stay.
 """
 
 from __future__ import annotations
@@ -22,8 +25,28 @@ _NAME = rf"{_WORD}(?:[ \x{{A0}}'’-]{_WORD})*"
 def _after(titles: str) -> str:
     """A name that follows one of the titles and a space or line break. The cheap look at the
     character before comes first."""
-    return rf"(?<=[\s\x{{A0}}])(?=\p{{L}})(?<=(?<![\p{{L}}\p{{N}}])(?:{titles})[\s\x{{A0}}]){_NAME}"
-
+    return rf"(?<=[\s\x{{A0}}])(?=\p{{L}})(?<=(?<![\p{{L}}\p{{N}}])(?:{titles})[\s\x{{A0}}])(?!{ANYONE}\s){_NAME}"
+
+
+# Common first names of the English, German, French and Spanish speaking countries. Names that
+# are mostly places, months or other words are left out.
+FIRST_NAMES = {
+    "woman": (
+        "Amanda Amy Ana Andrea Angela Anna Anne Barbara Beatriz Birgit Brigitte Carmen Carol Catherine Christine Claudia Cristina Deborah "
+        "Dolores Donna Dorothy Elena Elisabeth Elizabeth Emily Emma Françoise Gabriele Hannah Heike Helen Isabel Isabelle Jane Jennifer Jessica "
+        "Julia Julie Karen Katharina Kimberly Laura Linda Lisa Lucía Margaret Maria Marie María Marta Martina Mary Melissa Michelle Monika "
+        "Monique Nancy Nathalie Nicole Olivia Pamela Patricia Petra Pilar Rachel Rebecca Renate Rosa Ruth Sabine Samantha Sandra Sarah Sharon "
+        "Silvia Sophie Stefanie Stephanie Susan Susanne Sylvie Teresa Ursula Ute Valérie Véronique"
+    ).split(),
+    "man": (
+        "Alain Alejandro Alexander Andreas Andrew Anthony Antonio Bernard Brian Carlos Charles Christian Christopher Claude Daniel David "
+        "Dennis Diego Donald Edward Eric Fernando Francisco François Frank Gary George Gerhard Gérard Günter Hans Heinz Helmut Henri Jacques "
+        "James Jason Javier Jean Jeffrey Jerry John Jonathan Jorge Joseph José Joshua Juan Jürgen Karl Kenneth Kevin Klaus Larry Laurent "
+        "Luis Manuel Markus Martin Matthew Matthias Michael Michel Miguel Nicolas Pablo Patrick Paul Pedro Peter Philippe Pierre Rafael "
+        "Richard Robert Ronald Ryan Scott Sergio Stefan Stephen Steven Thierry Thomas Timothy Uwe Walter Werner William Wolfgang"
+    ).split(),
+}
+_FIRST = "|".join(sorted(n for names in FIRST_NAMES.values() for n in names))
 
 # Forms of phone numbers that no other number has.
 _GAP = r"[ \x{A0}./()-]"
@@ -44,6 +67,9 @@ CUED_PHONES = (
 CUES = "call|phone|tel|fax|mobil|cell|dial|handy|ruf|t\\x{E9}l\\x{E9}phone|appel|portable|tel\\x{E9}fono|m\\x{F3}vil|llam"
 _CUED = rf"(?<=(?i:{CUES})[^0-9\n]{{0,16}})(?:{'|'.join(CUED_PHONES)})"
 WOMEN = r"(?:Mrs|Ms|Mme|Sra|Dra)\.?|Frau|[Mm]adame|[Ss]e\x{f1}ora|[\x{413}\x{433}]\x{43e}\x{441}\x{43f}\x{43e}\x{436}\x{430}"
+MEN = r"(?:Mr|Sr)\.?|Herrn?|[Mm]onsieur|[Ss]e\x{f1}or|[\x{413}\x{433}]\x{43e}\x{441}\x{43f}\x{43e}\x{434}\x{438}\x{43d}"
+# Titles of both; "Frau Dr. Weber" is a woman by the title before.
+ANYONE = r"(?:Dr|Prof)\.?"
 # Entity types and their patterns; where two match at a place, the first wins.
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -52,13 +78,15 @@ PATTERNS = {
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])",
     "phone": rf"(?=[+(0-9])(?<![0-9])(?:{'|'.join(PHONES)}|{_CUED})(?![0-9])",
     "woman": _after(WOMEN),
-    "man": _after(r"(?:Mr|Sr)\.?|Herrn?|[Mm]onsieur|[Ss]e\x{f1}or|[\x{413}\x{433}]\x{43e}\x{441}\x{43f}\x{43e}\x{434}\x{438}\x{43d}"),
+    "man": _after(MEN),
+    "person": _after(ANYONE),
+    "named": rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}\p{{N}}])(?:{_FIRST})(?:-\p{{Lu}}[\p{{L}}\p{{M}}]+)?[ \x{{A0}}]{_NAME}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # Every entity holds one of these or follows one of the titles; few texts hold any, and a look
 # for them is far cheaper than all patterns.
 TRACES = "[0-9@_]|sk-|AKIA"
-TITLES = ("Mr", "Ms", "Mme", "Sra", "Dra", "Sr", "Frau", "adame", "eñor", "Herr", "onsieur", "оспо")
+TITLES = ("Mr", "Ms", "Mme", "Sra", "Dra", "Sr", "Frau", "adame", "eñor", "Herr", "onsieur", "оспо", "Dr", "Prof")
 # What comes before the national number and is kept: the country code and the leading zero.
 DIALLED_FIRST = r"^(?:(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}))?0?"
 LATIN, CYRILLIC = "bdfgklmnprstvz", "бдфгклмнпрствз"
@@ -70,7 +98,7 @@ def _has_entity(text: Column) -> Column:
     maybe = text.rlike(TRACES)
     for title in TITLES:
         maybe = maybe | text.contains(title)
-    return F.coalesce(maybe & text.rlike(ANY), F.lit(False))
+    return F.coalesce((maybe & text.rlike(ANY)) | text.rlike(PATTERNS["named"]), F.lit(False))
 
 
 def _kind(entity: Column) -> Column:
@@ -79,6 +107,20 @@ def _kind(entity: Column) -> Column:
     return found.when(entity.rlike(r"[0-9]"), "secret").when(entity.rlike("^[a-f]{32,}$|^sk-|^gh._|^AKIA"), "secret").otherwise("name")
 
 
+def _gender(before: Column, name: Column) -> Column:
+    """``woman``, ``man`` or ``person`` from the title that ends ``before``, or else from the
+    first name."""
+
+    def titled(titles: str) -> Column:
+        return before.rlike(rf"(?:^|[^\p{{L}}\p{{N}}])(?:{titles})[\s\x{{A0}}](?:{ANYONE}[\s\x{{A0}}])*$")
+
+    found = F.when(titled(WOMEN), "woman").when(titled(MEN), "man")
+    first = F.regexp_extract(name, r"^[\p{L}\p{M}]+", 0)
+    for gender, names in FIRST_NAMES.items():
+        found = found.when(first.isin(*names), gender)
+    return found.otherwise("person")
+
+
 def _canonical(kind: Column, entity: Column) -> Column:
     """What makes two mentions the same entity: digits without their format, phone numbers
     without their country code, emails in any case."""
@@ -128,7 +170,7 @@ def _draw(kind: Column, value: Column, attempt: Column, key: str) -> Column:
 
         places = F.sequence(F.lit(1), F.greatest(F.lit(2), F.floor(F.length(word) / 2).cast("int")) + F.least(attempt, F.lit(6)))
         body = F.array_join(F.transform(places, lambda i: F.concat(sound(i, consonants), sound(-i, vowels))), "")
-        # Names of women end in a, names of men in a consonant.
+        # Names of women end in a, all others in a consonant.
         full = F.initcap(F.concat(body, sound(F.lit(0), consonants), F.when(kind == "woman", vowels[0]).otherwise("")))
         # An initial stays one letter beside a longer word, which keeps names apart.
         initial = (F.length(word) == 1) & value.rlike(r"\p{Lu}[\p{L}\p{M}]")
@@ -146,7 +188,7 @@ def _draw(kind: Column, value: Column, attempt: Column, key: str) -> Column:
         F.when(kind == "email", F.concat(mail, host_end)).when(kind == "address", F.array_join(octets, "."))
         .when((kind == "secret") & value.rlike("^[0-9a-f]+$"), F.array_join(hexadecimal, ""))
         .when(kind == "secret", F.concat(prefix, key_body))
-        .when(kind.isin("woman", "man"), names)
+        .when(kind.isin("woman", "man", "person"), names)
         .otherwise(F.array_join(F.transform(characters, letter), ""))
     )
 
@@ -194,7 +236,7 @@ def replace_entities(docs: DataFrame, key: str, work: Workspace) -> DataFrame:
     mentions = mentions.select("doc_id", F.posexplode(F.arrays_zip("entity", "before")).alias("place", "_m"))
     mentions = mentions.select("doc_id", "place", "_m.*").where("entity is not null")
     kind = _kind(F.col("entity"))
-    gender = F.when(F.col("before").rlike(rf"(?:^|[^\p{{L}}\p{{N}}])(?:{WOMEN})[\s\x{{A0}}]$"), "woman").otherwise("man")
+    gender = _gender(F.col("before"), F.col("entity"))
     mentions = mentions.select("doc_id", "place", "entity", F.when(kind == "name", gender).otherwise(kind).alias("kind"))
     mentions = work.pin(mentions.withColumn("value", _canonical(F.col("kind"), F.col("entity"))), "mentions")
     chosen = surrogate_table(mentions.select("kind", "value"), key, work)

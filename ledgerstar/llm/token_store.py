@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from ledgerstar.llm.text_encoder import encoder, read_tokenizer, to_bytes
 
-# The dictionary is fitted on this many documents, chosen by a hash of their ids; it only
-# affects compression, never the ids, which cover every document.
+# The dictionary is fitted on at most this many documents, chosen by a hash of their ids; it
+# only affects compression, never the ids, which cover every document.
 DICTIONARY_DOCUMENTS = 1_000
 DICTIONARY_BYTES = 64 * 1024
 CHUNK_BYTES = 4 * 1024 * 1024
@@ -46,19 +46,26 @@ def _encoded(batch: pa.RecordBatch, tokenizer_json: str, end_id: int | None) ->
         yield from zip(rows["doc_id"].to_pylist(), rows["part"].to_pylist(), (x + tail for x in ids), strict=True)
 
 
+def _dictionary_sample(docs: DataFrame) -> DataFrame:
+    """The documents whose ids have the smallest hashes. The hashes are ranked without the texts,
+    so that only the chosen texts leave their partitions."""
+    place = F.xxhash64("doc_id")
+    last = docs.select(place.alias("place")).orderBy("place").limit(DICTIONARY_DOCUMENTS).agg(F.max("place")).first()[0]
+    return docs.where(place <= F.lit(last).cast("long")).limit(DICTIONARY_DOCUMENTS)
+
+
 def _train_dictionary(docs: DataFrame, tokenizer, end_id: int | None) -> bytes:
     """A dictionary from a bounded sample; empty when there is too little to learn from."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        samples = [ids for b in batches for _, _, ids in _encoded(b, tokenizer.value, end_id)]
+        samples = sorted(ids for b in batches for _, _, ids in _encoded(b, tokenizer.value, end_id))
         try:
             trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
         except (zstandard.ZstdError, ValueError):
             trained = b""
         yield pa.RecordBatch.from_arrays([pa.array([trained], pa.binary())], names=["dictionary"])
 
-    sample = docs.orderBy(F.xxhash64("doc_id"), "text").limit(DICTIONARY_DOCUMENTS).withColumn("part", F.lit(0))
-    rows = sample.coalesce(1).mapInArrow(train, "dictionary binary").collect()
+    rows = _dictionary_sample(docs).withColumn("part", F.lit(0)).coalesce(1).mapInArrow(train, "dictionary binary").collect()
     return bytes(rows[0]["dictionary"]) if rows else b""
 
 

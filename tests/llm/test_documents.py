@@ -64,17 +64,27 @@ def test_quality_measures(docs, empty):
 def test_token_counts_and_cache(spark, docs, empty, scratch):
     path = tokenizer("byte_bpe_50k.json")
     lib = Tokenizer.from_file(path)
-    for _ in range(2):  # the second run finds every text in the cache
+    files = []
+    for _ in range(2):
         rows = token_counts.count_tokens(docs, path, scratch).collect()
+        files.append([sorted(names) for _, _, names in os.walk(scratch)])
         for r in rows:
             text = TEXTS[r.doc_id] or ""
             assert (r.n_bytes, r.n_tokens) == (len(text.encode()), len(lib.encode(text, add_special_tokens=False).ids)), text
         assert len(rows) == len(ROWS)
+    assert files[0] == files[1]  # the second run finds every text in the cache and writes nothing
     (folder,) = os.listdir(scratch)
     assert spark.read.parquet(f"{scratch}/{folder}").count() == len({t or "" for t in TEXTS})
     assert token_counts.count_tokens(empty, path, scratch).count() == 0
 
 
+def test_first_counts_merge_copies_before_texts_move(docs, scratch, monkeypatch):
+    few = token_counts.count_tokens(docs, tokenizer("byte_bpe_50k.json"), f"{scratch}/few").orderBy("doc_id").collect()
+    monkeypatch.setattr(token_counts, "BROADCAST_DIGESTS", 0)
+    many = token_counts.count_tokens(docs, tokenizer("byte_bpe_50k.json"), f"{scratch}/many").orderBy("doc_id").collect()
+    assert few == many
+
+
 def test_token_store_round_trip(spark, docs, empty):
     path, store = tokenizer("word_bpe_49k.json"), Workspace(spark, "test").path("store")
     lib = Tokenizer.from_file(path)
@@ -173,8 +183,9 @@ def test_pairs_at_a_lower_threshold_are_found(spark):
     assert found.where("not kept").count() >= 0.998 * pairs
 
 
-def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 5)
+@pytest.mark.parametrize("bound", [("BLOCK_DOCUMENTS", 5), ("BLOCK_SHINGLES", 700)])
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch, bound):
+    monkeypatch.setattr(near_duplicates, *bound)
     base = [f"w{i}" for i in range(150)]
     rows = [(i, " ".join(base[:-1] + [f"end{i}"])) for i in range(40)]
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), Workspace(spark, "test"))
