@@ -4,10 +4,12 @@ Hashing every document once per table is the costly part of banding. Here two sm
 collections of hash groups are computed, and each of the many tables is keyed by one group
 from either collection: ``m`` + ``m`` groups give ``m * m`` tables.
 
-Tables only propose: documents that meet in a table, directly or through others, form a
-candidate group, and every pair within one is confirmed on full shingle sets. Groups are
-split into blocks of bounded size that are compared pair by pair of blocks, so no task holds
-a large group, and only a spanning set of links leaves a task, never all pairs.
+Tables only propose; links are confirmed on full shingle sets, in two steps. First every
+document is compared with the smallest one it meets in any table, its hub, and with the others
+of that hub. Then only tables that still hold documents of different groups are compared in
+full. Documents that merely hang together through others are never brought into one task.
+Large groups are split into blocks of bounded size, and only a spanning set of links leaves a
+task, never all pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.storage import Workspace
@@ -174,6 +176,54 @@ def _confirmer(percent: int):
     return confirm
 
 
+def _blocks(n: Column, shingle_count: Column) -> Column:
+    return F.ceil(F.greatest(n / BLOCK_DOCUMENTS, shingle_count / BLOCK_SHINGLES)).cast("int")
+
+
+def _hub_tasks(first: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``doc_id`` and ``task``: the documents of each hub in blocks, the hub itself in all of them."""
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    members = first.join(sizes, "hub").select("doc_id", "hub", block.alias("block"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    hubs = sizes.select(F.col("hub").alias("doc_id"), "hub", every)
+    return members.union(hubs).distinct().select("doc_id", F.xxhash64("hub", "block").alias("task"))
+
+
+def _open_tasks(met: DataFrame, first: DataFrame, sizes: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``task`` for tables whose documents are not all in one group yet.
+
+    A table is settled too if all its documents were compared in a single block. Documents of a
+    hub's largest group need no comparison among themselves: they meet the others only, so a few
+    strays in a very large group cost one more pass over it, not its square."""
+    own = first.select("doc_id", "n_shingles", F.col("hub").alias("least")).join(labels, "doc_id", "left")
+    rows = met.join(own.withColumn("label", F.coalesce("label", "doc_id")), "doc_id")
+    tables = rows.groupBy("table_key", "hub").agg(F.min("least").alias("least"), F.min("label").alias("low"), F.max("label").alias("high"))
+    compared = (F.col("least") == F.col("hub")) & (F.coalesce("blocks", F.lit(0)) == 1)
+    unsettled = tables.where("low <> high").join(sizes, "hub", "left").where(~compared).select("table_key")
+    rows = rows.join(unsettled, "table_key", "left_semi").select("doc_id", "hub", "label", "n_shingles").distinct()
+
+    groups = rows.groupBy("hub", "label").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("s"))
+    hubs = groups.groupBy("hub").agg(F.max(F.struct("n", "s", "label")).alias("main"), F.sum("n").alias("n"), F.sum("s").alias("s"))
+    hubs = hubs.select(
+        "hub",
+        F.col("main.label").alias("main"),
+        _blocks(F.col("n") - F.col("main.n"), F.col("s") - F.col("main.s")).alias("strays"),
+        _blocks(F.col("main.n"), F.col("main.s")).alias("mains"),
+    )
+    stray, spread = F.col("label") != F.col("main"), F.xxhash64("doc_id")
+    block = F.when(stray, F.pmod(spread, F.col("strays"))).otherwise(F.col("strays") + F.pmod(spread, F.col("mains"))).cast("int")
+    partners = F.col("strays") + F.when(stray, F.col("mains")).otherwise(0)
+    placed = rows.join(hubs, "hub").select("doc_id", "hub", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"))
+    return placed.select("doc_id", F.xxhash64("hub", F.least("block", "other"), F.greatest("block", "other")).alias("task"))
+
+
+def _confirmed(texts: DataFrame, tasks: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Links (``doc_id``, ``hub``) among the documents of each task."""
+    # Merged at every size: a plan that suits few candidates would not suit many.
+    rows = texts.join(tasks.hint("merge"), "doc_id").repartition("task").sortWithinPartitions("task", "doc_id")
+    return work.pin(rows.select("task", "doc_id", "text").mapInArrow(_confirmer(percent), "doc_id long, hub long"), "links")
+
+
 def near_duplicates(docs: DataFrame, work: Workspace, percent: int = 85) -> DataFrame:
     """Groups of documents linked by a shingle similarity of ``percent`` or more.
 
@@ -198,21 +248,16 @@ def near_duplicates(docs: DataFrame, work: Workspace, percent: int = 85) -> Data
     )
     tables = sides.select("doc_id", F.explode("a").alias("a"), "b").select("doc_id", "a", F.explode("b").alias("b"))
     tables = tables.select("doc_id", F.xxhash64("a.place", "a.key", "b.place", "b.key").alias("table_key"))
-    candidates = components(_shared(tables, "table_key").select("doc_id", "hub"), work)
-
-    # Blocks of a candidate group, and a task for every pair of its blocks.
-    sized = candidates.join(nodes.select("doc_id", "n_shingles"), "doc_id")
-    blocks = F.greatest(F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    sizes = sized.groupBy("label").agg(F.ceil(blocks).cast("int").alias("blocks"))
-    placed = candidates.join(sizes, "label").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    placed = placed.select("doc_id", "label", "block", partner).select(
-        "doc_id", F.xxhash64("label", F.least("block", "other"), F.greatest("block", "other")).alias("task")
-    )
-    # Merged at every size: a plan that suits few candidates would not suit many.
-    texts = docs.join(placed.hint("merge"), "doc_id").repartition("task").sortWithinPartitions("task", "doc_id")
-    links = work.pin(texts.select("task", "doc_id", "text").mapInArrow(_confirmer(percent), "doc_id long, hub long"), "links")
-    found = components(links, work)
+    met = work.pin(_shared(tables, "table_key").select("doc_id", "table_key", "hub"), "tables")
+
+    first = met.groupBy("doc_id").agg(F.min("hub").alias("hub")).join(nodes.select("doc_id", "n_shingles"), "doc_id")
+    first = work.pin(first, "hubs")
+    texts = work.pin(docs.join(first.select("doc_id").hint("merge"), "doc_id"), "texts")
+    sizes = first.groupBy("hub").agg(_blocks(F.count(F.lit(1)), F.sum("n_shingles")).alias("blocks"))
+    links = _confirmed(texts, _hub_tasks(first, sizes), percent, work)
+    labels = components(links, work)
+    more = _confirmed(texts, _open_tasks(met, first, sizes, labels), percent, work)
+    found = components(labels.withColumnRenamed("label", "hub").union(more), work)
 
     grouped = nodes.select("digest", F.col("doc_id").alias("_node")).join(found.withColumnRenamed("doc_id", "_node"), "_node", "left")
     grouped = grouped.select("digest", F.coalesce("label", "_node").alias("component_id"))

@@ -192,6 +192,43 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch, bound):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_half_similar_chains_stay_apart(spark, monkeypatch):
+    # Each made-up text shares about two thirds of its shingles with the next one.
+    rows = [(i, " ".join(f"w{j}" for j in range(20 * i, 20 * i + 104))) for i in range(1500)]
+    tasks, confirm = [], near_duplicates._confirmed
+
+    def watched(texts, placed, *rest):
+        tasks.append(placed.groupBy("task").count().agg(F.max("count")).first()[0] or 0)
+        return confirm(texts, placed, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", watched)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), Workspace(spark, "test"))
+    assert found.where("not kept").count() == 0
+    assert len(tasks) == 2 and max(tasks) <= 8
+
+
+def test_strays_of_a_large_group_meet_all_its_blocks(spark, monkeypatch):
+    """Groups that only some blocks connect end up as one, as when all pairs are compared."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 4)
+    rng, words = random.Random(3), [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(90):
+        texts.append(" ".join(words))
+        words[rng.randrange(120)] = f"n{len(texts)}"
+    sets = [set(near_duplicates.shingles(t.encode()).tolist()) for t in texts]
+    root = list(range(len(sets)))
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets[:a]):
+            if 100 * len(x & y) >= 85 * len(x | y):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    order = list(range(len(sets)))
+    rng.shuffle(order)
+    low = {r: min(order[i] for i, q in enumerate(root) if q == r) for r in set(root)}
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(zip(order, texts)), "doc_id long, text string"), Workspace(spark, "test"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {order[i]: low[r] for i, r in enumerate(root)}
+
+
 def test_shards_are_even_and_keep_groups(spark, empty):
     rows = [(i, i // 4 if i < 80 else (500 if i < 140 else None)) for i in range(241)]
     docs = spark.createDataFrame(rows, "doc_id long, link long").withColumn("shard", F.lit("old"))
