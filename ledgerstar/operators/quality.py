@@ -133,24 +133,6 @@ def dq_gate(report: Sequence[dict]) -> list[str]:
     return [r["dq_check_name"] for r in report if r["critical"] and r["rows_failed"] > 0]
 
 
-def dq_report(delta: DataFrame, table: str) -> DataFrame:
-    """The suite of ``table`` over ``delta`` as a DataFrame, one row per check, computed
-    lazily with one aggregate and an ``unpivot``."""
-    checks = SUITES[table]()
-    agg = delta.agg(
-        F.count(F.lit(1)).alias("rows_checked"), *[c.failed.alias(c.name) for c in checks]
-    )
-    long = agg.unpivot("rows_checked", [c.name for c in checks], "dq_check_name", "rows_failed")
-    return long.select(
-        F.lit("silver").alias("dq_layer_name"),
-        F.lit(table).alias("dq_table_name"),
-        "dq_check_name",
-        F.col("rows_checked").cast("long").alias("rows_checked"),
-        F.coalesce(F.col("rows_failed"), F.lit(0)).cast("long").alias("rows_failed"),
-        F.when(F.coalesce(F.col("rows_failed"), F.lit(0)) > 0, "FAILED").otherwise("PASSED").alias("dq_status"),
-    )
-
-
 def _row_predicates(table: str) -> dict[str, Column]:
     """Per-row form of the checks that test one row at a time."""
     if table == "customers":

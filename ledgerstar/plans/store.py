@@ -94,29 +94,22 @@ class Warehouse:
 
     def _load_log(self, name: str) -> list[dict]:
         if name not in self._logs:
-            try:
-                rows = self._log_reader(name).collect()
-                self._logs[name] = [r.asDict() for r in rows]
-            except AnalysisException:
-                self._logs[name] = []
+            self._logs[name] = [r.asDict() for r in self.log_frame(name).collect()]
             if name == "step_run":
                 self._logs[name].sort(key=lambda r: r["seq"])
         return self._logs[name]
 
     def log_frame(self, name: str) -> DataFrame:
-        """Log ``name`` as a DataFrame read from storage (empty when nothing was logged)."""
+        """Log ``name`` as a DataFrame read from storage. It is empty when nothing was logged;
+        a log that exists but can't be read is an error, never an empty log."""
+        reader = self.spark.read.schema(LOG_SCHEMAS[name]).option("recursiveFileLookup", "true")
         try:
-            return self._log_reader(name)
-        except AnalysisException:
+            return reader.parquet(self._path("_logs", name))
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMAS[name])
 
-    def _log_reader(self, name: str) -> DataFrame:
-        return (
-            self.spark.read.schema(LOG_SCHEMAS[name])
-            .option("recursiveFileLookup", "true")
-            .parquet(self._path("_logs", name))
-        )
-
     def append_log(self, name: str, rows: list[dict]) -> None:
         """Append records durably; they are visible once the write commits."""
         if not rows:

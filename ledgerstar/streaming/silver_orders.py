@@ -80,8 +80,10 @@ def announce_delivery(spark: SparkSession, markers_dir: str, delivery: int, fold
 
 def start_silver_orders_stream(spark: SparkSession, markers_dir: str, wh: Warehouse, checkpoint_dir: str):
     """Apply every delivery announced in ``markers_dir`` and not yet applied, then stop.
+    All open deliveries form one batch and are applied by their number, so the order does not
+    hang on the times of the marker files. A batch that is run again skips what it has applied.
     Returns the finished :class:`StreamingQuery`."""
-    markers = spark.readStream.schema(MARKER).option("maxFilesPerTrigger", 1).parquet(markers_dir)
+    markers = spark.readStream.schema(MARKER).parquet(markers_dir)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         for marker in batch.orderBy("delivery").collect():

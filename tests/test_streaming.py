@@ -3,6 +3,8 @@ each, in order, across restarts, with rejected batches changing nothing."""
 
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerstar.plans.store import Warehouse
@@ -60,3 +62,24 @@ def test_every_file_of_a_delivery_is_loaded(spark):
     wh = Warehouse(spark, f"{root}/warehouse")
     start_silver_orders_stream(spark, f"{root}/markers", wh, f"{root}/checkpoint")
     assert silver_orders(wh).count() == 40
+
+
+def test_open_deliveries_are_applied_by_number(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for delivery in (2, 1):
+        _land(spark, root, delivery)
+    wh = Warehouse(spark, f"{root}/warehouse")
+    start_silver_orders_stream(spark, f"{root}/markers", wh, f"{root}/checkpoint")
+    steps = [(r["delivery"], r["rows_inserted"]) for r in wh.committed_steps()]
+    assert steps == [(1, 2), (2, 1)]
+
+
+def test_an_unreadable_log_is_not_taken_for_an_empty_one(spark, scratch, monkeypatch):
+    assert Warehouse(spark, scratch).log("step_run") == []
+
+    def refuse(*_args, **_options):
+        raise AnalysisException("access denied")
+
+    monkeypatch.setattr(type(spark.read), "parquet", refuse)
+    with pytest.raises(AnalysisException):
+        Warehouse(spark, scratch).log("step_run")
