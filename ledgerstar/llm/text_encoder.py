@@ -12,12 +12,12 @@ import hashlib
 import json
 import os
 import string
+import struct
 from collections.abc import Callable, Iterable
 
-import numpy as np
-
-# Pieces a worker remembers before it starts afresh; bounds its memory to about 80 MB.
-MAX_PIECES = 400_000
+# Pieces a worker remembers before it starts afresh; bounds its memory to about 20 MB. Most new
+# pieces are rare and never come again, so remembering more of them saves little time.
+MAX_PIECES = 100_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -32,7 +32,7 @@ def tokenizer_digest(tokenizer_json: str) -> str:
 
 def to_bytes(ids: list[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit integers."""
-    return np.asarray(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _piece_rule(config: dict) -> str:
@@ -58,6 +58,7 @@ class TextEncoder:
     def __init__(self, tokenizer_json: str, value: Callable[[list[int]], object]):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task owns one core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
@@ -65,6 +66,10 @@ class TextEncoder:
         self.value = value
         self.known: dict[str, object] = {}
         self.tails: dict[str, object] = {}
+        # Accented Latin letters as both kinds of tokenizer write them, by their bytes.
+        alphabet = ByteLevel(add_prefix_space=False, use_regex=False)
+        accented = [chr(c) for c in range(0x80, 0x100) if chr(c).isalpha()]
+        self.accented = str.maketrans({c: alphabet.pre_tokenize_str(c)[0][0] for c in accented})
 
     def _encode(self, texts: list[str]) -> list[object]:
         return [self.value(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -106,7 +111,7 @@ class TextEncoder:
     def _core(self, piece: str) -> tuple[str, str]:
         """A piece as a word and the punctuation after it. Both kinds of tokenizer always part
         letters from punctuation, so few new pieces need the library."""
-        if "<" in piece:  # could hold a special token
+        if "<" in piece or "\u0130" in piece:  # could hold a special token; lower-cased, it ends in a mark
             return piece, ""
         word = piece.rstrip(string.punctuation)
         if not word[-1:].isalpha():
@@ -114,7 +119,30 @@ class TextEncoder:
         tail = piece[len(word) :]
         return (word.lower() if self.rule == "words" and word.isascii() else word), tail
 
+    def _learn_words(self, new: set[str]) -> set[str]:
+        """Encode the new pieces that are one Latin word, with or without punctuation after it,
+        and return the others. Nearly all new pieces are such words, and the library's text
+        preparation would only change their case: the model can take them as they are."""
+        lower, start = self.rule == "words", "" if self.rule == "words" else "\u0120"
+        tokenize, value, others, tails = self.model.tokenize, self.value, set(), {}
+        for piece in new:
+            word = piece.rstrip(string.punctuation)
+            if not word.isalpha() or not (word.isascii() or max(word) <= "\u00ff"):
+                others.add(piece)
+                continue
+            if len(word) < len(piece):
+                tails[piece] = piece[len(word) :]
+            word = word.lower() if lower else word
+            word = word if word.isascii() else word.translate(self.accented)
+            self.known[piece] = value([x.id for x in tokenize(start + word)])
+        unseen = list(set(tails.values()).difference(self.tails))
+        self.tails.update(zip(unseen, self._encode(unseen), strict=True))
+        for piece, tail in tails.items():
+            self.known[piece] += self.tails[tail]
+        return others
+
     def _learn(self, new: set[str]) -> None:
+        new = self._learn_words(new)
         cores = {p: self._core(p) for p in new}
         wanted = {core for core, _ in cores.values()}.difference(self.known)
         texts = {p: self._piece_text(p) for p in wanted}
