@@ -85,3 +85,13 @@ def restrict_to_keys(
     if big_rows < max(RESTRICT_MIN_ROWS, 8 * small_rows):
         return big
     return big.join(F.broadcast(small.select(*keys).where(F.col(keys[0]).isNotNull())), list(keys), "left_semi")
+
+
+# Largest dimension sent whole to every executor for its keys: two numbers a row, about 100 MB as held.
+BROADCAST_DIMENSION_ROWS = 2_000_000
+
+
+def small_dimension(dim: DataFrame, rows: int) -> DataFrame:
+    """``dim`` marked for a broadcast when its exact row count is small enough, so that looking
+    up its keys doesn't shuffle the order lines."""
+    return F.broadcast(dim) if rows <= BROADCAST_DIMENSION_ROWS else dim

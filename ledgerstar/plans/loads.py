@@ -25,6 +25,7 @@ from ledgerstar.operators.incremental import (
     flag_changes_by_key,
     flag_unmatched,
     restrict_to_keys,
+    small_dimension,
     upsert_by_key,
 )
 from ledgerstar.operators.keys import number_in_order
@@ -252,8 +253,7 @@ def _append_new_lines(ctx: StepContext, flagged: DataFrame) -> Outcome:
         quarantine(ctx, failing_checks(flagged.where(in_delta), "orders", columns), "orders")
         return Outcome("FAILED", n, to_load, 0, 0, message="rejected by critical checks: " + ", ".join(failed))
     added = {"dwh_row_hash": row_fingerprint(*HASHED["orders"]), "dwh_create_date": ctx.run_time_lit()}
-    rows = flagged.where(in_delta).withColumns(added).select(*SILVER_ORDERS.fieldNames())
-    location = wh.write_segment(rows, "silver.orders", to_load)
+    location = wh.write_segment(flagged.where(in_delta), "silver.orders", to_load, added)
     total = wh.table_rows("silver.orders") + to_load
     return Outcome("SUCCESSFUL", n, to_load, 0, to_load, location, "append", table_rows=total)
 
@@ -349,6 +349,8 @@ def load_fact_orders(ctx: StepContext) -> Outcome:
     products = restrict_to_keys(
         wh.read("gold.dim_products"), candidates, ["product_id"], pending, wh.table_rows("gold.dim_products")
     )
+    customers = small_dimension(customers, wh.table_rows("gold.dim_customers"))
+    products = small_dimension(products, wh.table_rows("gold.dim_products"))
     resolved = resolve_fact_keys(candidates, customers, products)
     pair = ["order_id", "product_key"]
     for part in wh.history("gold.fact_orders"):

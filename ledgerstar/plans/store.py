@@ -28,7 +28,7 @@ import threading
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerstar import schemas
@@ -59,6 +59,8 @@ LOG_SCHEMAS = {
 # bucket of the first one. Smaller segments would end up in many tiny files.
 BUCKETED_ROWS, ROWS_PER_BUCKET, MOST_BUCKETS = 5_000_000, 1_000_000, 8_192
 BUCKET_KEY = "order_id"
+# Row hashes are half of a silver table as text; this codec halves them, the default leaves them.
+CODEC = "zstd"
 
 
 def shared_root(spark: SparkSession, name: str) -> str:
@@ -183,33 +185,39 @@ class Warehouse:
         found = re.search(r"-buckets-(\d+)$", location)
         return int(found[1]) if found else None
 
-    def write_segment(self, df: DataFrame, table: str, rows: int) -> str:
-        """Write an unpublished segment of about ``rows`` rows of an append table; its location."""
-        location = self.new_location(table)
+    def write_segment(self, df: DataFrame, table: str, rows: int, added: dict[str, Column] | None = None) -> str:
+        """Write an unpublished segment of about ``rows`` rows of an append table; its location.
+        Columns ``added`` are computed where the rows are written, so they are never shuffled."""
+        location, columns = self.new_location(table), TABLE_SCHEMAS[table].fieldNames()
+        df = df.select(*(c for c in columns if c not in (added or {})))
         if rows < BUCKETED_ROWS:
-            self.write(df, location)
+            self.write(df.withColumns(added or {}).select(*columns), location)
             return location
         held = [n for n in map(self._buckets, self.table_locations(table)) if n]
         buckets = held[-1] if held else min(MOST_BUCKETS, max(2, rows // ROWS_PER_BUCKET))
         location += f"-buckets-{buckets}"
         name = "segment_" + uuid.uuid4().hex  # Spark writes buckets only through a table
-        placed = df.repartition(buckets, BUCKET_KEY).write.bucketBy(buckets, BUCKET_KEY).sortBy(BUCKET_KEY)
-        placed.format("parquet").option("path", location).saveAsTable(name)
+        placed = df.repartition(buckets, BUCKET_KEY).withColumns(added or {}).select(*columns)
+        writer = placed.write.bucketBy(buckets, BUCKET_KEY).sortBy(BUCKET_KEY).option("compression", CODEC)
+        writer.format("parquet").option("path", location).saveAsTable(name)
         self.spark.sql(f"DROP TABLE {name}")  # only its name: the files stay
         return location
 
     def history(self, table: str) -> list[DataFrame]:
         """The committed rows of an append table for matching by order: all bucketed segments as
-        one table, which needs no shuffle, and the other segments."""
+        one table, which needs no shuffle, and the other segments. None before the first load, so
+        that nothing is shuffled to be matched with no rows."""
         parts: dict[int | None, list[str]] = {None: []}
         for location in self.table_locations(table):
             parts.setdefault(self._buckets(location), []).append(location)
         plain = parts.pop(None)
-        return [self._bucketed(table, n, locations) for n, locations in parts.items()] + [self.read(table, plain)]
+        return [self._bucketed(table, n, locations) for n, locations in parts.items()] + ([self.read(table, plain)] if plain else [])
 
     def _bucketed(self, table: str, buckets: int, locations: list[str]) -> DataFrame:
         """Segments as the partitions of a table in the session's catalog, which tells Spark how
         they are bucketed. The load log stays the only record of what is committed."""
+        # Else a join on the order id and further columns would shuffle the buckets again.
+        self.spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
         name = "history_" + hashlib.sha256(f"{self.root}|{table}|{buckets}|{'|'.join(locations)}".encode()).hexdigest()[:32]
         if not self.spark.catalog.tableExists(name):
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMAS[table])
@@ -223,7 +231,7 @@ class Warehouse:
 
     def write(self, df: DataFrame, location: str) -> None:
         """Write ``df`` to an unpublished location; never overwrites."""
-        df.write.mode("errorifexists").parquet(location)
+        df.write.mode("errorifexists").parquet(location, compression=CODEC)
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write an intermediate result to storage and read it back.

@@ -5,6 +5,7 @@ load, a rerun is a no-op, and a resumed refresh equals an uninterrupted one."""
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerstar.plans.refresh import Interrupted, load_audit_summary, refresh_layers, refresh_warehouse, rerun_delivery, rerun_failed_deliveries
 from ledgerstar.plans.store import Warehouse
@@ -174,6 +175,23 @@ def test_bucketed_history_is_never_shuffled(spark, raw, refreshed, monkeypatch):
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1 and "dwh_row_hash" not in plan
 
 
+def test_first_load_is_matched_with_nothing_and_large_segments_shuffle_no_hash(spark, monkeypatch):
+    from ledgerstar.functions.hashing import row_fingerprint
+    from ledgerstar.operators.incremental import small_dimension
+    from ledgerstar.plans import store
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert wh.history("silver.orders") == [] and wh.history("gold.fact_orders") == []
+    monkeypatch.setattr(store, "BUCKETED_ROWS", 2)
+    lines = spark.range(4).select(*(F.col("id").cast(f.dataType).alias(f.name) if f.dataType.typeName() == "long" else F.lit(None).cast(f.dataType).alias(f.name) for f in store.TABLE_SCHEMAS["silver.orders"]))
+    hashed = {"dwh_row_hash": row_fingerprint(["order_id"])}
+    written = wh.read("silver.orders", [wh.write_segment(lines, "silver.orders", 4, hashed)])
+    assert written.where(F.col("dwh_row_hash") == row_fingerprint(["order_id"])).count() == 4
+    keys = spark.range(3)
+    assert "ResolvedHint" in small_dimension(keys, 3)._jdf.queryExecution().analyzed().toString()
+    assert small_dimension(keys, 10**9) is keys
+
+
 def test_orphan_order_blocks_the_fact_load(spark):
     orders = [(200, 10, 99, "1/1/2021", None, "1,00", 1, "0", "0", "1,00", 1)]
     raw = {
