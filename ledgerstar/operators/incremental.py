@@ -44,10 +44,14 @@ def flag_unmatched(source: DataFrame, targets: Sequence[DataFrame], on: Sequence
     return source.withColumn("_delta", ~matched).drop(*found)
 
 
-def upsert_by_key(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def upsert_by_key(target: DataFrame, incoming: DataFrame, key: str, rows: int | None = None) -> DataFrame:
     """``target`` with every row whose key is in ``incoming`` replaced by the incoming
-    row, and the other incoming rows added. Nothing is deleted."""
-    kept = target.join(incoming.select(key), key, "left_anti")
+    row, and the other incoming rows added. Nothing is deleted. When the exact number of incoming
+    ``rows`` is given and small enough, their keys are broadcast and the target is not shuffled."""
+    replaced = incoming.select(key)
+    if rows is not None and rows <= BROADCAST_KEY_ROWS:
+        replaced = F.broadcast(replaced)
+    kept = target.join(replaced, key, "left_anti")
     return kept.unionByName(incoming.select(*target.columns))
 
 

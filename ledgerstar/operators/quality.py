@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 @dataclass(frozen=True)
 class Check:
     name: str
-    failed: Column  # aggregate expression: number of failing rows
+    failed: Column | None  # aggregate expression: number of failing rows
     critical: bool
+    unique: tuple[str, ...] = ()  # instead of an expression: columns whose surplus copies fail
 
 
 def count_if(cond: Column) -> Column:
@@ -26,15 +27,21 @@ def count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
 
 
-def _surplus(*cols: str, within: Column | None = None) -> Column:
-    """Surplus copies: rows minus distinct values (a single column ignores NULLs; a
-    pair compares NULL parts as equal). ``within`` limits the rows counted."""
-    keep = F.lit(True) if within is None else within
-    value = F.col(cols[0]) if len(cols) == 1 else F.struct(*cols)
-    scoped = F.when(keep, value)
+def _surplus(col: str, within: Column | None = None) -> Column:
+    """Surplus copies: rows minus distinct values, NULLs ignored. ``within`` limits the rows counted."""
+    scoped = F.when(F.lit(True) if within is None else within, F.col(col))
     return (F.count(scoped) - F.count_distinct(scoped)).cast("long")
 
 
+def surplus_copies(df: DataFrame, columns: Sequence[str]) -> int:
+    """Rows minus distinct combinations of ``columns``; NULL parts compare as equal.
+
+    This is an aggregation of its own: beside other measures, every combination would carry their
+    buffers. Rows that are placed by one of the columns are not shuffled."""
+    copies = df.groupBy(*columns).agg((F.count(F.lit(1)) - 1).alias("_surplus"))
+    return copies.agg(F.coalesce(F.sum("_surplus"), F.lit(0))).first()[0]
+
+
 def _scoped(within: Column | None):
     """count_if restricted to the rows where ``within`` holds (all rows when None)."""
     if within is None:
@@ -81,7 +88,7 @@ def order_checks(within: Column | None = None) -> list[Check]:
     price_bad = p.isNull() | (p <= 0) | F.coalesce((q != 0) & (p * q != g), F.lit(False))
     n = _scoped(within)
     return [
-        Check("UNQ_ORDER_ID_PRODUCT_ID", _surplus("order_id", "product_id", within=within), True),
+        Check("UNQ_ORDER_ID_PRODUCT_ID", None, True, unique=("order_id", "product_id")),
         Check("ORDER_ID_NULL", n(F.col("order_id").isNull()), True),
         Check("CUSTOMER_ID_NULL", n(F.col("customer_id").isNull()), True),
         Check("PRODUCT_ID_NULL", n(F.col("product_id").isNull()), True),
@@ -98,15 +105,17 @@ SUITES = {"customers": customer_checks, "products": product_checks, "orders": or
 def dq_counts(
     delta: DataFrame, checks: Sequence[Check], extra: dict[str, Column] | None = None, within: Column | None = None
 ) -> dict:
-    """Run every check (and any ``extra`` aggregates) in one aggregation; returns the
-    single result row as a dict with ``rows_checked`` (rows where ``within`` holds, all
-    rows when None) and one entry per check."""
+    """Run every check (and any ``extra`` aggregates) in one aggregation, and one more for each
+    check of combined columns; returns a dict with ``rows_checked`` (rows where ``within`` holds,
+    all rows when None) and one entry per check."""
     checked = F.count(F.lit(1)) if within is None else count_if(within)
     aggs = [checked.alias("rows_checked")]
-    aggs += [c.failed.alias(c.name) for c in checks]
+    aggs += [c.failed.alias(c.name) for c in checks if c.failed is not None]
     aggs += [expr.alias(name) for name, expr in (extra or {}).items()]
     row = delta.agg(*aggs).collect()[0].asDict()
-    return {k: (0 if v is None else int(v)) for k, v in row.items()}
+    counts = {k: (0 if v is None else int(v)) for k, v in row.items()}
+    scoped = delta if within is None else delta.where(within)
+    return counts | {c.name: surplus_copies(scoped, c.unique) if counts["rows_checked"] else 0 for c in checks if c.unique}
 
 
 def dq_report_rows(counts: dict, checks: Sequence[Check], table: str, layer: str = "silver") -> list[dict]:

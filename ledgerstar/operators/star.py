@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstar.operators.quality import surplus_copies
 from ledgerstar.schemas import FACT_ORDERS, GOLD_MONEY
 
 DIM_ATTRIBUTES = {
@@ -39,12 +40,22 @@ def dimension_changes(silver: DataFrame, dim: DataFrame, dim_name: str) -> DataF
     return joined.where(changed).select(id_col, *attrs, "_existing_key")
 
 
+def customer_keys_by_order(orders: DataFrame, dim_customers: DataFrame, partitions: int) -> DataFrame:
+    """``customer_key`` of each order and customer, placed in ``partitions`` by the order id. Against
+    a large dimension only these pairs are shuffled, not whole order lines."""
+    buyers = orders.select("order_id", "customer_id").distinct()
+    keyed = buyers.join(dim_customers.select("customer_id", "customer_key"), "customer_id")
+    return keyed.repartition(partitions, "order_id")
+
+
 def resolve_fact_keys(orders: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Swap natural ids for surrogate keys (NULL when the id is unknown) and narrow
-    money to gold's 2 places (half away from zero)."""
-    customers = dim_customers.select("customer_id", "customer_key")
+    money to gold's 2 places (half away from zero). Customers may be the dimension or its keys by
+    order, from :func:`customer_keys_by_order`."""
+    by = [c for c in ("order_id", "customer_id") if c in dim_customers.columns]
+    customers = dim_customers.select(*by, "customer_key")
     products = dim_products.select("product_id", "product_key")
-    resolved = orders.join(customers, "customer_id", "left").join(products, "product_id", "left")
+    resolved = orders.join(customers, by, "left").join(products, "product_id", "left")
     money = {"gross_sales", "net_sales", "discount", "profit", "unit_price"}
     return resolved.select(
         *[F.col(c).cast(GOLD_MONEY).alias(c) if c in money else F.col(c) for c in FACT_ORDERS.fieldNames()]
@@ -138,7 +149,7 @@ def table_violations(df: DataFrame, table: str, kinds: Sequence[str] = ("NOT_NUL
 def violation_counts(
     df: DataFrame, table: str, skip: Sequence[str] = (), extra: dict[str, Column] | None = None
 ) -> tuple[dict, list[tuple[str, str, int]]]:
-    """Rows of ``df`` and its single-table constraint violations, in one aggregate.
+    """Rows of ``df`` and its single-table constraint violations.
 
     Returns ({"rows": n, **extra}, [(column, constraint type, count) with count > 0]).
     Constraints on ``skip`` columns are left out (their values are assigned later and
@@ -150,8 +161,11 @@ def violation_counts(
     ]
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [expr.alias(name) for name, expr in (extra or {}).items()]
-    aggs += [_violation_count(col, ctype, p).cast("long").alias(f"v{i}") for i, col, ctype, p in rules]
+    # Combined columns are compared apart from the rest, see surplus_copies.
+    pairs = {f"v{i}": col.split(",") for i, col, ctype, _p in rules if ctype == "UNIQUE" and "," in col}
+    aggs += [_violation_count(col, ctype, p).cast("long").alias(f"v{i}") for i, col, ctype, p in rules if f"v{i}" not in pairs]
     row = df.agg(*aggs).collect()[0].asDict()
+    row |= {v: surplus_copies(df.dropna(subset=cols), cols) for v, cols in pairs.items()}
     stats = {k: (row[k] or 0) for k in ["rows", *(extra or {})]}
     broken = [(col, ctype, row[f"v{i}"]) for i, col, ctype, _p in rules if row[f"v{i}"]]
     return stats, broken

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.hashing import row_fingerprint
 from ledgerstar.operators.cleanse import clean_customers, clean_products, parse_orders, repair_order_amounts
 from ledgerstar.operators.incremental import (
+    BROADCAST_DIMENSION_ROWS,
     created_or_kept,
     flag_changes_by_key,
     flag_unmatched,
@@ -30,8 +32,8 @@ from ledgerstar.operators.incremental import (
 )
 from ledgerstar.operators.keys import number_in_order
 from ledgerstar.operators.quality import SUITES, count_if, dq_counts, dq_gate, dq_report_rows, failing_checks
-from ledgerstar.operators.star import DIM_ATTRIBUTES, dimension_changes, resolve_fact_keys, violation_counts
-from ledgerstar.plans.store import Warehouse
+from ledgerstar.operators.star import DIM_ATTRIBUTES, customer_keys_by_order, dimension_changes, resolve_fact_keys, violation_counts
+from ledgerstar.plans.store import BUCKET_KEY, Warehouse
 from ledgerstar.schemas import RAW_COLUMNS, SILVER_ORDERS, GOLD_SCHEMAS
 from ledgerstar.sources.feeds import file_status, parse_feed_lines
 from ledgerstar.sources.files import number_lines
@@ -197,7 +199,7 @@ def load_silver_upsert(kind: str):
             "dwh_row_hash",
             created_or_kept(F.col("_target_dwh_create_date"), ctx.run_time_lit()).alias("dwh_create_date"),
         )
-        merged = upsert_by_key(silver, incoming, id_col)
+        merged = upsert_by_key(silver, incoming, id_col, to_load)
         location = wh.new_location(f"silver.{kind}")
         wh.write(merged, location)
         updates = counts["_updates"]
@@ -230,12 +232,14 @@ def load_order_lines(ctx: StepContext, lines: DataFrame) -> Outcome:
         restrict_to_keys(part.select(*keys, *rest), lines, ["order_id"], delivered, wh.table_rows("silver.orders"))
         for part in wh.history("silver.orders")
     ]
-    flagged = flag_unmatched(lines, loaded, keys, rest)
+    # A large delivery is placed by order once. Matching, checks and the write then leave it there.
+    buckets = wh.buckets_for(delivered)
+    flagged = flag_unmatched(lines.repartition(buckets, BUCKET_KEY) if buckets else lines, loaded, keys, rest)
     with persisted(flagged) as flagged:
-        return _append_new_lines(ctx, flagged)
+        return _append_new_lines(ctx, flagged, buckets)
 
 
-def _append_new_lines(ctx: StepContext, flagged: DataFrame) -> Outcome:
+def _append_new_lines(ctx: StepContext, flagged: DataFrame, buckets: int | None) -> Outcome:
     wh = ctx.wh
     in_delta = F.col("_delta")
     parsed_cols = ["order_date", "shipping_date", "gross_sales", "discount", "profit", "unit_price", "net_sales"]
@@ -253,7 +257,7 @@ def _append_new_lines(ctx: StepContext, flagged: DataFrame) -> Outcome:
         quarantine(ctx, failing_checks(flagged.where(in_delta), "orders", columns), "orders")
         return Outcome("FAILED", n, to_load, 0, 0, message="rejected by critical checks: " + ", ".join(failed))
     added = {"dwh_row_hash": row_fingerprint(*HASHED["orders"]), "dwh_create_date": ctx.run_time_lit()}
-    location = wh.write_segment(flagged.where(in_delta), "silver.orders", to_load, added)
+    location = wh.write_segment(flagged.where(in_delta), "silver.orders", to_load, added, buckets)
     total = wh.table_rows("silver.orders") + to_load
     return Outcome("SUCCESSFUL", n, to_load, 0, to_load, location, "append", table_rows=total)
 
@@ -302,7 +306,7 @@ def load_dimension(dim_name: str):
                 key_col, F.coalesce(F.col("_existing_key"), F.lit(base) + F.col("_ordinal"))
             )
         changed = keyed.select(*columns)
-        merged = upsert_by_key(dim, changed, id_col)
+        merged = upsert_by_key(dim, changed, id_col, n)
         location = wh.new_location(f"gold.{dim_name}")
         wh.write(merged, location)
         rows = wh.table_rows(f"gold.{dim_name}") + inserts
@@ -340,7 +344,8 @@ def load_fact_orders(ctx: StepContext) -> Outcome:
     if not segments:
         return Outcome("NO_OPERATION", n_source, 0, 0, 0)
     pending = sum(n for _, n in segments)
-    candidates = wh.read("silver.orders", [p for p, _ in segments])
+    candidates = reduce(DataFrame.unionByName, wh.history("silver.orders", [p for p, _ in segments]))
+    buckets = wh.buckets_for(pending)
     # Dimensions and facts are cut to the candidates' keys first when the candidates
     # are few (their count comes from the log), so neither is shuffled.
     customers = restrict_to_keys(
@@ -349,7 +354,10 @@ def load_fact_orders(ctx: StepContext) -> Outcome:
     products = restrict_to_keys(
         wh.read("gold.dim_products"), candidates, ["product_id"], pending, wh.table_rows("gold.dim_products")
     )
-    customers = small_dimension(customers, wh.table_rows("gold.dim_customers"))
+    if buckets and wh.table_rows("gold.dim_customers") > BROADCAST_DIMENSION_ROWS:
+        customers = customer_keys_by_order(candidates, customers, buckets)
+    else:
+        customers = small_dimension(customers, wh.table_rows("gold.dim_customers"))
     products = small_dimension(products, wh.table_rows("gold.dim_products"))
     resolved = resolve_fact_keys(candidates, customers, products)
     pair = ["order_id", "product_key"]
@@ -357,8 +365,9 @@ def load_fact_orders(ctx: StepContext) -> Outcome:
         # Cut by the candidates' orders, so that the dimensions are joined only once.
         existing = restrict_to_keys(part.select(*pair), candidates, ["order_id"], pending, wh.table_rows("gold.fact_orders"))
         resolved = resolved.join(existing, pair, "left_anti")
-    location = wh.write_segment(resolved, "gold.fact_orders", pending)
-    stats, broken = violation_counts(wh.read("gold.fact_orders", [location]), "fact_orders")
+    location = wh.write_segment(resolved, "gold.fact_orders", pending, buckets=buckets)
+    (written,) = wh.history("gold.fact_orders", [location])
+    stats, broken = violation_counts(written, "fact_orders")
     n = stats["rows"]
     if n == 0:
         return Outcome("NO_OPERATION", n_source, 0, 0, 0)

@@ -59,6 +59,7 @@ LOG_SCHEMAS = {
 # bucket of the first one. Smaller segments would end up in many tiny files.
 BUCKETED_ROWS, ROWS_PER_BUCKET, MOST_BUCKETS = 5_000_000, 1_000_000, 8_192
 BUCKET_KEY = "order_id"
+APPENDED = ("silver.orders", "gold.fact_orders")
 # Row hashes are half of a silver table as text; this codec halves them, the default leaves them.
 CODEC = "zstd"
 
@@ -185,16 +186,29 @@ class Warehouse:
         found = re.search(r"-buckets-(\d+)$", location)
         return int(found[1]) if found else None
 
-    def write_segment(self, df: DataFrame, table: str, rows: int, added: dict[str, Column] | None = None) -> str:
+    def buckets_for(self, rows: int) -> int | None:
+        """Number of buckets for a new segment of ``rows`` rows; None when it is too small for them.
+        All append tables share one number, so that rows placed for one stay in place for the next."""
+        if rows < BUCKETED_ROWS:
+            return None
+        # Else a join on the order id and further columns would shuffle the buckets again.
+        self.spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+        locations = [x for table in APPENDED for x in self.table_locations(table)]
+        held = [n for n in map(self._buckets, locations) if n]
+        return held[-1] if held else min(MOST_BUCKETS, max(2, rows // ROWS_PER_BUCKET))
+
+    def write_segment(
+        self, df: DataFrame, table: str, rows: int, added: dict[str, Column] | None = None, buckets: int | None = None
+    ) -> str:
         """Write an unpublished segment of about ``rows`` rows of an append table; its location.
-        Columns ``added`` are computed where the rows are written, so they are never shuffled."""
+        Columns ``added`` are computed where the rows are written, so they are never shuffled.
+        Rows that already lie in ``buckets`` partitions of the order id are not moved."""
         location, columns = self.new_location(table), TABLE_SCHEMAS[table].fieldNames()
         df = df.select(*(c for c in columns if c not in (added or {})))
         if rows < BUCKETED_ROWS:
             self.write(df.withColumns(added or {}).select(*columns), location)
             return location
-        held = [n for n in map(self._buckets, self.table_locations(table)) if n]
-        buckets = held[-1] if held else min(MOST_BUCKETS, max(2, rows // ROWS_PER_BUCKET))
+        buckets = buckets or self.buckets_for(rows)
         location += f"-buckets-{buckets}"
         name = "segment_" + uuid.uuid4().hex  # Spark writes buckets only through a table
         placed = df.repartition(buckets, BUCKET_KEY).withColumns(added or {}).select(*columns)
@@ -203,12 +217,12 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE {name}")  # only its name: the files stay
         return location
 
-    def history(self, table: str) -> list[DataFrame]:
-        """The committed rows of an append table for matching by order: all bucketed segments as
-        one table, which needs no shuffle, and the other segments. None before the first load, so
-        that nothing is shuffled to be matched with no rows."""
+    def history(self, table: str, locations: list[str] | None = None) -> list[DataFrame]:
+        """The committed rows of an append table (or those at ``locations``) for matching by order:
+        all bucketed segments as one table, which needs no shuffle, and the other segments. None
+        before the first load, so that nothing is shuffled to be matched with no rows."""
         parts: dict[int | None, list[str]] = {None: []}
-        for location in self.table_locations(table):
+        for location in self.table_locations(table) if locations is None else locations:
             parts.setdefault(self._buckets(location), []).append(location)
         plain = parts.pop(None)
         return [self._bucketed(table, n, locations) for n, locations in parts.items()] + ([self.read(table, plain)] if plain else [])
@@ -240,5 +254,5 @@ class Warehouse:
         staged files instead of recomputing the joins, and a lost executor only
         loses cached blocks, never the staged data."""
         location = self._path("_stage", f"{name}-{uuid.uuid4().hex}")
-        df.write.mode("errorifexists").parquet(location)
+        self.write(df, location)
         return self.spark.read.schema(df.schema).parquet(location)

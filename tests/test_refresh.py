@@ -175,6 +175,34 @@ def test_bucketed_history_is_never_shuffled(spark, raw, refreshed, monkeypatch):
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1 and "dwh_row_hash" not in plan
 
 
+def test_large_deliveries_are_placed_by_order_only_once(spark, raw, refreshed, monkeypatch):
+    """With more customers than can be broadcast: same tables, and whole order lines stay in their buckets."""
+    from ledgerstar.operators.star import customer_keys_by_order, resolve_fact_keys
+    from ledgerstar.plans import loads, store
+
+    monkeypatch.setattr(store, "BUCKETED_ROWS", 2)
+    monkeypatch.setattr(loads, "BROADCAST_DIMENSION_ROWS", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        refresh_warehouse(spark, raw, wh)
+        lines = wh.history("silver.orders")[0]
+        buckets = wh.buckets_for(2)
+        customers = customer_keys_by_order(lines, wh.read("gold.dim_customers"), buckets)
+        facts = resolve_fact_keys(lines, customers, F.broadcast(wh.read("gold.dim_products"))).repartition(buckets, "order_id")
+        plan = facts._jdf.queryExecution().executedPlan().toString()
+        copies = lines.groupBy("order_id", "product_id").count()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The pairs of order and customer by customer, the dimension, and the keys back by order.
+    assert plan.count("Exchange hashpartitioning") == 3 and "Exchange" not in copies
+    placed, plain = _snapshot(wh), _snapshot(refreshed[0])
+    for t in plain:
+        cut = (lambda rows: sorted(r[:-1] for r in rows)) if t.startswith("silver") else sorted
+        assert cut(placed[t]) == cut(plain[t]), t
+
+
 def test_first_load_is_matched_with_nothing_and_large_segments_shuffle_no_hash(spark, monkeypatch):
     from ledgerstar.functions.hashing import row_fingerprint
     from ledgerstar.operators.incremental import small_dimension
