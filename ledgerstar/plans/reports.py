@@ -72,6 +72,11 @@ def summarize(
     key, dim_of = DIMENSIONS[side]
     attrs = [g for g in grain if isinstance(g, str) and g != key]
     dim = dim_of(star).select(key, *attrs)
+    if key in grain:
+        # Each member is a group: counted before the join, which would gather all lines of a large
+        # customer in one task.
+        aggs = [_typed(n, F.sum(c) if k == "sum" else F.count_distinct(c)) for n, (k, c) in measures.items()]
+        return fact.groupBy(key).agg(*aggs).join(dim, key, "left").select(*grain_cols, *measures)
     per_member = all(k == "sum" or c == key for k, c in measures.values())
     if per_member:
         sums = {n: c for n, (k, c) in measures.items() if k == "sum"}

@@ -35,6 +35,12 @@ def test_no_python_evaluation(star, name):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_orders_are_counted_before_customers_are_named(star):
+    """Else the join brings all lines of the largest customer into one task."""
+    plan = reports.top_customers_by_orders(star)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Join") < plan.index("Aggregate")
+
+
 @pytest.mark.parametrize("name", sorted(n for n in TOP_N if "rank_gap" not in n and "coverage" not in n))
 def test_rank_filter_is_pushed_below_the_window(star, name):
     plan = _plan(getattr(reports, name)(star))
