@@ -267,13 +267,13 @@ KPI_LABELS = [
 
 
 def kpi_values(star: Star) -> DataFrame:
-    """The twenty headline measures as one wide row: one aggregate per table, joined
-    as single rows (no repeated scans of the fact table)."""
+    """The twenty headline measures as one wide row, joined from single rows. Each distinct count
+    reads its own column of the facts: in one aggregate with the rest, every order line would be
+    held once per count, with the buffers of all measures."""
     f = star.fact_orders.agg(
         F.sum("gross_sales").alias("g"),
         F.sum("net_sales").alias("n"),
         F.sum("quantity").alias("q"),
-        F.count_distinct("order_id").alias("o"),
         F.sum("profit").alias("p"),
         F.max("unit_price").alias("max_price"),
         F.min("unit_price").alias("min_price"),
@@ -284,12 +284,12 @@ def kpi_values(star: Star) -> DataFrame:
         F.count(days_to_ship()).alias("day_lines"),
         F.max(days_to_ship()).alias("max_days"),
         F.min(days_to_ship()).alias("min_days"),
-        F.count_distinct("customer_key").alias("cust_ordered"),
-        F.count_distinct("product_key").alias("prod_ordered"),
     )
+    ordered = {"o": "order_id", "cust_ordered": "customer_key", "prod_ordered": "product_key"}
+    distinct = [star.fact_orders.agg(F.count_distinct(c).alias(n)) for n, c in ordered.items()]
     c = star.dim_customers.agg(F.count("customer_key").alias("customers"))
     p = star.dim_products.agg(F.count("product_key").alias("products"))
-    row = f.join(c, how="inner", on=F.lit(True)).join(p, how="inner", on=F.lit(True))
+    row = reduce(lambda a, b: a.join(b, how="inner", on=F.lit(True)), [f, *distinct, c, p])
     return row.select(
         F.col("g").alias("total_gross_sales"),
         F.col("n").alias("total_net_sales"),

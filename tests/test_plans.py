@@ -35,6 +35,11 @@ def test_no_python_evaluation(star, name):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_headline_counts_hold_no_line_twice(star):
+    """Several distinct counts in one aggregate would copy every order line for each of them."""
+    assert "Expand" not in _plan(reports.kpi_values(star))
+
+
 def test_orders_are_counted_before_customers_are_named(star):
     """Else the join brings all lines of the largest customer into one task."""
     plan = reports.top_customers_by_orders(star)._jdf.queryExecution().optimizedPlan().toString()
