@@ -6,7 +6,10 @@ aggregates are additive or exact-distinct and run in one ``agg`` with partial
 the reported value. Sums of money stay exact decimals until a ratio needs a double.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.rounding import r2, ratio, truncated_div
@@ -59,3 +62,17 @@ def basket_measures() -> dict[str, Column]:
         "avg_net_sales_per_order": r2(ratio(F.col("total_net_sales"), F.col("total_orders"))),
         "avg_profit_per_quantity": r2(ratio(F.col("total_profit"), F.col("total_quantity"))),
     }
+
+
+def measures_by_group(lines: DataFrame, groups: Sequence[str], sums: dict[str, Column], distinct: dict[str, Column]) -> DataFrame:
+    """``lines`` grouped by the columns ``groups``, with the aggregates ``sums`` and the number of
+    different values of each ``distinct`` column, by their output names.
+
+    Each distinct count reads its own column: in one aggregate, every line would be held and moved once
+    per count, with the buffers of all measures. One more grouping puts the results side by side."""
+    parts = ([sums] if sums else []) + [{n: F.count_distinct(c)} for n, c in distinct.items()]
+    found = [lines.groupBy(*groups).agg(*[c.alias(n) for n, c in part.items()]) for part in parts]
+    if len(found) == 1:
+        return found[0]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+    return together.groupBy(*groups).agg(*[F.max(n).alias(n) for part in parts for n in part])

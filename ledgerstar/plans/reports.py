@@ -8,7 +8,9 @@ building blocks:
   aggregated per dimension key, so the join sees one row per member instead of one
   per order line: hot customers or products cannot skew it. Other measures join
   fact rows to the dimension (fact side first, so adaptive execution can split a
-  skewed key) and aggregate after the join.
+  skewed key) and aggregate after the join. They carry the number of their group, not
+  its texts (:func:`lines_by_group`), and each distinct count is taken on its own
+  (:func:`~ledgerstar.functions.measures.measures_by_group`).
 * :func:`sales_breakdown` - the magnitude reports (core measures plus reach or basket).
 * ranking helpers - dense ranks (optionally per partition) and unique ranks with a
   tie-break, filtered to the top of the list; Spark pushes the rank filter below the
@@ -23,8 +25,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.measures import base_aggregates, basket_measures, core_measures, days_to_ship, reach_aggregates
+from ledgerstar.functions.measures import base_aggregates, basket_measures, core_measures, days_to_ship, measures_by_group, reach_aggregates
 from ledgerstar.functions.rounding import r2, ratio, truncated_div
+from ledgerstar.operators.incremental import small_dimension
 from ledgerstar.plans.star import Star
 
 MONEY_TOTAL = "decimal(20,2)"
@@ -54,6 +57,21 @@ def _typed(name: str, col: Column) -> Column:
     return col.alias(name)
 
 
+def lines_by_group(star: Star, side: str, attrs: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Fact rows with the number ``_group`` of their member's ``attrs``, and the ``attrs`` of each number.
+
+    Order lines are then joined, counted and moved with one number each, however long the texts are. A
+    group's number is its smallest key; rows without a member, or with one without any of ``attrs``,
+    have none."""
+    key, dim_of = DIMENSIONS[side]
+    dim = dim_of(star).select(key, *attrs)
+    names = dim.dropna("all", subset=list(attrs)).groupBy(*attrs).agg(F.min(key).alias("_group"))
+    members = _null_safe_join(dim, names, attrs).select(key, "_group")
+    if side in star.rows:
+        members = small_dimension(members, star.rows[side])
+    return star.fact_orders.join(members, key, "left"), names
+
+
 def summarize(
     star: Star,
     side: str | None,
@@ -86,9 +104,11 @@ def summarize(
             _typed(n, F.sum(n) if k == "sum" else F.count_distinct(key)) for n, (k, c) in measures.items()
         ]
         return joined.groupBy(*grain_cols).agg(*aggs)
-    joined = fact.join(dim, key, "left")
-    aggs = [_typed(n, F.sum(c) if k == "sum" else F.count_distinct(c)) for n, (k, c) in measures.items()]
-    return joined.groupBy(*grain_cols).agg(*aggs)
+    lines, names = lines_by_group(star, side, attrs)
+    sums = {n: F.sum(c) for n, (k, c) in measures.items() if k == "sum"}
+    distinct = {n: F.col(c) for n, (k, c) in measures.items() if k == "distinct"}
+    groups = measures_by_group(lines, ["_group"], sums, distinct).join(names, "_group", "left")
+    return groups.select(*grain_cols, *[_typed(n, F.col(n)) for n in measures])
 
 
 # ------------------------------------------------------------------ sales breakdowns

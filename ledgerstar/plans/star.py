@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +16,14 @@ class Star:
     dim_customers: DataFrame
     dim_products: DataFrame
     fact_orders: DataFrame
+    # Exact row counts of the dimensions by name, where known: a small one is sent to every executor.
+    rows: dict[str, int] = field(default_factory=dict)
 
 
 def read_star(wh: Warehouse) -> Star:
     """The committed gold tables of a warehouse."""
-    return Star(wh.read("gold.dim_customers"), wh.read("gold.dim_products"), wh.read("gold.fact_orders"))
+    rows = {side: wh.table_rows(f"gold.dim_{side}") for side in ("customers", "products")}
+    return Star(wh.read("gold.dim_customers"), wh.read("gold.dim_products"), wh.read("gold.fact_orders"), rows)
 
 
 def build_warehouse(spark: SparkSession, tables_dir: str, root: str) -> Warehouse:

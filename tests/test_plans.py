@@ -46,6 +46,13 @@ def test_orders_are_counted_before_customers_are_named(star):
     assert 0 < plan.index("Join") < plan.index("Aggregate")
 
 
+def test_order_lines_carry_no_product_names(star):
+    """Customers are counted per number of a name; the name itself is looked up for the counts."""
+    plan = reports.best_product_by_customers(star)._jdf.queryExecution().optimizedPlan().toString()
+    counted = [line for line in plan.splitlines() if "Aggregate" in line and "customer_key" in line]
+    assert counted and not any("product_name" in line for line in counted)
+
+
 @pytest.mark.parametrize("name", sorted(n for n in TOP_N if "rank_gap" not in n and "coverage" not in n))
 def test_rank_filter_is_pushed_below_the_window(star, name):
     plan = _plan(getattr(reports, name)(star))
