@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerstar.functions.measures import measures_by_group
 from ledgerstar.functions.rounding import ratio
 from ledgerstar.plans.star import Star
 
@@ -57,18 +58,15 @@ def share_of_larger(amounts: DataFrame, column: str, stage: Callable[[DataFrame,
 def customer_performance(star: Star, stage: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """What each customer bought, when and how often, and how far sales depend on the largest
     customers. Customers without orders have zero totals and no dates."""
-    bought = star.fact_orders.groupBy("customer_key").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("product_key").alias("total_products_ordered"),
-        F.sum("quantity").alias("total_quantity"),
-        _total("gross_sales").alias("total_gross_sales"),
-        _total("net_sales").alias("total_net_sales"),
-        _total("profit").alias("total_profit"),
-        F.count_distinct(_month("order_date")).alias("active_months"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-    )
-    totals = [c for c in bought.columns if c.startswith("total_")] + ["active_months"]
+    sums = {
+        "total_quantity": F.sum("quantity"),
+        **{f"total_{c}": _total(c) for c in ("gross_sales", "net_sales", "profit")},
+        "first_order_date": F.min("order_date"),
+        "last_order_date": F.max("order_date"),
+    }
+    counted = {"total_orders": F.col("order_id"), "total_products_ordered": F.col("product_key"), "active_months": _month("order_date")}
+    bought = measures_by_group(star.fact_orders, ["customer_key"], sums, counted)
+    totals = ["total_orders", "total_products_ordered", *(c for c in sums if c.startswith("total_")), "active_months"]
     people = star.dim_customers.select("customer_key", "customer_id", "first_name", "last_name", "country")
     each = stage(people.join(bought, "customer_key", "left").na.fill(0, totals), "customers")
     shares = share_of_larger(each.select("total_net_sales"), "total_net_sales", stage)

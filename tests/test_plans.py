@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerstar.operators.cleanse import clean_customers
-from ledgerstar.plans import reports
+from ledgerstar.plans import analyses, reports
 from ledgerstar.plans.report_sql import REPORT_SQL
 from ledgerstar.plans.star import Star, build_warehouse, read_star
 from ledgerstar.schemas import CUSTOMERS_RAW
@@ -40,6 +40,17 @@ def test_headline_counts_hold_no_line_twice(star):
     assert "Expand" not in _plan(reports.kpi_values(star))
 
 
+def test_customer_figures_hold_no_line_twice(star):
+    plans = []
+
+    def stage(rows, name):
+        plans.append(_plan(rows))
+        return rows
+
+    analyses.customer_performance(star, stage)
+    assert plans and not any("Expand" in plan for plan in plans)
+
+
 def test_orders_are_counted_before_customers_are_named(star):
     """Else the join brings all lines of the largest customer into one task."""
     plan = reports.top_customers_by_orders(star)._jdf.queryExecution().optimizedPlan().toString()
