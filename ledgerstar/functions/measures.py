@@ -1,8 +1,8 @@
 """Named business measures over fact rows.
 
-Each measure is a pair of (aggregate expressions, finishing expression): the
-aggregates are additive or exact-distinct and run in one ``agg`` with partial
-(map-side) aggregation; the finishing expression turns the aggregated columns into
+Each measure is a pair of (aggregate expressions, finishing expression): the additive
+aggregates run in one ``agg`` with partial (map-side) aggregation, exact distinct counts
+each in their own; the finishing expression turns the aggregated columns into
 the reported value. Sums of money stay exact decimals until a ratio needs a double.
 """
 
@@ -21,10 +21,8 @@ def days_to_ship() -> Column:
 
 
 def base_aggregates() -> dict[str, Column]:
-    """Aggregate columns every sales breakdown needs, computed in a single pass."""
+    """Sums every sales breakdown needs, computed in a single pass."""
     return {
-        "total_customers_ordered": F.count_distinct("customer_key"),
-        "total_orders": F.count_distinct("order_id"),
         "total_quantity": F.sum("quantity"),
         "total_gross_sales": F.sum("gross_sales"),
         "total_net_sales": F.sum("net_sales"),
@@ -35,12 +33,13 @@ def base_aggregates() -> dict[str, Column]:
     }
 
 
-def reach_aggregates() -> dict[str, Column]:
-    return {"total_products_ordered": F.count_distinct("product_key")}
+# Columns whose different values a sales breakdown counts, by the name of the count.
+COUNTED = {"total_customers_ordered": "customer_key", "total_orders": "order_id"}
+COUNTED_FOR_REACH = {"total_products_ordered": "product_key"}
 
 
 def core_measures() -> dict[str, Column]:
-    """The ten core measures, finished from :func:`base_aggregates` columns."""
+    """The ten core measures, finished from :func:`base_aggregates` and the counts."""
     return {
         "total_customers_ordered": F.col("total_customers_ordered"),
         "total_orders": F.col("total_orders"),

@@ -25,7 +25,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.measures import base_aggregates, basket_measures, core_measures, days_to_ship, measures_by_group, reach_aggregates
+from ledgerstar.functions.measures import (
+    COUNTED,
+    COUNTED_FOR_REACH,
+    base_aggregates,
+    basket_measures,
+    core_measures,
+    days_to_ship,
+    measures_by_group,
+)
 from ledgerstar.functions.rounding import r2, ratio, truncated_div
 from ledgerstar.operators.incremental import small_dimension
 from ledgerstar.plans.star import Star
@@ -122,22 +130,21 @@ def sales_breakdown(
 ) -> DataFrame:
     """Core sales measures per ``grain`` (output name, expression), plus ``reach``
     (distinct products) or ``basket`` (per-order, per-unit) measures, sorted."""
-    fact = star.fact_orders
-    if side is not None:
-        key, dim_of = DIMENSIONS[side]
-        attrs = sorted({e for _, e in grain if isinstance(e, str)})
-        fact = fact.join(dim_of(star).select(key, *attrs), key, "left")
-    aggs = base_aggregates()
-    if extra == "reach":
-        aggs.update(reach_aggregates())
+    texts = [e for _, e in grain if isinstance(e, str)]
+    computed = {n: e for n, e in grain if not isinstance(e, str)}
+    lines, names = (star.fact_orders, None) if side is None else lines_by_group(star, side, sorted(set(texts)))
+    sums = base_aggregates()
+    counted = {n: F.col(c) for n, c in (COUNTED | (COUNTED_FOR_REACH if extra == "reach" else {})).items()}
     if approximate:
         # HLL sketches (2^14 buckets, about 0.8% relative standard error) merge in
         # constant space per group instead of shuffling every distinct value.
-        for name, col in (("total_customers_ordered", "customer_key"), ("total_orders", "order_id"), ("total_products_ordered", "product_key")):
-            if name in aggs:
-                aggs[name] = F.hll_sketch_estimate(F.hll_sketch_agg(col, 14))
-    keys = [(F.col(e) if isinstance(e, str) else e).alias(n) for n, e in grain]
-    grouped = fact.groupBy(*keys).agg(*[c.alias(n) for n, c in aggs.items()])
+        sums |= {n: F.hll_sketch_estimate(F.hll_sketch_agg(c, 14)) for n, c in counted.items()}
+        counted = {}
+    groups = [*(["_group"] if names is not None else []), *computed]
+    grouped = measures_by_group(lines.withColumns(computed), groups, sums, counted)
+    if names is not None:
+        grouped = grouped.join(names, "_group", "left")
+    grouped = grouped.select(*[(F.col(e) if isinstance(e, str) else F.col(n)).alias(n) for n, e in grain], *sums, *counted)
     finish = core_measures()
     if extra == "reach":
         finish["total_products_ordered"] = F.col("total_products_ordered")

@@ -40,6 +40,11 @@ def test_headline_counts_hold_no_line_twice(star):
     assert "Expand" not in _plan(reports.kpi_values(star))
 
 
+@pytest.mark.parametrize("name", ["sales_by_product_year", "sales_by_country", "sales_by_month"])
+def test_breakdowns_hold_no_line_twice(star, name):
+    assert "Expand" not in _plan(getattr(reports, name)(star))
+
+
 def test_customer_figures_hold_no_line_twice(star):
     plans = []
 
