@@ -33,7 +33,7 @@ from ledgerstar.operators.incremental import (
 from ledgerstar.operators.keys import number_in_order
 from ledgerstar.operators.quality import SUITES, count_if, dq_counts, dq_gate, dq_report_rows, failing_checks
 from ledgerstar.operators.star import DIM_ATTRIBUTES, customer_keys_by_order, dimension_changes, resolve_fact_keys, violation_counts
-from ledgerstar.plans.store import BUCKET_KEY, Warehouse
+from ledgerstar.plans.store import BUCKET_KEY, ORDER_HASHED, Warehouse
 from ledgerstar.schemas import RAW_COLUMNS, SILVER_ORDERS, GOLD_SCHEMAS
 from ledgerstar.sources.feeds import file_status, parse_feed_lines
 from ledgerstar.sources.files import number_lines
@@ -43,7 +43,7 @@ from ledgerstar.sources.files import number_lines
 HASHED = {
     "customers": (RAW_COLUMNS["customers"], True),
     "products": (RAW_COLUMNS["products"], True),
-    "orders": (["order_id", "customer_id", "product_id", "quantity"], False),
+    "orders": (ORDER_HASHED, False),
 }
 NATURAL_ID = {"customers": "customer_id", "products": "product_id"}
 
@@ -256,7 +256,8 @@ def _append_new_lines(ctx: StepContext, flagged: DataFrame, buckets: int | None)
         columns = [c for c in SILVER_ORDERS.fieldNames() if c not in ("dwh_row_hash", "dwh_create_date")]
         quarantine(ctx, failing_checks(flagged.where(in_delta), "orders", columns), "orders")
         return Outcome("FAILED", n, to_load, 0, 0, message="rejected by critical checks: " + ", ".join(failed))
-    added = {"dwh_row_hash": row_fingerprint(*HASHED["orders"]), "dwh_create_date": ctx.run_time_lit()}
+    # The hash is computed from the line whenever it is read.
+    added = {"dwh_row_hash": F.lit(None).cast("string"), "dwh_create_date": ctx.run_time_lit()}
     location = wh.write_segment(flagged.where(in_delta), "silver.orders", to_load, added, buckets)
     total = wh.table_rows("silver.orders") + to_load
     return Outcome("SUCCESSFUL", n, to_load, 0, to_load, location, "append", table_rows=total)

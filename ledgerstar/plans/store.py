@@ -29,9 +29,11 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerstar import schemas
+from ledgerstar.functions.hashing import row_fingerprint
 
 TERMINAL = ("SUCCESSFUL", "NO_OPERATION", "FAILED", "SKIPPED")
 
@@ -60,6 +62,9 @@ LOG_SCHEMAS = {
 BUCKETED_ROWS, ROWS_PER_BUCKET, MOST_BUCKETS = 5_000_000, 1_000_000, 8_192
 BUCKET_KEY = "order_id"
 APPENDED = ("silver.orders", "gold.fact_orders")
+# The columns that an order line's hash is made of. The hash would be more than half of a stored line,
+# so it is left out there and computed when it is read.
+ORDER_HASHED = ["order_id", "customer_id", "product_id", "quantity"]
 # Row hashes are half of a silver table as text; this codec halves them, the default leaves them.
 CODEC = "zstd"
 
@@ -78,6 +83,13 @@ def now() -> _dt.datetime:
     return _dt.datetime.now().replace(tzinfo=None)
 
 
+def _with_hash(rows: DataFrame, table: str) -> DataFrame:
+    """Stored ``rows`` with the hash of each order line; a stored hash is kept."""
+    if table != "silver.orders":
+        return rows
+    return rows.withColumn("dwh_row_hash", F.coalesce("dwh_row_hash", row_fingerprint(ORDER_HASHED, upper=False)))
+
+
 class Warehouse:
     """The tables and logs under one root folder."""
 
@@ -179,7 +191,7 @@ class Warehouse:
         paths = self.table_locations(table) if locations is None else locations
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return _with_hash(self.spark.read.schema(schema).parquet(*paths), table)
 
     def _buckets(self, location: str) -> int | None:
         """Number of buckets of a segment, which its folder's name ends with; None without."""
@@ -241,7 +253,7 @@ class Warehouse:
             )
             added = " ".join(f"PARTITION (_segment={i}) LOCATION '{x}'" for i, x in enumerate(locations))
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
-        return self.spark.table(name).drop("_segment")
+        return _with_hash(self.spark.table(name).drop("_segment"), table)
 
     def write(self, df: DataFrame, location: str) -> None:
         """Write ``df`` to an unpublished location; never overwrites."""

@@ -321,3 +321,18 @@ def test_failed_deliveries_run_again_as_new_jobs(raw, refreshed):
     assert status[1, "silver", "customers"] == status[2, "silver", "customers"] == "FAILED"
     assert status[2, "gold", "fact_orders"] == "SKIPPED"
     assert _snapshot(wh) == before
+
+
+@pytest.mark.parametrize("bucketed_rows", [2, 5_000_000])
+def test_order_lines_are_stored_without_their_hash(spark, raw, monkeypatch, bucketed_rows):
+    from ledgerstar.functions.hashing import row_fingerprint
+    from ledgerstar.plans import store
+
+    monkeypatch.setattr(store, "BUCKETED_ROWS", bucketed_rows)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    refresh_warehouse(spark, raw, wh)
+    stored = spark.read.parquet(*wh.table_locations("silver.orders"))
+    assert stored.count() > 0 and stored.where("dwh_row_hash is not null").count() == 0
+    right = F.col("dwh_row_hash") == row_fingerprint(["order_id", "customer_id", "product_id", "quantity"], upper=False)
+    for lines in (wh.read("silver.orders"), *wh.history("silver.orders")):
+        assert lines.count() > 0 and lines.where(~F.coalesce(right, F.lit(False))).count() == 0
