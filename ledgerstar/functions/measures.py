@@ -63,15 +63,29 @@ def basket_measures() -> dict[str, Column]:
     }
 
 
-def measures_by_group(lines: DataFrame, groups: Sequence[str], sums: dict[str, Column], distinct: dict[str, Column]) -> DataFrame:
+# From this many lines on, the values to count are dealt out in parts of ``LINES_PER_PART`` lines, so that
+# the values a task holds don't grow with the table. Below, each task first drops the repeats it sees.
+DEALT_LINES, LINES_PER_PART = 20_000_000, 1_000_000
+
+
+def _distinct_by_group(lines: DataFrame, groups: Sequence[str], name: str, column: Column, rows: int) -> DataFrame:
+    if rows < DEALT_LINES:
+        return lines.groupBy(*groups).agg(F.count_distinct(column).alias(name))
+    values = lines.select(*groups, column.alias(name)).repartition(rows // LINES_PER_PART, *groups, name).distinct()
+    return values.groupBy(*groups).agg(F.count(name).alias(name))
+
+
+def measures_by_group(
+    lines: DataFrame, groups: Sequence[str], sums: dict[str, Column], distinct: dict[str, Column], rows: int = 0
+) -> DataFrame:
     """``lines`` grouped by the columns ``groups``, with the aggregates ``sums`` and the number of
-    different values of each ``distinct`` column, by their output names.
+    different values of each ``distinct`` column, by their output names. ``rows`` is the number of lines, if known.
 
     Each distinct count reads its own column: in one aggregate, every line would be held and moved once
     per count, with the buffers of all measures. One more grouping puts the results side by side."""
-    parts = ([sums] if sums else []) + [{n: F.count_distinct(c)} for n, c in distinct.items()]
-    found = [lines.groupBy(*groups).agg(*[c.alias(n) for n, c in part.items()]) for part in parts]
+    found = [lines.groupBy(*groups).agg(*[c.alias(n) for n, c in sums.items()])] if sums else []
+    found += [_distinct_by_group(lines, groups, n, c, rows) for n, c in distinct.items()]
     if len(found) == 1:
         return found[0]
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
-    return together.groupBy(*groups).agg(*[F.max(n).alias(n) for part in parts for n in part])
+    return together.groupBy(*groups).agg(*[F.max(n).alias(n) for n in (*sums, *distinct)])

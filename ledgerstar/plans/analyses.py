@@ -65,7 +65,7 @@ def customer_performance(star: Star, stage: Callable[[DataFrame, str], DataFrame
         "last_order_date": F.max("order_date"),
     }
     counted = {"total_orders": F.col("order_id"), "total_products_ordered": F.col("product_key"), "active_months": _month("order_date")}
-    bought = measures_by_group(star.fact_orders, ["customer_key"], sums, counted)
+    bought = measures_by_group(star.fact_orders, ["customer_key"], sums, counted, star.rows.get("orders", 0))
     totals = ["total_orders", "total_products_ordered", *(c for c in sums if c.startswith("total_")), "active_months"]
     people = star.dim_customers.select("customer_key", "customer_id", "first_name", "last_name", "country")
     each = stage(people.join(bought, "customer_key", "left").na.fill(0, totals), "customers")

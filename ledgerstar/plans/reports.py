@@ -115,7 +115,7 @@ def summarize(
     lines, names = lines_by_group(star, side, attrs)
     sums = {n: F.sum(c) for n, (k, c) in measures.items() if k == "sum"}
     distinct = {n: F.col(c) for n, (k, c) in measures.items() if k == "distinct"}
-    groups = measures_by_group(lines, ["_group"], sums, distinct).join(names, "_group", "left")
+    groups = measures_by_group(lines, ["_group"], sums, distinct, star.rows.get("orders", 0)).join(names, "_group", "left")
     return groups.select(*grain_cols, *[_typed(n, F.col(n)) for n in measures])
 
 
@@ -141,7 +141,7 @@ def sales_breakdown(
         sums |= {n: F.hll_sketch_estimate(F.hll_sketch_agg(c, 14)) for n, c in counted.items()}
         counted = {}
     groups = [*(["_group"] if names is not None else []), *computed]
-    grouped = measures_by_group(lines.withColumns(computed), groups, sums, counted)
+    grouped = measures_by_group(lines.withColumns(computed), groups, sums, counted, star.rows.get("orders", 0))
     if names is not None:
         grouped = grouped.join(names, "_group", "left")
     grouped = grouped.select(*[(F.col(e) if isinstance(e, str) else F.col(n)).alias(n) for n, e in grain], *sums, *counted)

@@ -16,13 +16,15 @@ class Star:
     dim_customers: DataFrame
     dim_products: DataFrame
     fact_orders: DataFrame
-    # Exact row counts of the dimensions by name, where known: a small one is sent to every executor.
+    # Exact row counts of the tables (customers, products, orders), where known: a small dimension is
+    # sent to every executor, and many order lines are counted in more parts.
     rows: dict[str, int] = field(default_factory=dict)
 
 
 def read_star(wh: Warehouse) -> Star:
     """The committed gold tables of a warehouse."""
     rows = {side: wh.table_rows(f"gold.dim_{side}") for side in ("customers", "products")}
+    rows["orders"] = wh.table_rows("gold.fact_orders")
     return Star(wh.read("gold.dim_customers"), wh.read("gold.dim_products"), wh.read("gold.fact_orders"), rows)
 
 

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerstar.functions import measures
 from ledgerstar.operators.cleanse import clean_customers
 from ledgerstar.plans import analyses, reports
 from ledgerstar.plans.report_sql import REPORT_SQL
@@ -56,6 +57,16 @@ def test_customer_figures_hold_no_line_twice(star):
     assert plans and not any("Expand" in plan for plan in plans)
 
 
+@pytest.mark.parametrize("name", ["sales_by_subcategory_year", "sales_by_country", "top_countries_by_orders"])
+def test_many_order_lines_are_counted_in_parts_of_bounded_size(star, monkeypatch, name):
+    few = getattr(reports, name)(star).collect()
+    monkeypatch.setattr(measures, "DEALT_LINES", 1)
+    monkeypatch.setattr(measures, "LINES_PER_PART", star.rows["orders"] // 7)
+    many = getattr(reports, name)(star)
+    assert ", 7), REPARTITION_BY_NUM" in _plan(many)
+    assert many.collect() == few
+
+
 def test_orders_are_counted_before_customers_are_named(star):
     """Else the join brings all lines of the largest customer into one task."""
     plan = reports.top_customers_by_orders(star)._jdf.queryExecution().optimizedPlan().toString()
