@@ -7,7 +7,8 @@ later and write what cannot be matched to tables of their own, for follow-up.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.parse import parse_amount
 from ledgerstar.functions.rounding import ratio
 from ledgerstar.operators import cleanse
+from ledgerstar.operators.incremental import small_dimension
 from ledgerstar.plans.star import Star
 from ledgerstar.schemas import GOLD_MONEY, PARSED_MONEY
 
@@ -24,9 +26,12 @@ COMPARED = ("quantity", "gross_sales", "net_sales", "profit")
 Stage = Callable[[DataFrame, str], DataFrame]
 
 
-def _lines_by_product_id(star: Star) -> DataFrame:
-    """Fact lines with the product's natural id, by which extracts name it."""
-    return star.fact_orders.join(star.dim_products.select("product_key", "product_id"), "product_key")
+def _lines_by_product_id(star: Star, lines: DataFrame | None = None) -> DataFrame:
+    """Fact lines (all, or ``lines`` of them) with the product's natural id, by which extracts name it."""
+    ids = star.dim_products.select("product_key", "product_id")
+    if "products" in star.rows:
+        ids = small_dimension(ids, star.rows["products"])
+    return (star.fact_orders if lines is None else lines).join(ids, "product_key")
 
 
 def returned_lines(star: Star, returns: DataFrame, stage: Stage) -> DataFrame:
@@ -72,25 +77,35 @@ def net_sales_after_returns(star: Star, returns: DataFrame, stage: Stage) -> Dat
     ).orderBy("order_date_year", "order_date_month")
 
 
-def restated_order_lines(star: Star, raw_orders: DataFrame, stage: Stage) -> DataFrame:
+def restated_order_lines(
+    star: Star, raw_orders: DataFrame, stage: Stage, parts: Sequence[DataFrame] = (), buckets: int | None = None
+) -> DataFrame:
     """Fact lines whose latest delivered version has another quantity or other amounts.
 
     A line for which that delivery holds several different versions is ambiguous: it is staged
-    as ``ambiguous_lines`` and not returned."""
+    as ``ambiguous_lines`` and not returned.
+
+    ``parts`` are the fact lines by the way they are stored. Those in ``buckets`` buckets of the order
+    id stay there: only the delivered lines are moved."""
     sent = cleanse.repair_order_amounts(cleanse.parse_orders(raw_orders.where("order_id is not null and product_id is not null")))
     values = F.struct("quantity", *(F.col(c).cast(GOLD_MONEY).alias(c) for c in COMPARED[1:]))
-    # Placed by order and product once; both aggregations below then need no further shuffle.
+    # Placed once; both aggregations below then need no further shuffle.
+    placing = (buckets, "order_id") if buckets else ("order_id", "product_id")
     versions = (
         sent.select("order_id", "product_id", "delivery", values.alias("_v"))
-        .repartition("order_id", "product_id")
+        .repartition(*placing)
         .groupBy("order_id", "product_id", "delivery")
         .agg(F.min("_v").alias("latest"), F.max("_v").alias("other"))
         .groupBy("order_id", "product_id")
         .agg(F.max(F.struct("delivery", "latest", "other")).alias("_last"))
         .select("order_id", "product_id", "_last.*")
     )
-    loaded = _lines_by_product_id(star).select("order_id", "product_id", F.struct(*COMPARED).alias("loaded"))
-    compared = loaded.join(versions, ["order_id", "product_id"]).withColumn("ambiguous", ~F.col("latest").eqNullSafe(F.col("other")))
+    loaded = [
+        _lines_by_product_id(star, part).select("order_id", "product_id", F.struct(*COMPARED).alias("loaded"))
+        for part in parts or [star.fact_orders]
+    ]
+    matched = reduce(DataFrame.unionByName, [lines.join(versions, ["order_id", "product_id"]) for lines in loaded])
+    compared = matched.withColumn("ambiguous", ~F.col("latest").eqNullSafe(F.col("other")))
     differing = stage(compared.where(F.col("ambiguous") | ~F.col("latest").eqNullSafe(F.col("loaded"))), "differing_lines")
     stage(differing.where("ambiguous").drop("ambiguous"), "ambiguous_lines")
     pairs = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in COMPARED for side in ("loaded", "latest")]

@@ -157,7 +157,9 @@ def net_sales_after_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restated_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines that a later delivery restated while the star holds the first version."""
     wh = warehouse(spark, tables_dir)
-    return corrections.restated_order_lines(read_star(wh), read_raw_table(spark, tables_dir, "orders"), wh.stage)
+    buckets = wh.buckets_for(wh.table_rows("gold.fact_orders"))
+    parts = wh.history("gold.fact_orders") if buckets else ()
+    return corrections.restated_order_lines(read_star(wh), read_raw_table(spark, tables_dir, "orders"), wh.stage, parts, buckets)
 
 
 def gold_constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

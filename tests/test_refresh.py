@@ -336,3 +336,34 @@ def test_order_lines_are_stored_without_their_hash(spark, raw, monkeypatch, buck
     right = F.col("dwh_row_hash") == row_fingerprint(["order_id", "customer_id", "product_id", "quantity"], upper=False)
     for lines in (wh.read("silver.orders"), *wh.history("silver.orders")):
         assert lines.count() > 0 and lines.where(~F.coalesce(right, F.lit(False))).count() == 0
+
+
+def test_stored_order_lines_stay_in_place_when_compared_with_later_deliveries(spark, raw, monkeypatch):
+    from ledgerstar.plans import store
+    from ledgerstar.plans.corrections import restated_order_lines
+    from ledgerstar.plans.star import read_star
+
+    monkeypatch.setattr(store, "BUCKETED_ROWS", 2)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    refresh_warehouse(spark, raw, wh)
+    history = wh.history("gold.fact_orders")
+    plans = []
+
+    def stage(rows, name):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    # A made-up last delivery states every line again, with one more unit.
+    again = raw["orders"].withColumns({"quantity": F.col("quantity") + 1, "delivery": F.lit(9)})
+    orders = raw["orders"].unionByName(again.dropDuplicates(["order_id", "product_id"]))
+    plain = restated_order_lines(read_star(wh), orders, lambda rows, name: rows).collect()
+    placed = restated_order_lines(read_star(wh), orders, lambda rows, name: rows, history, wh.buckets_for(2)).collect()
+    assert plain and sorted(placed) == sorted(plain)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        restated_order_lines(read_star(wh), raw["orders"], stage, history[:1], wh.buckets_for(2))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Only the delivered lines are moved.
+    assert "Bucketed: true" in plans[0] and plans[0].count("Exchange hashpartitioning") == 1
